@@ -27,7 +27,7 @@ def parse_quantity(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real calendar date written as ``yyyyMMdd``, or null."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit(DATE_FORMAT)))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, DATE_FORMAT))
 
 
 def amount(price: Column | str, quantity: Column | str) -> Column:
