@@ -47,12 +47,19 @@ def field(fields: Column, index: int) -> Column:
     return strip(F.get(fields, index))
 
 
+# A list separator with the whitespace around it.
+LIST_SEPARATOR_PADDED = _WS_CLASS + "*" + LIST_SEPARATOR + _WS_CLASS + "*"
+
+
 def split_list(value: Column) -> Column:
     """Split a ``;``-separated list and strip every element.
 
-    A missing field (null) gives null; an empty field gives one empty element.
+    Stripping the field and then splitting on a separator together with its
+    surrounding whitespace gives the same elements as stripping each element,
+    without a per-element lambda.  A missing field (null) gives null; an empty
+    field gives one empty element.
     """
-    return F.transform(F.split(value, LIST_SEPARATOR, -1), lambda x: strip(x))
+    return F.split(strip(value), LIST_SEPARATOR_PADDED, -1)
 
 
 def name_tokens(name: Column) -> Column:

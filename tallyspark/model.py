@@ -133,9 +133,20 @@ class SalesTables:
         }
 
     def is_small(self, name: str) -> bool:
-        """Whether a table is small enough to broadcast; counted once per table."""
+        """Whether a table is small enough to broadcast.
+
+        The five tables other than the order lines are counted together in one
+        job, the first time any of them is asked about.
+        """
         if name not in self._small:
-            self._small[name] = self.frames()[name].count() <= self.broadcast_max_rows
+            frames = self.frames()
+            names = [n for n in frames if n != ORDER_DETAIL] if name != ORDER_DETAIL else [name]
+            counts = None
+            for n in names:
+                one = frames[n].agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
+                counts = one if counts is None else counts.unionByName(one)
+            for row in counts.collect():
+                self._small[row.t] = row.n <= self.broadcast_max_rows
         return self._small[name]
 
     def side(self, name: str, *columns: str) -> DataFrame:

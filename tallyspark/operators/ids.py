@@ -2,11 +2,13 @@
 
 ``assign_ids`` numbers rows 1..n in a total order without sending all rows to
 one task: rows are range-partitioned and sorted on the order keys, each row
-takes its position inside its partition, the partitioned data is cut from its
-lineage with a reliable checkpoint (range bounds are sampled, so a
-recomputation could otherwise move rows between partitions), and a small
-table of per-partition row counts, one row per partition, gives each
-partition's offset.
+takes its position inside its partition, the placed rows are written to the
+shared checkpoint folder (range bounds are sampled, so a recomputation could
+otherwise move rows between partitions), and a small table of per-partition
+row counts, one row per partition, gives each partition's offset.
+
+Inputs that a count proves small (dimension tables) are numbered with one
+sorted window instead, which needs no intermediate write.
 """
 
 from __future__ import annotations
@@ -14,25 +16,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.sources.staging import stage
+
 # monotonically_increasing_id() puts the partition index in the upper 31 bits
 # and the record number within the partition in the lower 33 bits.
 _RECORD_BITS = 33
 _RECORD_MASK = (1 << _RECORD_BITS) - 1
 
 
-def assign_ids(df: DataFrame, order: list[Column | str], id_col: str) -> DataFrame:
-    """Add ``id_col`` numbering the rows 1..n in ``order``; rows tied on it are
-    numbered in an arbitrary but fixed order.
+# Up to this many rows, one task sorts and numbers the whole input.
+SMALL_ROWS = 1_000_000
+
+
+def assign_ids(
+    df: DataFrame, order: list[Column | str], id_col: str, small_rows: int | None = None
+) -> DataFrame:
+    """Add ``id_col`` numbering the rows 1..n in ``order``.
 
-    Uses ``DataFrame.checkpoint`` and so needs the shared checkpoint folder
-    (``spark.checkpoint.dir``) that every executor can reach.
+    ``order`` must be total except between identical rows, which are numbered
+    in an arbitrary order.  With ``small_rows``, an input counted at most that
+    many rows is numbered by one sorted window.  Larger inputs are placed in
+    the shared checkpoint folder (``spark.checkpoint.dir``).
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    placed = (
+    if small_rows is not None and df.count() <= small_rows:
+        return df.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    placed = stage(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("_rowpos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_rowpos", F.monotonically_increasing_id()),
+        "ids",
     )
     placed = placed.withColumn("_part", F.shiftright("_rowpos", _RECORD_BITS)).withColumn(
         "_idx", F.col("_rowpos").bitwiseAND(F.lit(_RECORD_MASK))

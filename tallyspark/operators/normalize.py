@@ -32,8 +32,9 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.values import parse_date, parse_price, parse_quantity
 from tallyspark.model import broadcast_if_small
-from tallyspark.operators.export import records, zip_items
-from tallyspark.operators.ids import assign_ids, key_lookup
+from tallyspark.operators.export import records, spread, zip_items
+from tallyspark.operators.ids import SMALL_ROWS, assign_ids, key_lookup
+from tallyspark.sources.staging import stage
 
 FILE_ORDER = ("file_name", "line_no")
 
@@ -42,7 +43,7 @@ def build_region(rec: DataFrame) -> DataFrame:
     regions = rec.filter((F.col("nf") >= 5) & (F.col("region") != "")).select(
         F.col("region").alias("Region")
     ).distinct()
-    return assign_ids(regions, ["Region"], "RegionID").select("RegionID", "Region")
+    return assign_ids(regions, ["Region"], "RegionID", SMALL_ROWS).select("RegionID", "Region")
 
 
 def build_country(rec: DataFrame, region: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def build_country(rec: DataFrame, region: DataFrame) -> DataFrame:
         F.col("country").alias("Country"), F.col("region").alias("Region")
     ).distinct()
     known = pairs.join(broadcast_if_small(region.select("Region", "RegionID")), "Region")
-    return assign_ids(known, ["Country", "Region"], "CountryID").select(
+    return assign_ids(known, ["Country", "Region"], "CountryID", SMALL_ROWS).select(
         "CountryID", "Country", "RegionID"
     )
 
@@ -91,7 +92,7 @@ def build_product_category(rec: DataFrame) -> DataFrame:
     latest = category_pairs(rec).groupBy("ProductCategory").agg(
         F.max_by("ProductCategoryDescription", _file_position()).alias("ProductCategoryDescription")
     )
-    return assign_ids(latest, ["ProductCategory"], "ProductCategoryID").select(
+    return assign_ids(latest, ["ProductCategory"], "ProductCategoryID", SMALL_ROWS).select(
         "ProductCategoryID", "ProductCategory", "ProductCategoryDescription"
     )
 
@@ -117,7 +118,7 @@ def build_product(rec: DataFrame, category: DataFrame) -> DataFrame:
         F.max_by(F.struct("ProductUnitPrice", "ProductCategoryID"), _file_position()).alias("v")
     )
     latest = latest.select("ProductName", "v.ProductUnitPrice", "v.ProductCategoryID")
-    return assign_ids(latest, ["ProductName"], "ProductID").select(
+    return assign_ids(latest, ["ProductName"], "ProductID", SMALL_ROWS).select(
         "ProductID", "ProductName", "ProductUnitPrice", "ProductCategoryID"
     )
 
@@ -178,8 +179,8 @@ class NormalizedExport:
 
 
 def stage_records(lines: DataFrame) -> DataFrame:
-    """Parse the export once and cut the lineage, so the six builders share one scan."""
-    return records(lines).checkpoint(eager=True)
+    """Parse the export once into staged Parquet; the builders read only their columns."""
+    return stage(records(spread(lines)), "records")
 
 
 def normalize_export(lines: DataFrame, rec: DataFrame | None = None) -> NormalizedExport:
