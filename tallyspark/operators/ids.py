@@ -40,7 +40,10 @@ def assign_ids(
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order]
     if small_rows is not None and df.count() <= small_rows:
-        return df.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        # Proven small and reused by several builders: keep it in memory.  A lost
+        # cached block is recomputed, and the numbering is deterministic.
+        numbered = df.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        return numbered.cache()
     placed = stage(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -50,16 +53,18 @@ def assign_ids(
     placed = placed.withColumn("_part", F.shiftright("_rowpos", _RECORD_BITS)).withColumn(
         "_idx", F.col("_rowpos").bitwiseAND(F.lit(_RECORD_MASK))
     )
+    # One row per partition: a bound set by the partition count, not by the
+    # data, so one window and a broadcast are safe.  Kept in memory because
+    # every use of the numbered table joins it.
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a bounded table, so a single window and a broadcast are safe.
-    offsets = sizes.select(
+    table = sizes.select(
         "_part",
         F.coalesce(
             F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
-    )
-    numbered = placed.join(F.broadcast(offsets), "_part").withColumn(
+    ).cache()
+    numbered = placed.join(F.broadcast(table), "_part").withColumn(
         id_col, (F.col("_offset") + F.col("_idx") + 1).cast("bigint")
     )
     return numbered.drop("_rowpos", "_part", "_idx", "_offset")

@@ -123,39 +123,92 @@ def build_product(rec: DataFrame, category: DataFrame) -> DataFrame:
     )
 
 
-def customer_lines(rec: DataFrame, customer: DataFrame) -> DataFrame:
-    """Lines with 11+ fields and a two-token name, with the id their name resolves to.
+def customer_ids(customer: DataFrame) -> DataFrame:
+    """Full name to the highest CustomerID with that name."""
+    return key_lookup(
+        customer.select(F.concat("FirstName", F.lit(" "), "LastName").alias("n"), "CustomerID"),
+        "n", "CustomerID", "fullname",
+    )
+
+
+# Order of items in the export: file order, then copy of the line, then position.
+ITEM_ORDER = [*FILE_ORDER, "line_tag", "pos"]
+
+def _no_item() -> F.Column:
+    """One empty item, so a rejected line still yields one row."""
+    return F.array(F.struct(
+        F.lit(None).cast("string").alias("n"),
+        F.lit(None).cast("string").alias("q"),
+        F.lit(None).cast("string").alias("d"),
+    ))
+
+
+def checked_items(rec: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
+    """Every data line's items with their ids and values, or the first reason to drop them.
+
+    A rejected line gives one row with a null Position and its line Reason
+    ('blank', 'short', 'one_token_name', 'unknown_customer').  An accepted
+    line gives one row per position up to its longest of lists 5, 9 and 10;
+    Reason is null for a kept item, else 'misaligned', 'unknown_product',
+    'bad_quantity' or 'bad_date'.
 
     The name lookup has one row per distinct name.  It is broadcast when a
     count proves it small; otherwise the join shuffles on the name, and
     adaptive skew-join handling splits the partition of a dominant name.
     """
-    ids = key_lookup(
-        customer.select(F.concat("FirstName", F.lit(" "), "LastName").alias("n"), "CustomerID"),
-        "n", "CustomerID", "fullname",
+    lines = rec.select(
+        *FILE_ORDER, "line_tag", "blank", "nf", "ntokens", "fullname",
+        "products", "quantities", "dates",
+    ).join(broadcast_if_small(customer_ids(customer)), "fullname", "left")
+    line_reason = (
+        F.when(F.col("blank"), "blank")
+        .when(F.col("nf") < 11, "short")
+        .when(F.col("ntokens") < 2, "one_token_name")
+        .when(F.col("CustomerID").isNull(), "unknown_customer")
     )
-    lines = rec.filter((F.col("nf") >= 11) & F.col("firstname").isNotNull())
-    return lines.join(broadcast_if_small(ids), "fullname")
-
-
-def build_order_detail(rec: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
-    lines = customer_lines(rec, customer)
-    items = lines.select(
+    lists = F.arrays_zip(
+        F.col("products").alias("n"), F.col("quantities").alias("q"), F.col("dates").alias("d")
+    )
+    exploded = lines.select(
         *FILE_ORDER, "line_tag", "CustomerID",
-        F.posexplode(zip_items("products", "quantities", "dates", names=["n", "q", "d"])).alias("pos", "it"),
+        line_reason.alias("line_reason"),
+        F.least(F.size("products"), F.size("quantities"), F.size("dates")).alias("shortest"),
+        F.posexplode(F.when(line_reason.isNull(), lists).otherwise(_no_item())).alias("pos", "it"),
     )
     products = broadcast_if_small(product.select(F.col("ProductName").alias("n"), "ProductID"))
-    valid = items.select(
-        *FILE_ORDER, "line_tag", "pos", "CustomerID", F.col("it.n").alias("n"),
-        parse_quantity(F.col("it.q")).alias("QuantityOrdered"),
-        parse_date(F.col("it.d")).alias("OrderDate"),
-    ).filter(F.col("QuantityOrdered").isNotNull() & F.col("OrderDate").isNotNull()).join(products, "n")
-    # Copies of a line are separate lines: all items of one copy come before the next.
-    return assign_ids(valid, [*FILE_ORDER, "line_tag", "pos"], "OrderID").select(
+    joined = exploded.select("*", F.col("it.n").alias("n")).join(products, "n", "left")
+    quantity = parse_quantity(F.col("it.q"))
+    day = parse_date(F.col("it.d"))
+    item_reason = (
+        F.when(F.col("pos") + 1 > F.col("shortest"), "misaligned")
+        .when(F.col("ProductID").isNull(), "unknown_product")
+        .when(quantity.isNull(), "bad_quantity")
+        .when(day.isNull(), "bad_date")
+    )
+    return joined.select(
+        *FILE_ORDER, "line_tag", "pos",
+        F.when(F.col("line_reason").isNull(), (F.col("pos") + 1).cast("int")).alias("Position"),
+        "CustomerID", "ProductID", day.alias("OrderDate"), quantity.alias("QuantityOrdered"),
+        F.coalesce("line_reason", item_reason).alias("Reason"),
+    )
+
+
+def number_orders(items: DataFrame) -> DataFrame:
+    """The OrderDetail table: kept items numbered in file order, then position.
+
+    Copies of a line are separate lines: all items of one copy come before
+    the next copy's.
+    """
+    kept = items.filter(F.col("Reason").isNull())
+    return assign_ids(kept, ITEM_ORDER, "OrderID").select(
         "OrderID", "CustomerID", "ProductID", "OrderDate", "QuantityOrdered"
     )
 
 
+def build_order_detail(rec: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
+    return number_orders(checked_items(rec, customer, product))
+
+
 @dataclass
 class NormalizedExport:
     """The six tables built from one export, with their builder names."""
@@ -166,6 +219,7 @@ class NormalizedExport:
     category: DataFrame
     product: DataFrame
     order_detail: DataFrame
+    items: DataFrame | None = None
 
     def named(self) -> dict[str, DataFrame]:
         return {
@@ -191,8 +245,10 @@ def normalize_export(lines: DataFrame, rec: DataFrame | None = None) -> Normaliz
     customer = build_customer(rec, country)
     category = build_product_category(rec)
     product = build_product(rec, category)
-    order_detail = build_order_detail(rec, customer, product)
-    return NormalizedExport(region, country, customer, category, product, order_detail)
+    # Staged once: the order table and both quarantine lists read the same checked items.
+    items = stage(checked_items(rec, customer, product), "items")
+    order_detail = number_orders(items)
+    return NormalizedExport(region, country, customer, category, product, order_detail, items)
 
 
 def key_map(tables: NormalizedExport) -> DataFrame:

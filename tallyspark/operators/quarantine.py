@@ -1,8 +1,9 @@
 """Rejected export lines and items, each with the first reason that applies.
 
 Together with the six tables they account for every data line and item: a
-line either yields a customer-resolved record or is listed here, and every
-item of an accepted line is either an OrderDetail row or listed here.
+line either resolves to a customer or is listed here, and every item of an
+accepted line is either an OrderDetail row or listed here.  Both lists are
+read from the checked items that the order table is numbered from.
 """
 
 from __future__ import annotations
@@ -10,54 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.values import parse_date, parse_quantity
-from tallyspark.model import broadcast_if_small
-from tallyspark.operators.ids import key_lookup
-from tallyspark.operators.normalize import customer_lines
 
-
-def quarantine_lines(rec: DataFrame, customer: DataFrame) -> DataFrame:
+def quarantine_lines(items: DataFrame) -> DataFrame:
     """Data lines that cannot yield an order line: blank, short, one_token_name, unknown_customer."""
-    names = key_lookup(
-        customer.select(F.concat("FirstName", F.lit(" "), "LastName").alias("n"), "CustomerID"),
-        "n", "CustomerID", "fullname",
-    ).select("fullname", F.lit(True).alias("known"))
-    candidates = rec.select("file_name", "line_no", "blank", "nf", "ntokens", "fullname")
-    checked = candidates.join(broadcast_if_small(names), "fullname", "left")
-    reason = (
-        F.when(F.col("blank"), "blank")
-        .when(F.col("nf") < 11, "short")
-        .when(F.col("ntokens") < 2, "one_token_name")
-        .when(F.col("known").isNull(), "unknown_customer")
-    )
-    return checked.select("file_name", "line_no", reason.alias("Reason")).filter(
-        F.col("Reason").isNotNull()
+    return items.filter(F.col("Position").isNull() & F.col("Reason").isNotNull()).select(
+        "file_name", "line_no", "Reason"
     )
 
 
-def quarantine_items(rec: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
+def quarantine_items(items: DataFrame) -> DataFrame:
     """Items of accepted lines that the order table drops, with the first failing reason."""
-    lines = customer_lines(rec, customer)
-    shortest = F.least(F.size("products"), F.size("quantities"), F.size("dates"))
-    items = lines.select(
-        "file_name", "line_no", shortest.alias("shortest"),
-        F.posexplode(F.arrays_zip(
-            F.col("products").alias("n"), F.col("quantities").alias("q"), F.col("dates").alias("d")
-        )).alias("pos", "it"),
-    )
-    products = broadcast_if_small(
-        product.select(F.col("ProductName").alias("n")).distinct().withColumn("known", F.lit(True))
-    )
-    checked = items.select(
-        "file_name", "line_no", (F.col("pos") + 1).cast("int").alias("Position"), "shortest",
-        F.col("it.n").alias("n"), F.col("it.q").alias("q"), F.col("it.d").alias("d"),
-    ).join(products, "n", "left")
-    reason = (
-        F.when(F.col("Position") > F.col("shortest"), "misaligned")
-        .when(F.col("known").isNull(), "unknown_product")
-        .when(parse_quantity(F.col("q")).isNull(), "bad_quantity")
-        .when(parse_date(F.col("d")).isNull(), "bad_date")
-    )
-    return checked.select("file_name", "line_no", "Position", reason.alias("Reason")).filter(
-        F.col("Reason").isNotNull()
+    return items.filter(F.col("Position").isNotNull() & F.col("Reason").isNotNull()).select(
+        "file_name", "line_no", "Position", "Reason"
     )

@@ -82,16 +82,11 @@ def key_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    rec = _rec(spark, data_dir)
-    customer = normalize.build_customer(rec, normalize.build_country(rec, normalize.build_region(rec)))
-    return quarantine.quarantine_lines(rec, customer)
+    return quarantine.quarantine_lines(normalize.normalize_export(lines_of(spark, data_dir)).items)
 
 
 def quarantine_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = lines_of(spark, data_dir)
-    rec = normalize.stage_records(lines)
-    built = normalize.normalize_export(lines, rec)
-    return quarantine.quarantine_items(rec, built.customer, built.product)
+    return quarantine.quarantine_items(normalize.normalize_export(lines_of(spark, data_dir)).items)
 
 
 def export_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

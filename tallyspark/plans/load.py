@@ -57,32 +57,13 @@ def load_export(
     for name, df in built.named().items():
         write_table(df, out_dir, STORED_AS[name])
     stored = read_store(spark, out_dir)
-    _write(quarantine_lines(rec, stored_customer(stored)), table_path(out_dir, QUARANTINE_LINES))
-    _write(
-        quarantine_items(rec, stored_customer(stored), stored_product(stored)),
-        table_path(out_dir, QUARANTINE_ITEMS),
-    )
+    _write(quarantine_lines(built.items), table_path(out_dir, QUARANTINE_LINES))
+    _write(quarantine_items(built.items), table_path(out_dir, QUARANTINE_ITEMS))
     if gate:
         assert_integrity(stored)
     return written_counts(stored)
 
 
-def stored_customer(t: SalesTables) -> DataFrame:
-    """The stored Customer table under the builders' column names."""
-    c = t.customer
-    return c.select(
-        F.col("customerid").alias("CustomerID"), F.col("firstname").alias("FirstName"),
-        F.col("lastname").alias("LastName"),
-    )
-
-
-def stored_product(t: SalesTables) -> DataFrame:
-    """The stored Product table under the builders' column names."""
-    return t.product.select(
-        F.col("productid").alias("ProductID"), F.col("productname").alias("ProductName")
-    )
-
-
 def written_counts(t: SalesTables) -> DataFrame:
     """Row count of each written table, under its builder name."""
     frames = t.frames()

@@ -58,10 +58,10 @@ def test_key_map(case):
 
 def test_quarantine(case):
     _, rec, built, model, _ = case
-    assert_same_rows(rows(quarantine.quarantine_lines(rec, built.customer)), model.qlines)
-    assert_same_rows(
-        rows(quarantine.quarantine_items(rec, built.customer, built.product)), model.qitems
-    )
+    assert_same_rows(rows(quarantine.quarantine_lines(built.items)), model.qlines)
+    assert_same_rows(rows(quarantine.quarantine_items(built.items)), model.qitems)
+    unstaged = normalize.checked_items(rec, built.customer, built.product)
+    assert_same_rows(rows(quarantine.quarantine_items(unstaged)), model.qitems)
 
 
 def test_export_profiles(case):
