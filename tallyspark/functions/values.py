@@ -26,8 +26,9 @@ def parse_quantity(text: Column) -> Column:
 
 
 def parse_date(text: Column) -> Column:
-    """A real calendar date written as ``yyyyMMdd``, or null."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, DATE_FORMAT))
+    """A real calendar date written as ``yyyyMMdd``, or null; there is no year 0."""
+    real = text.rlike(DATE_PATTERN) & (F.substring(text, 1, 4) != "0000")
+    return F.when(real, F.try_to_date(text, DATE_FORMAT))
 
 
 def amount(price: Column | str, quantity: Column | str) -> Column:

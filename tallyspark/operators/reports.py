@@ -57,11 +57,29 @@ def with_name(t: SalesTables, per_customer: DataFrame) -> DataFrame:
     return per_customer.join(names, "customerid")
 
 
+def name_equals(name: str) -> Column:
+    """``firstname + ' ' + lastname == name`` as equalities the Parquet reader can use.
+
+    The full name equals ``name`` exactly when, at some space of ``name``, the
+    first name is the text before it and the last name the text after it.
+    """
+    splits = [
+        (F.col("firstname") == F.lit(name[:i])) & (F.col("lastname") == F.lit(name[i + 1:]))
+        for i, ch in enumerate(name) if ch == " "
+    ]
+    if not splits:
+        return F.lit(False)
+    cond = splits[0]
+    for more in splits[1:]:
+        cond = cond | more
+    return cond
+
+
 def _customers_named(t: SalesTables, name: str) -> DataFrame:
     """Customer ids whose full name equals ``name`` exactly, bound as a literal."""
-    matches = t.customer.select(
+    matches = t.customer.filter(name_equals(name)).select(
         "customerid", full_name("firstname", "lastname").alias("Name")
-    ).filter(F.col("Name") == F.lit(name))
+    )
     if t.is_small(CUSTOMER):
         return F.broadcast(matches)
     # The name filter usually leaves a handful of rows; prove it before broadcasting.

@@ -38,3 +38,14 @@ def test_scan_prunes_columns(spark, sf0001):
     df = reports.customer_quarterly_totals(read_store(spark, sf0001))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<customerid:bigint,productid:bigint,orderdate:date,quantityordered:bigint>" in text
+
+
+def test_rank_in_country_is_cut_per_partition(spark, sf0001):
+    df = reports.customer_rank_in_country(read_store(spark, sf0001))
+    assert "WindowGroupLimit" in plan(df)
+
+
+def test_name_lookup_reaches_the_scan(spark, sf0001):
+    df = reports.customer_total(read_store(spark, sf0001), "Velmira Oskaru-Dent")
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(firstname,Velmira)" in text and "EqualTo(lastname,Oskaru-Dent)" in text
