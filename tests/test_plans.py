@@ -36,7 +36,7 @@ def test_top_k_is_cut_per_partition(spark, sf0001):
 
 def test_scan_prunes_columns(spark, sf0001):
     df = reports.customer_quarterly_totals(read_store(spark, sf0001))
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = formatted(df)
     assert "ReadSchema: struct<customerid:bigint,productid:bigint,orderdate:date,quantityordered:bigint>" in text
 
 
@@ -45,7 +45,17 @@ def test_rank_in_country_is_cut_per_partition(spark, sf0001):
     assert "WindowGroupLimit" in plan(df)
 
 
+def formatted(df) -> str:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def test_name_lookup_reaches_the_scan(spark, sf0001):
     df = reports.customer_total(read_store(spark, sf0001), "Velmira Oskaru-Dent")
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = formatted(df)
     assert "EqualTo(firstname,Velmira)" in text and "EqualTo(lastname,Oskaru-Dent)" in text
