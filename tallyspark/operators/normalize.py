@@ -221,6 +221,11 @@ class NormalizedExport:
     order_detail: DataFrame
     items: DataFrame | None = None
 
+    def release(self) -> None:
+        """Drop the in-memory copies of the small numbered dimensions."""
+        for df in (self.region, self.country, self.category, self.product):
+            df.unpersist()
+
     def named(self) -> dict[str, DataFrame]:
         return {
             "Region": self.region,

@@ -24,3 +24,12 @@ def quarantine_items(items: DataFrame) -> DataFrame:
     return items.filter(F.col("Position").isNotNull() & F.col("Reason").isNotNull()).select(
         "file_name", "line_no", "Position", "Reason"
     )
+
+
+def quarantine_summary(items: DataFrame) -> DataFrame:
+    """Per export file and reason: rejected lines and dropped items, for load monitoring."""
+    rejected = items.filter(F.col("Reason").isNotNull())
+    return rejected.groupBy("file_name", "Reason").agg(
+        F.count(F.when(F.col("Position").isNull(), F.lit(1))).alias("Lines"),
+        F.count(F.when(F.col("Position").isNotNull(), F.lit(1))).alias("Items"),
+    )

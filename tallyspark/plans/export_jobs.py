@@ -89,6 +89,10 @@ def quarantine_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.quarantine_items(normalize.normalize_export(lines_of(spark, data_dir)).items)
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarantine.quarantine_summary(normalize.normalize_export(lines_of(spark, data_dir)).items)
+
+
 def export_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_checks.export_field_profile(lines_of(spark, data_dir))
 

@@ -59,6 +59,7 @@ def load_export(
     stored = read_store(spark, out_dir)
     _write(quarantine_lines(built.items), table_path(out_dir, QUARANTINE_LINES))
     _write(quarantine_items(built.items), table_path(out_dir, QUARANTINE_ITEMS))
+    built.release()
     if gate:
         assert_integrity(stored)
     return written_counts(stored)

@@ -60,6 +60,18 @@ def test_quarantine(case):
     _, rec, built, model, _ = case
     assert_same_rows(rows(quarantine.quarantine_lines(built.items)), model.qlines)
     assert_same_rows(rows(quarantine.quarantine_items(built.items)), model.qitems)
+    from collections import Counter
+
+    summary = Counter()
+    for fn, _, reason in model.qlines:
+        summary[(fn, reason, "l")] += 1
+    for fn, _, _, reason in model.qitems:
+        summary[(fn, reason, "i")] += 1
+    keys = {(fn, reason) for fn, reason, _ in summary}
+    assert_same_rows(
+        rows(quarantine.quarantine_summary(built.items)),
+        [(fn, r, summary[(fn, r, "l")], summary[(fn, r, "i")]) for fn, r in keys],
+    )
     unstaged = normalize.checked_items(rec, built.customer, built.product)
     assert_same_rows(rows(quarantine.quarantine_items(unstaged)), model.qitems)
 
