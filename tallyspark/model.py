@@ -107,6 +107,9 @@ class SalesTables:
     product: DataFrame
     order_detail: DataFrame
     broadcast_max_rows: int = BROADCAST_MAX_ROWS
+    # Optional per (customer, order day) aggregate that reports read instead
+    # of the order lines; see reports.daily_cube.
+    daily: DataFrame | None = None
     _small: dict[str, bool] = field(default_factory=dict, repr=False)
 
     @classmethod

@@ -33,8 +33,38 @@ def priced_lines(t: SalesTables, *product_columns: str) -> DataFrame:
     )
 
 
+def daily_cube(t: SalesTables) -> DataFrame:
+    """Per customer and order day: the aggregate several reports can share.
+
+    ``amount`` is the exact sum over lines with a product, ``rounded`` the sum
+    of those line amounts each rounded to whole units, ``priced`` their count
+    and ``lines`` the count of all lines, orphan products included.  Sums and
+    counts are additive, so every coarser grain (customer, quarter, month)
+    follows exactly; a refresh computes it once and reads it many times.
+    """
+    product = t.side(PRODUCT, "productid", "productunitprice")
+    lines = t.order_detail.join(product, "productid", "left").withColumn(
+        "amount", amount("productunitprice", "quantityordered")
+    )
+    return lines.groupBy("customerid", "orderdate").agg(
+        F.sum("amount").alias("amount"),
+        F.sum(F.round("amount", 0)).alias("rounded"),
+        F.count("amount").alias("priced"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
 def sales_by_customer(t: SalesTables, *keys: Column | str, lines: bool = False) -> DataFrame:
-    """Exact sales per customer id and extra keys: ``customerid, *keys, amount``."""
+    """Exact sales per customer id and extra keys: ``customerid, *keys, amount``.
+
+    Keys are columns or expressions of the order line (``orderdate`` and the
+    like).  Reads the shared daily aggregate when the tables carry one.
+    """
+    if t.daily is not None:
+        aggs = [F.sum("amount").alias("amount")]
+        if lines:
+            aggs.append(F.sum("priced").alias("lines"))
+        return t.daily.filter(F.col("priced") > 0).groupBy("customerid", *keys).agg(*aggs)
     aggs = [F.sum("amount").alias("amount")]
     if lines:
         aggs.append(F.count(F.lit(1)).alias("lines"))
@@ -168,7 +198,7 @@ def top_country_per_region(t: SalesTables) -> DataFrame:
 def _quarterly(t: SalesTables) -> DataFrame:
     year = F.year("orderdate").cast("bigint").alias("Year")
     quarter = F.concat(F.lit("Q"), F.quarter("orderdate").cast("string")).alias("Quarter")
-    sums = priced_lines(t).groupBy(year, quarter, "customerid").agg(F.sum("amount").alias("amount"))
+    sums = sales_by_customer(t, year, quarter)
     return sums.select(
         "Quarter", "Year", F.col("customerid").alias("CustomerID"),
         F.round("amount", 0).alias("rounded"),
@@ -202,9 +232,14 @@ def _month_name(month: Column) -> Column:
 
 def monthly_sales_rank(t: SalesTables) -> DataFrame:
     """Sales per month name with all years pooled, each line rounded before summing."""
-    sums = priced_lines(t).groupBy(F.month("orderdate").alias("m")).agg(
-        F.sum(F.round("amount", 0)).alias("total")
-    )
+    if t.daily is not None:
+        sums = t.daily.filter(F.col("priced") > 0).groupBy(F.month("orderdate").alias("m")).agg(
+            F.sum("rounded").alias("total")
+        )
+    else:
+        sums = priced_lines(t).groupBy(F.month("orderdate").alias("m")).agg(
+            F.sum(F.round("amount", 0)).alias("total")
+        )
     # At most twelve rows, so the unpartitioned rank runs on a bounded input.
     rank = F.rank().over(Window.orderBy(F.desc("total")))
     return sums.select(
@@ -216,6 +251,8 @@ def monthly_sales_rank(t: SalesTables) -> DataFrame:
 
 def _order_days(t: SalesTables) -> DataFrame:
     """One row per (customerid, orderdate) with the number of lines that day."""
+    if t.daily is not None:
+        return t.daily.select("customerid", "orderdate", F.col("lines").alias("n"))
     return t.order_detail.groupBy("customerid", "orderdate").agg(F.count(F.lit(1)).alias("n"))
 
 

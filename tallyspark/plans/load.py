@@ -25,6 +25,7 @@ from tallyspark.operators import reports
 from tallyspark.operators.integrity import assert_integrity
 from tallyspark.operators.normalize import NormalizedExport, normalize_export, stage_records
 from tallyspark.operators.quarantine import quarantine_items, quarantine_lines
+from tallyspark.sources.staging import stage
 from tallyspark.sources.store import read_store, table_path, write_table
 
 # Builder name of each table and the name it is stored under.
@@ -92,8 +93,13 @@ STANDARD_REPORTS: dict[str, Callable[[SalesTables], DataFrame]] = {
 
 
 def refresh_reports(spark: SparkSession, store_dir: str, out_dir: str) -> DataFrame:
-    """Write every standard report under ``out_dir``; returns ReportName, RowCount."""
+    """Write every standard report under ``out_dir``; returns ReportName, RowCount.
+
+    The order lines are read once: their per (customer, day) aggregate is
+    staged and all nine reports are computed from it.
+    """
     tables = read_store(spark, store_dir)
+    tables.daily = stage(reports.daily_cube(tables), "daily")
     parts = []
     for name, report in STANDARD_REPORTS.items():
         path = table_path(out_dir, name)

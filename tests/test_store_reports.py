@@ -40,3 +40,32 @@ def test_odd_tables(spark):
                  "out_of_order_lines", "orphan_order_lines", "duplicate_order_lines"):
         got = [tuple(r) for r in getattr(store_jobs, name)(spark, odd).collect()]
         assert_same_rows(got, duck_rows(odd, reference_sql(name)))
+
+
+SHARED = [
+    "customer_totals", "region_totals", "country_totals", "country_rank_in_region",
+    "top_country_per_region", "customer_quarterly_totals", "top_customers_per_quarter",
+    "monthly_sales_rank", "max_days_without_order", "yearly_region_totals",
+    "country_month_totals", "region_quarter_change", "customer_running_spend",
+    "customer_rank_in_country", "customer_totals_by_id",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shared_daily_aggregate_gives_same_rows(spark, folder):
+    import os
+
+    from tallyspark.operators import reports
+    from tallyspark.sources.store import read_store
+    from tests.conftest import data_root
+
+    path = os.path.join(data_root(), folder)
+    plain = read_store(spark, path)
+    shared = read_store(spark, path)
+    shared.daily = reports.daily_cube(shared).cache()
+    for name in SHARED:
+        report = getattr(reports, name)
+        assert_same_rows(
+            [tuple(r) for r in report(shared).collect()],
+            [tuple(r) for r in report(plain).collect()],
+        )
