@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import export as export_ops
-from tallyspark.operators import export_checks, normalize, quarantine, reports
+from tallyspark.operators import export_audit, normalize, quarantine, reports
 from tallyspark.plans import load
 from tallyspark.session import staging_dir
 from tallyspark.sources.export import read_export_lines
@@ -94,34 +94,34 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_checks.export_field_profile(lines_of(spark, data_dir))
+    return export_audit.export_field_profile(lines_of(spark, data_dir))
 
 
 def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_checks.export_file_summary(lines_of(spark, data_dir))
+    return export_audit.export_file_summary(lines_of(spark, data_dir))
 
 
 def duplicate_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_checks.duplicate_export_lines(lines_of(spark, data_dir))
+    return export_audit.duplicate_export_lines(lines_of(spark, data_dir))
 
 
 def export_top_names(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return export_checks.export_top_names(lines_of(spark, data_dir), k)
+    return export_audit.export_top_names(lines_of(spark, data_dir), k)
 
 
 def country_region_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = _rec(spark, data_dir)
     region = normalize.build_region(rec)
-    return export_checks.country_region_conflicts(normalize.build_country(rec, region), region)
+    return export_audit.country_region_conflicts(normalize.build_country(rec, region), region)
 
 
 def product_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = _rec(spark, data_dir)
-    return export_checks.product_price_conflicts(rec, normalize.build_product_category(rec))
+    return export_audit.product_price_conflicts(rec, normalize.build_product_category(rec))
 
 
 def category_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_checks.category_description_conflicts(_rec(spark, data_dir))
+    return export_audit.category_description_conflicts(_rec(spark, data_dir))
 
 
 def load_export(spark: SparkSession, data_dir: str) -> DataFrame:

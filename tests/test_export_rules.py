@@ -9,7 +9,7 @@ import pytest
 from tests.brute_force import Model, file_summary, read_lines
 from tests.oracle import assert_same_rows
 from tallyspark.operators import export as export_ops
-from tallyspark.operators import export_checks, normalize, quarantine
+from tallyspark.operators import export_audit, normalize, quarantine
 from tallyspark.sources.export import read_export_lines
 from tests.conftest import data_root
 
@@ -78,23 +78,23 @@ def test_quarantine(case):
 
 def test_export_profiles(case):
     lines, rec, built, model, raw = case
-    assert_same_rows(rows(export_checks.export_field_profile(lines)), model.field_profile())
-    assert_same_rows(rows(export_checks.export_top_names(lines)), model.top_names(), ordered=True)
-    assert_same_rows(rows(export_checks.duplicate_export_lines(lines)), model.duplicates())
-    assert_same_rows(rows(export_checks.export_file_summary(lines)), file_summary(raw))
+    assert_same_rows(rows(export_audit.export_field_profile(lines)), model.field_profile())
+    assert_same_rows(rows(export_audit.export_top_names(lines)), model.top_names(), ordered=True)
+    assert_same_rows(rows(export_audit.duplicate_export_lines(lines)), model.duplicates())
+    assert_same_rows(rows(export_audit.export_file_summary(lines)), file_summary(raw))
 
 
 def test_conflicts(case):
     _, rec, built, model, _ = case
     assert_same_rows(
-        rows(export_checks.country_region_conflicts(built.country, built.region)),
+        rows(export_audit.country_region_conflicts(built.country, built.region)),
         model.country_conflicts(),
     )
     assert_same_rows(
-        rows(export_checks.product_price_conflicts(rec, built.category)), model.price_conflicts()
+        rows(export_audit.product_price_conflicts(rec, built.category)), model.price_conflicts()
     )
     assert_same_rows(
-        rows(export_checks.category_description_conflicts(rec)), model.description_conflicts()
+        rows(export_audit.category_description_conflicts(rec)), model.description_conflicts()
     )
 
 
