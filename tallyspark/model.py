@@ -75,7 +75,7 @@ FOREIGN_KEYS = (
 
 # A side of a join is broadcast only when a count proves it this small;
 # larger sides take a shuffle join, where adaptive execution splits skew.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:

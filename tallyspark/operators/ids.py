@@ -26,6 +26,9 @@ _RECORD_MASK = (1 << _RECORD_BITS) - 1
 
 # Up to this many rows, one task sorts and numbers the whole input.
 SMALL_ROWS = 1_000_000
+# Rows per range partition when numbering a large input: each partition is
+# sorted by one task, so this bounds a task's work and memory whatever the size.
+ROWS_PER_RANGE = 2_000_000
 
 
 def assign_ids(
@@ -35,17 +38,20 @@ def assign_ids(
 
     ``order`` must be total except between identical rows, which are numbered
     in an arbitrary order.  With ``small_rows``, an input counted at most that
-    many rows is numbered by one sorted window.  Larger inputs are placed in
-    the shared checkpoint folder (``spark.checkpoint.dir``).
+    many rows is numbered by one sorted window.  Larger inputs are cut into
+    ranges of about ``ROWS_PER_RANGE`` rows and placed in the shared
+    checkpoint folder (``spark.checkpoint.dir``).
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    if small_rows is not None and df.count() <= small_rows:
+    rows = df.count()
+    if small_rows is not None and rows <= small_rows:
         # Proven small and reused by several builders: keep it in memory.  A lost
         # cached block is recomputed, and the numbering is deterministic.
         numbered = df.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
         return numbered.cache()
+    ranges = max(1, -(-rows // ROWS_PER_RANGE))
     placed = stage(
-        df.repartitionByRange(*order)
+        df.repartitionByRange(ranges, *order)
         .sortWithinPartitions(*order)
         .withColumn("_rowpos", F.monotonically_increasing_id()),
         "ids",
