@@ -14,14 +14,30 @@ class IntegrityError(RuntimeError):
     """Raised when a gate finds constraint violations."""
 
 
-def _key_violations(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is null or shared with another row, as one count."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(
+def _key_and_null_violations(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Primary-key and not-null counts of one table from a single aggregation.
+
+    Rows are grouped by key once; a group of a null key or of several rows
+    counts all its rows against the key, and rows with any null column count
+    against not-null.
+    """
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns])
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(any_null).alias("nulls")
+    )
+    totals = per_key.agg(
         F.coalesce(
             F.sum(F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n"))), F.lit(0)
-        ).cast("bigint").alias("Violations")
+        ).cast("bigint").alias("primary_key"),
+        F.coalesce(F.sum("nulls"), F.lit(0)).cast("bigint").alias("not_null"),
     )
+    return totals.select(
+        F.lit(name).alias("TableName"),
+        F.explode(F.array(
+            F.struct(F.lit("primary_key").alias("Rule"), F.col("primary_key").alias("Violations")),
+            F.struct(F.lit("not_null").alias("Rule"), F.col("not_null").alias("Violations")),
+        )).alias("r"),
+    ).select("TableName", "r.Rule", "r.Violations")
 
 
 def check_integrity(t: SalesTables) -> DataFrame:
@@ -31,20 +47,9 @@ def check_integrity(t: SalesTables) -> DataFrame:
     distinct child values first, so each child table moves one row per key.
     """
     frames = t.frames()
-    parts: list[DataFrame] = []
-    for name, df in frames.items():
-        key = PRIMARY_KEYS[name]
-        parts.append(
-            _key_violations(df, key).select(
-                F.lit(name).alias("TableName"), F.lit("primary_key").alias("Rule"), "Violations"
-            )
-        )
-        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns])
-        parts.append(
-            df.agg(F.count_if(any_null).cast("bigint").alias("Violations")).select(
-                F.lit(name).alias("TableName"), F.lit("not_null").alias("Rule"), "Violations"
-            )
-        )
+    parts: list[DataFrame] = [
+        _key_and_null_violations(df, name, PRIMARY_KEYS[name]) for name, df in frames.items()
+    ]
     for child, column, parent in FOREIGN_KEYS:
         values = frames[child].groupBy(column).agg(F.count(F.lit(1)).alias("n"))
         parents = frames[parent].select(F.col(PRIMARY_KEYS[parent]).alias(column)).distinct()

@@ -74,3 +74,24 @@ def test_gate_rejects_broken_tables(spark, loaded):
     t.order_detail = t.order_detail.unionByName(t.order_detail.limit(1))
     with pytest.raises(integrity.IntegrityError):
         integrity.assert_integrity(t)
+
+
+def test_integrity_counts_planted_violations(spark, loaded):
+    from pyspark.sql import functions as F
+
+    _, out, _ = loaded
+    t = read_store(spark, out)
+    first = t.customer.limit(1)
+    t.customer = t.customer.unionByName(first).unionByName(
+        first.withColumn("customerid", F.lit(None).cast("bigint"))
+    )
+    t.order_detail = t.order_detail.unionByName(
+        t.order_detail.limit(1).withColumn("orderid", F.lit(-5).cast("bigint"))
+        .withColumn("productid", F.lit(-7).cast("bigint"))
+    )
+    counts = {(r.TableName, r.Rule): r.Violations for r in integrity.check_integrity(t).collect()}
+    assert counts[("sales_customer", "primary_key")] == 3
+    assert counts[("sales_customer", "not_null")] == 1
+    assert counts[("order_detail", "fk_productid")] == 1
+    assert counts[("order_detail", "primary_key")] == 0
+    assert sum(counts.values()) == 5
