@@ -556,3 +556,37 @@ def out_of_order_lines(t: SalesTables, block: int = OUT_OF_ORDER_BLOCK) -> DataF
         "orderid", "orderdate", "LatestEarlierDate",
         F.datediff("LatestEarlierDate", "orderdate").cast("bigint").alias("DaysLate"),
     )
+
+
+def region_category_totals(t: SalesTables) -> DataFrame:
+    """Lines and sales per region name and category name.
+
+    Lines are summed per customer and category first, so the join to the
+    customer table moves one row per customer and category.
+    """
+    per = priced_lines(t, "productcategoryid").groupBy("customerid", "productcategoryid").agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("lines")
+    )
+    located = with_geography(t, per).join(
+        t.side(CATEGORY, "productcategoryid", "productcategory"), "productcategoryid"
+    )
+    out = located.groupBy("region", "productcategory").agg(
+        F.sum("lines").alias("Lines"), money(F.sum("amount"), 2).alias("Total")
+    )
+    return out.select(
+        F.col("region").alias("Region"), F.col("productcategory").alias("ProductCategory"),
+        "Lines", "Total",
+    )
+
+
+def new_customers_per_month(t: SalesTables) -> DataFrame:
+    """Customers counted in the calendar month of their first order line, with the running total."""
+    first = t.order_detail.groupBy("customerid").agg(F.min("orderdate").alias("first"))
+    per_month = first.groupBy(
+        F.year("first").cast("bigint").alias("Year"), F.month("first").cast("bigint").alias("Month")
+    ).agg(F.count(F.lit(1)).alias("NewCustomers"))
+    # One row per calendar month that has new customers: a small, bounded table.
+    running = F.sum("NewCustomers").over(
+        Window.orderBy("Year", "Month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return per_month.select("Year", "Month", "NewCustomers", running.cast("bigint").alias("CustomersToDate"))

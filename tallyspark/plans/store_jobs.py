@@ -124,6 +124,14 @@ def out_of_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.out_of_order_lines(read_store(spark, data_dir))
 
 
+def region_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.region_category_totals(read_store(spark, data_dir))
+
+
+def new_customers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.new_customers_per_month(read_store(spark, data_dir))
+
+
 def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_order_lines(read_store(spark, data_dir))
 
