@@ -25,7 +25,7 @@ from tallyspark.operators import reports
 from tallyspark.operators.integrity import assert_integrity
 from tallyspark.operators.normalize import NormalizedExport, normalize_export, stage_records
 from tallyspark.operators.quarantine import quarantine_items, quarantine_lines
-from tallyspark.sources.staging import stage
+from tallyspark.sources.staging import stage, staging_scope
 from tallyspark.sources.store import read_store, table_path, write_table
 
 # Builder name of each table and the name it is stored under.
@@ -52,7 +52,13 @@ def load_export(
     """Normalize ``lines`` into the six tables under ``out_dir``; returns TableName, RowCount.
 
     With ``gate`` the load fails after writing if any integrity rule is broken.
+    Intermediate tables live only while the load runs.
     """
+    with staging_scope(spark, "load"):
+        return _load(spark, lines, out_dir, gate)
+
+
+def _load(spark: SparkSession, lines: DataFrame, out_dir: str, gate: bool) -> DataFrame:
     rec = stage_records(lines)
     built: NormalizedExport = normalize_export(lines, rec)
     for name, df in built.named().items():
@@ -62,7 +68,7 @@ def load_export(
     _write(quarantine_items(built.items), table_path(out_dir, QUARANTINE_ITEMS))
     built.release()
     if gate:
-        assert_integrity(stored)
+        assert_integrity(stored).unpersist()
     return written_counts(stored)
 
 
@@ -98,12 +104,14 @@ def refresh_reports(spark: SparkSession, store_dir: str, out_dir: str) -> DataFr
     The order lines are read once: their per (customer, day) aggregate is
     staged and all nine reports are computed from it.
     """
-    tables = read_store(spark, store_dir)
-    tables.daily = stage(reports.daily_cube(tables), "daily")
+    with staging_scope(spark, "refresh"):
+        tables = read_store(spark, store_dir)
+        tables.daily = stage(reports.daily_cube(tables), "daily")
+        for name, report in STANDARD_REPORTS.items():
+            _write(report(tables), table_path(out_dir, name))
     parts = []
-    for name, report in STANDARD_REPORTS.items():
+    for name in STANDARD_REPORTS:
         path = table_path(out_dir, name)
-        _write(report(tables), path)
         written = spark.read.parquet(path)
         parts.append(
             written.agg(F.count(F.lit(1)).alias("RowCount")).select(

@@ -95,3 +95,15 @@ def test_integrity_counts_planted_violations(spark, loaded):
     assert counts[("order_detail", "fk_productid")] == 1
     assert counts[("order_detail", "primary_key")] == 0
     assert sum(counts.values()) == 5
+
+
+def test_load_leaves_no_staging_behind(spark, scratch_dir):
+    from tallyspark.session import checkpoint_root
+
+    root = checkpoint_root(spark).removeprefix("file:")
+    staging = os.path.join(root, "tallyspark")
+    before = set(os.listdir(staging)) if os.path.isdir(staging) else set()
+    lines = read_export_lines(spark, os.path.join(data_root(), "sf0.001", "export_lines.parquet"))
+    load_export(spark, lines, scratch_dir).collect()
+    after = set(os.listdir(staging)) if os.path.isdir(staging) else set()
+    assert after == before
