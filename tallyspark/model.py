@@ -77,6 +77,10 @@ FOREIGN_KEYS = (
 # larger sides take a shuffle join, where adaptive execution splits skew.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Row counts of stored tables, keyed by the exact files they were read from.
+# Rewriting a table writes new files, so a stale count is never found.
+_FILE_COUNTS: dict[tuple[str, ...], int] = {}
+
 
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select a table's columns in schema order, lower-cased and cast."""
@@ -110,6 +114,8 @@ class SalesTables:
     # Optional per (customer, order day) aggregate that reports read instead
     # of the order lines; see reports.daily_cube.
     daily: DataFrame | None = None
+    # Files behind each table, when it is a plain read of stored files.
+    files: dict[str, tuple[str, ...]] = field(default_factory=dict, repr=False)
     _small: dict[str, bool] = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -144,12 +150,19 @@ class SalesTables:
         if name not in self._small:
             frames = self.frames()
             names = [n for n in frames if n != ORDER_DETAIL] if name != ORDER_DETAIL else [name]
+            known = {n: _FILE_COUNTS[self.files[n]] for n in names if self.files.get(n) in _FILE_COUNTS}
             counts = None
             for n in names:
+                if n in known:
+                    continue
                 one = frames[n].agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
                 counts = one if counts is None else counts.unionByName(one)
-            for row in counts.collect():
-                self._small[row.t] = row.n <= self.broadcast_max_rows
+            for row in counts.collect() if counts is not None else []:
+                known[row.t] = row.n
+                if self.files.get(row.t):
+                    _FILE_COUNTS[self.files[row.t]] = row.n
+            for n, rows in known.items():
+                self._small[n] = rows <= self.broadcast_max_rows
         return self._small[name]
 
     def side(self, name: str, *columns: str) -> DataFrame:

@@ -69,3 +69,17 @@ def test_shared_daily_aggregate_gives_same_rows(spark, folder):
             [tuple(r) for r in report(shared).collect()],
             [tuple(r) for r in report(plain).collect()],
         )
+
+
+def test_size_checks_follow_rewritten_files(spark, sf0001, scratch_dir):
+    from tallyspark.model import PRODUCT
+    from tallyspark.sources.store import read_store, write_store
+
+    write_store(read_store(spark, sf0001), scratch_dir)
+    first = read_store(spark, scratch_dir, broadcast_max_rows=10)
+    assert first.is_small("sales_region") and not first.is_small(PRODUCT)
+    tables = read_store(spark, scratch_dir)
+    tables.product = tables.product.limit(3)
+    write_store(tables, scratch_dir + "/x")
+    small = read_store(spark, scratch_dir + "/x", broadcast_max_rows=10)
+    assert small.is_small(PRODUCT)
