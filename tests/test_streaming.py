@@ -52,3 +52,19 @@ def test_export_stream_matches_full_load(spark, scratch_dir):
     streamed, loaded = read_store(spark, f"{out}/tables"), read_store(spark, full)
     for name, df in streamed.frames().items():
         assert_same_rows([tuple(r) for r in df.collect()], [tuple(r) for r in loaded.frames()[name].collect()])
+
+
+def test_export_stream_ignores_a_file_delivered_again(spark, scratch_dir):
+    import shutil
+
+    lines = read_export_lines(spark, os.path.join(data_root(), "sf0.001", "export_lines.parquet"))
+    landing = f"{scratch_dir}/landing"
+    lines.coalesce(1).write.parquet(landing)
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    first = {r[0]: r[1] for r in run_export_stream(spark, landing, out, ck).collect()}
+    delivered = [f for f in os.listdir(landing) if f.endswith(".parquet")][0]
+    # The same file arrives again under the same name.
+    shutil.copy(os.path.join(landing, delivered), os.path.join(scratch_dir, "again.parquet"))
+    shutil.copy(os.path.join(scratch_dir, "again.parquet"), os.path.join(landing, delivered))
+    second = {r[0]: r[1] for r in run_export_stream(spark, landing, out, ck).collect()}
+    assert second == first
