@@ -536,7 +536,7 @@ def out_of_order_lines(t: SalesTables, block: int = OUT_OF_ORDER_BLOCK) -> DataF
     block (at most ``block`` rows, as order ids are unique) finishes the job.
     """
     lines = t.order_detail.select(
-        "orderid", "orderdate", F.floor(F.col("orderid") / block).alias("blk")
+        "orderid", "orderdate", F.expr(f"orderid div {int(block)}").alias("blk")
     )
     block_max = lines.groupBy("blk").agg(F.max("orderdate").alias("bmax"))
     carried = block_max.select(
