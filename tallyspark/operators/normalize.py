@@ -25,6 +25,8 @@ String order is code-point order, as Spark compares UTF-8 bytes.
 
 from __future__ import annotations
 
+import contextvars
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -242,14 +244,29 @@ def stage_records(lines: DataFrame) -> DataFrame:
     return stage(records(spread(lines)), "records")
 
 
-def normalize_export(lines: DataFrame, rec: DataFrame | None = None) -> NormalizedExport:
-    """Build all six tables in dependency order from one parse of the export."""
-    rec = rec if rec is not None else stage_records(lines)
+def _people(rec: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     region = build_region(rec)
     country = build_country(rec, region)
-    customer = build_customer(rec, country)
+    return region, country, build_customer(rec, country)
+
+
+def _goods(rec: DataFrame) -> tuple[DataFrame, DataFrame]:
     category = build_product_category(rec)
-    product = build_product(rec, category)
+    return category, build_product(rec, category)
+
+
+def normalize_export(lines: DataFrame, rec: DataFrame | None = None) -> NormalizedExport:
+    """Build all six tables in dependency order from one parse of the export.
+
+    Region, country and customer do not depend on category and product, so
+    the two chains run their jobs at the same time.
+    """
+    rec = rec if rec is not None else stage_records(lines)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        people = pool.submit(contextvars.copy_context().run, _people, rec)
+        goods = pool.submit(contextvars.copy_context().run, _goods, rec)
+        region, country, customer = people.result()
+        category, product = goods.result()
     # Staged once: the order table and both quarantine lists read the same checked items.
     items = stage(checked_items(rec, customer, product), "items")
     order_detail = number_orders(items)

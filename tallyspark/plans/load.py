@@ -13,6 +13,7 @@ writes it as its own Parquet table, replacing the previous one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,9 @@ STORED_AS = {
     "OrderDetail": ORDER_DETAIL,
 }
 
+# Tables written at the same time by one load or refresh.
+REPORT_WRITERS = 4
+
 QUARANTINE_LINES = "quarantine_lines"
 QUARANTINE_ITEMS = "quarantine_items"
 
@@ -61,12 +65,21 @@ def load_export(
 def _load(spark: SparkSession, lines: DataFrame, out_dir: str, gate: bool) -> DataFrame:
     rec = stage_records(lines)
     built: NormalizedExport = normalize_export(lines, rec)
-    for name, df in built.named().items():
-        write_table(df, out_dir, STORED_AS[name])
-    stored = read_store(spark, out_dir)
-    _write(quarantine_lines(built.items), table_path(out_dir, QUARANTINE_LINES))
-    _write(quarantine_items(built.items), table_path(out_dir, QUARANTINE_ITEMS))
+    outputs = [(df, table_path(out_dir, STORED_AS[name]), STORED_AS[name]) for name, df in built.named().items()]
+    outputs += [
+        (quarantine_lines(built.items), table_path(out_dir, QUARANTINE_LINES), None),
+        (quarantine_items(built.items), table_path(out_dir, QUARANTINE_ITEMS), None),
+    ]
+    # Every intermediate table is staged by now; the writes are independent.
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        writes = [
+            pool.submit(write_table, df, out_dir, table) if table else pool.submit(_write, df, path)
+            for df, path, table in outputs
+        ]
+        for done in writes:
+            done.result()
     built.release()
+    stored = read_store(spark, out_dir)
     if gate:
         assert_integrity(stored).unpersist()
     return written_counts(stored)
@@ -107,8 +120,16 @@ def refresh_reports(spark: SparkSession, store_dir: str, out_dir: str) -> DataFr
     with staging_scope(spark, "refresh"):
         tables = read_store(spark, store_dir)
         tables.daily = stage(reports.daily_cube(tables), "daily")
-        for name, report in STANDARD_REPORTS.items():
-            _write(report(tables), table_path(out_dir, name))
+        tables.is_small(REGION)
+        # The reports are independent: submit their jobs together so the
+        # cluster stays busy while each waits on its small final stages.
+        with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+            writes = [
+                pool.submit(_write, report(tables), table_path(out_dir, name))
+                for name, report in STANDARD_REPORTS.items()
+            ]
+            for done in writes:
+                done.result()
     parts = []
     for name in STANDARD_REPORTS:
         path = table_path(out_dir, name)
