@@ -21,7 +21,16 @@ def read_versions(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def latest_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest version written by an earlier batch, or None."""
+    """The newest version written by an earlier batch, or None.
+
+    Batch ids run consecutively, so the previous batch's version is read
+    directly; only when it is missing are all versions listed.
+    """
+    if batch_id > 0:
+        try:
+            return spark.read.parquet(f"{root.rstrip('/')}/v={batch_id - 1}")
+        except AnalysisException:
+            pass
     versions = read_versions(spark, root)
     if versions is None:
         return None

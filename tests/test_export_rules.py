@@ -113,3 +113,11 @@ def test_parse_and_explode(case):
         for pos in range(max(len(x) for x in lists)):
             expected.append((fn, ln, pos + 1, *[x[pos] if pos < len(x) else None for x in lists]))
     assert_same_rows(exploded, expected)
+
+
+def test_duplicates_without_candidate_filter(case, monkeypatch):
+    from tallyspark.operators import export_audit
+
+    lines, _, _, model, _ = case
+    monkeypatch.setattr(export_audit, "DUPLICATE_CANDIDATES_MAX", 0)
+    assert_same_rows(rows(export_audit.duplicate_export_lines(lines)), model.duplicates())
