@@ -12,7 +12,7 @@ from tallyspark.sources.export import read_export_lines
 from tallyspark.sources.store import read_store
 from tallyspark.streaming.export_files import run_export_stream, start_export_stream
 from tallyspark.streaming.region_totals import (
-    current_region_totals, run_region_totals, start_region_totals_stream,
+    run_region_totals, start_region_totals_stream,
 )
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
