@@ -121,3 +121,18 @@ def test_duplicates_without_candidate_filter(case, monkeypatch):
     lines, _, _, model, _ = case
     monkeypatch.setattr(export_audit, "DUPLICATE_CANDIDATES_MAX", 0)
     assert_same_rows(rows(export_audit.duplicate_export_lines(lines)), model.duplicates())
+
+
+def test_tables_do_not_depend_on_partitioning(spark):
+    path = os.path.join(data_root(), "sf0.001", "export_lines.parquet")
+    results = []
+    for partitions, split in (("3", "1048576"), ("17", "65536")):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            built = normalize.normalize_export(read_export_lines(spark, path).repartition(int(partitions)))
+            results.append({n: sorted(rows(df)) for n, df in built.named().items()})
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert results[0] == results[1]
