@@ -267,24 +267,24 @@ def max_days_without_order(t: SalesTables) -> DataFrame:
     """
     days = _order_days(t)
     by_customer = Window.partitionBy("customerid")
-    w = by_customer.orderBy("orderdate")
-    gaps = days.withColumn("prev", F.lag("orderdate").over(w)).withColumn(
-        "days", F.count(F.lit(1)).over(by_customer)
-    )
-    positive = (
-        gaps.filter(F.col("prev").isNotNull())
+    gaps = (
+        days.withColumn("prev", F.lag("orderdate").over(by_customer.orderBy("orderdate")))
+        .withColumn("days", F.count(F.lit(1)).over(by_customer))
         .withColumn("gap", F.datediff("orderdate", "prev").cast("bigint"))
-        .withColumn(
-            "r", F.row_number().over(by_customer.orderBy(F.desc("gap"), "orderdate"))
-        )
-        .filter(F.col("r") == 1)
-        .select("customerid", "orderdate", "prev", "gap")
     )
-    same_day = gaps.filter((F.col("days") == 1) & (F.col("n") >= 2)).select(
-        "customerid", "orderdate", F.col("orderdate").alias("prev"), F.lit(0).cast("bigint").alias("gap"),
-        F.explode(F.sequence(F.lit(1), F.col("n") - 1)).alias("_copy"),
+    # First row per customer: the longest gap at its earliest day; a customer's
+    # first day has no gap and sorts last.
+    best = gaps.withColumn(
+        "r", F.row_number().over(by_customer.orderBy(F.desc_nulls_last("gap"), "orderdate"))
+    ).filter(F.col("r") == 1)
+    several_days = F.col("days") >= 2
+    copies = F.when(several_days, F.lit(1)).otherwise(F.col("n") - 1)
+    result = best.filter(copies >= 1).select(
+        "customerid", "orderdate",
+        F.when(several_days, F.col("prev")).otherwise(F.col("orderdate")).alias("prev"),
+        F.when(several_days, F.col("gap")).otherwise(F.lit(0)).cast("bigint").alias("gap"),
+        F.explode(F.sequence(F.lit(1).cast("bigint"), copies.cast("bigint"))).alias("_copy"),
     ).drop("_copy")
-    result = positive.unionByName(same_day)
     people = t.customer.select("customerid", "firstname", "lastname", "countryid").join(
         t.side(COUNTRY, "countryid", "country"), "countryid"
     )
