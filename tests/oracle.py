@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL over the same Parquet."""
+"""Compare a Spark result with DuckDB running result SQL over the same Parquet."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ TABLES = (
 )
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

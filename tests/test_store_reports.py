@@ -1,11 +1,11 @@
-"""Every store query with reference SQL against DuckDB on the same Parquet tables."""
+"""Every store query with result SQL against DuckDB on the same Parquet tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from tallyspark.plans import store_jobs
-from tests.oracle import SQL_DIR, assert_same_rows, duck_rows, reference_sql
+from tests.oracle import SQL_DIR, assert_same_rows, duck_rows, result_sql
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(store_jobs, p.stem))
 
@@ -19,9 +19,9 @@ ORDERED = {
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_result_sql(spark, sf001, name):
     got = [tuple(r) for r in getattr(store_jobs, name)(spark, sf001).collect()]
-    want = duck_rows(sf001, reference_sql(name))
+    want = duck_rows(sf001, result_sql(name))
     assert_same_rows(got, want, ordered=name in ORDERED)
 
 
@@ -39,7 +39,7 @@ def test_odd_tables(spark):
     for name in ("region_totals", "customer_totals", "max_days_without_order", "check_integrity",
                  "out_of_order_lines", "orphan_order_lines", "duplicate_order_lines"):
         got = [tuple(r) for r in getattr(store_jobs, name)(spark, odd).collect()]
-        assert_same_rows(got, duck_rows(odd, reference_sql(name)))
+        assert_same_rows(got, duck_rows(odd, result_sql(name)))
 
 
 SHARED = [
