@@ -37,7 +37,7 @@ STORE_OPERATORS = {
             "region_quarter_change", "daily_sales", "monthly_sales_by_year",
             "customers_per_country", "customer_rank_in_country", "customer_totals_by_id",
             "customer_spend_by_category", "product_first_last_sale", "out_of_order_lines",
-            "region_category_totals", "new_customers_per_month",
+            "region_category_totals", "new_customers_per_month", "customer_reorder_interval",
         )),
         (quality, (
             "orphan_order_lines", "customers_without_orders", "namesake_customers",

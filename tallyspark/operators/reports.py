@@ -590,3 +590,18 @@ def new_customers_per_month(t: SalesTables) -> DataFrame:
         Window.orderBy("Year", "Month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return per_month.select("Year", "Month", "NewCustomers", running.cast("bigint").alias("CustomersToDate"))
+
+
+def customer_reorder_interval(t: SalesTables) -> DataFrame:
+    """How often each customer reorders: days between consecutive distinct order days.
+
+    One row per customer id with two or more order days: OrderDays, and the
+    mean, median and longest gap.  Each customer's gaps number at most the
+    days in the calendar span, so the exact median's per-group state is bounded.
+    """
+    return customer_order_gaps(t).groupBy("customerid").agg(
+        (F.count(F.lit(1)) + 1).alias("OrderDays"),
+        F.avg("Days").alias("MeanDays"),
+        F.percentile("Days", 0.5).alias("MedianDays"),
+        F.max("Days").alias("MaxDays"),
+    )

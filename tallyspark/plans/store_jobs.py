@@ -132,6 +132,10 @@ def new_customers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.new_customers_per_month(read_store(spark, data_dir))
 
 
+def customer_reorder_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_reorder_interval(read_store(spark, data_dir))
+
+
 def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_order_lines(read_store(spark, data_dir))
 
