@@ -14,13 +14,10 @@ class NotAQueryError(ValueError):
     """Raised for SQL text that is not a single read-only query."""
 
 
-# Statement keywords that change data or the catalog; a query never starts with them.
-_COMMANDS = (
-    "ALTER", "ANALYZE", "CACHE", "CLEAR", "CREATE", "DELETE", "DESCRIBE", "DROP",
-    "EXPLAIN", "INSERT", "LOAD", "MERGE", "MSCK", "REFRESH", "REPAIR", "REPLACE",
-    "RESET", "SET", "SHOW", "TRUNCATE", "UNCACHE", "UPDATE", "USE", "ADD", "LIST",
-    "DECLARE", "EXECUTE", "CALL",
-)
+# A query starts with one of these; anything else (DROP, SET, CACHE, ...) is a command.
+_QUERY_STARTS = ("SELECT", "WITH", "VALUES", "TABLE", "FROM")
+# Words that turn a WITH or FROM statement into a data change.
+_CHANGES = ("INSERT", "DELETE", "UPDATE", "MERGE", "DROP", "TRUNCATE", "ALTER", "CREATE")
 
 
 def _check_query(sql: str) -> str:
@@ -30,12 +27,12 @@ def _check_query(sql: str) -> str:
     if ";" in text:
         raise NotAQueryError("only one statement is allowed")
     first = text.split(None, 1)[0].upper().lstrip("(")
-    if first not in ("SELECT", "WITH", "VALUES", "TABLE", "FROM"):
+    if first not in _QUERY_STARTS:
         raise NotAQueryError(f"not a query: starts with {first}")
     upper = f" {text.upper()} "
-    for word in ("INSERT", "DELETE", "UPDATE", "MERGE", "DROP", "TRUNCATE", "ALTER", "CREATE"):
-        if f" {word} " in upper and first == "WITH":
-            raise NotAQueryError(f"a WITH query may not contain {word}")
+    for word in _CHANGES:
+        if f" {word} " in upper and first in ("WITH", "FROM"):
+            raise NotAQueryError(f"a {first} query may not contain {word}")
     return text
 
 

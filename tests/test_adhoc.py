@@ -19,6 +19,8 @@ def test_query_runs_with_bound_value(spark, sf0001):
     "SELECT 1; DROP TABLE product",
     "INSERT INTO product SELECT * FROM product",
     "CREATE TABLE x AS SELECT 1",
+    "FROM product INSERT INTO product SELECT *",
+    "WITH p AS (SELECT 1) INSERT INTO product SELECT * FROM p",
     "",
 ])
 def test_commands_are_rejected(spark, sf0001, sql):
