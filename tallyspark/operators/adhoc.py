@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,10 @@ def _check_query(sql: str) -> str:
     first = text.split(None, 1)[0].upper().lstrip("(")
     if first not in _QUERY_STARTS:
         raise NotAQueryError(f"not a query: starts with {first}")
-    upper = f" {text.upper()} "
-    for word in _CHANGES:
-        if f" {word} " in upper and first in ("WITH", "FROM"):
-            raise NotAQueryError(f"a {first} query may not contain {word}")
+    if first in ("WITH", "FROM"):
+        changes = set(re.findall(r"[A-Z_]+", text.upper())) & set(_CHANGES)
+        if changes:
+            raise NotAQueryError(f"a {first} query may not contain {sorted(changes)[0]}")
     return text
 
 

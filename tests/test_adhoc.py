@@ -20,6 +20,7 @@ def test_query_runs_with_bound_value(spark, sf0001):
     "INSERT INTO product SELECT * FROM product",
     "CREATE TABLE x AS SELECT 1",
     "FROM product INSERT INTO product SELECT *",
+    "FROM product\nINSERT\tINTO product SELECT *",
     "WITH p AS (SELECT 1) INSERT INTO product SELECT * FROM p",
     "",
 ])
