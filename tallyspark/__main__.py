@@ -55,6 +55,7 @@ STORE_OPERATORS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="tallyspark")
     sub = parser.add_subparsers(dest="command", required=True)
     p = sub.add_parser("load", help="normalize an export into the six stored tables")

@@ -42,6 +42,7 @@ FILE_ORDER = ("file_name", "line_no")
 
 
 def build_region(rec: DataFrame) -> DataFrame:
+    """Distinct non-empty regions of lines with 5+ fields, numbered by name."""
     regions = rec.filter((F.col("nf") >= 5) & (F.col("region") != "")).select(
         F.col("region").alias("Region")
     ).distinct()
@@ -49,6 +50,7 @@ def build_region(rec: DataFrame) -> DataFrame:
 
 
 def build_country(rec: DataFrame, region: DataFrame) -> DataFrame:
+    """Distinct (country, known region) pairs, numbered by country then region."""
     pairs = rec.filter((F.col("nf") >= 5) & (F.col("region") != "")).select(
         F.col("country").alias("Country"), F.col("region").alias("Region")
     ).distinct()
@@ -59,6 +61,7 @@ def build_country(rec: DataFrame, region: DataFrame) -> DataFrame:
 
 
 def build_customer(rec: DataFrame, country: DataFrame) -> DataFrame:
+    """One row per line with 4+ fields, a two-token name and a known country, numbered by full name then file order."""
     country_ids = broadcast_if_small(key_lookup(country, "Country", "CountryID", "country"))
     rows = rec.filter((F.col("nf") >= 4) & F.col("firstname").isNotNull()).join(
         country_ids, "country"
@@ -91,6 +94,7 @@ def _file_position() -> F.Column:
 
 
 def build_product_category(rec: DataFrame) -> DataFrame:
+    """Non-empty categories with the description of their last pair in file order, numbered by name."""
     latest = category_pairs(rec).groupBy("ProductCategory").agg(
         F.max_by("ProductCategoryDescription", _file_position()).alias("ProductCategoryDescription")
     )
@@ -116,6 +120,7 @@ def priced_items(rec: DataFrame, category: DataFrame) -> DataFrame:
 
 
 def build_product(rec: DataFrame, category: DataFrame) -> DataFrame:
+    """Product names with a known category and a valid price; the last such item wins; numbered by name."""
     latest = priced_items(rec, category).groupBy("ProductName").agg(
         F.max_by(F.struct("ProductUnitPrice", "ProductCategoryID"), _file_position()).alias("v")
     )
@@ -208,6 +213,7 @@ def number_orders(items: DataFrame) -> DataFrame:
 
 
 def build_order_detail(rec: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
+    """Kept items of lines with a known customer, numbered in file order and position."""
     return number_orders(checked_items(rec, customer, product))
 
 

@@ -21,14 +21,17 @@ EXPORT_TABLE = "export_lines.parquet"
 
 
 def export_path(data_dir: str) -> str:
+    """The export-lines table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{EXPORT_TABLE}"
 
 
 def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export lines stored in a data folder."""
     return read_export_lines(spark, export_path(data_dir))
 
 
 def output_dir(spark: SparkSession, purpose: str) -> str:
+    """A new folder for a job's written tables: under ``tallyspark.output.dir`` when set, else under the shared checkpoint folder."""
     root = spark.conf.get("tallyspark.output.dir", None)
     if root:
         return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -36,10 +39,12 @@ def output_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def parse_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line split into its fields after stripping, in file order."""
     return export_ops.parse_export(lines_of(spark, data_dir))
 
 
 def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per data line and list position, up to its longest list."""
     return export_ops.explode_items(lines_of(spark, data_dir))
 
 
@@ -48,87 +53,106 @@ def _rec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Region table built from the export."""
     return normalize.build_region(_rec(spark, data_dir))
 
 
 def build_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Country table built from the export."""
     rec = _rec(spark, data_dir)
     return normalize.build_country(rec, normalize.build_region(rec))
 
 
 def build_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Customer table built from the export."""
     rec = _rec(spark, data_dir)
     country = normalize.build_country(rec, normalize.build_region(rec))
     return normalize.build_customer(rec, country)
 
 
 def build_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ProductCategory table built from the export."""
     return normalize.build_product_category(_rec(spark, data_dir))
 
 
 def build_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Product table built from the export."""
     rec = _rec(spark, data_dir)
     return normalize.build_product(rec, normalize.build_product_category(rec))
 
 
 def build_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The OrderDetail table built from the export."""
     lines = lines_of(spark, data_dir)
     return normalize.normalize_export(lines).order_detail
 
 
 def key_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Natural key to highest id for the five dimensions built from the export."""
     lines = lines_of(spark, data_dir)
     return normalize.key_map(normalize.normalize_export(lines))
 
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines that cannot yield an order line, with the first reason."""
     return quarantine.quarantine_lines(normalize.normalize_export(lines_of(spark, data_dir)).items)
 
 
 def quarantine_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items of accepted lines that the order table drops, with the first reason."""
     return quarantine.quarantine_items(normalize.normalize_export(lines_of(spark, data_dir)).items)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines and dropped items per export file and reason."""
     return quarantine.quarantine_summary(normalize.normalize_export(lines_of(spark, data_dir)).items)
 
 
 def export_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines counted by their number of fields."""
     return export_audit.export_field_profile(lines_of(spark, data_dir))
 
 
 def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: header check, data lines and distinct line numbers."""
     return export_audit.export_file_summary(lines_of(spark, data_dir))
 
 
 def duplicate_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record texts that occur on two or more data lines."""
     return export_audit.duplicate_export_lines(lines_of(spark, data_dir))
 
 
 def export_top_names(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The names on the most export lines."""
     return export_audit.export_top_names(lines_of(spark, data_dir), k)
 
 
 def country_region_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries the export lists under more than one region."""
     rec = _rec(spark, data_dir)
     region = normalize.build_region(rec)
     return export_audit.country_region_conflicts(normalize.build_country(rec, region), region)
 
 
 def product_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose counting items carry more than one price."""
     rec = _rec(spark, data_dir)
     return export_audit.product_price_conflicts(rec, normalize.build_product_category(rec))
 
 
 def category_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories the export describes in more than one way."""
     return export_audit.category_description_conflicts(_rec(spark, data_dir))
 
 
 def load_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole load into a new output folder; one row count per written table."""
     return load.load_export(spark, lines_of(spark, data_dir), output_dir(spark, "load_export"))
 
 
 def export_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export, then sales per region from the written tables."""
     return load.load_and_report(
         spark, lines_of(spark, data_dir), output_dir(spark, "export_region_totals"),
         reports.region_totals,
@@ -136,6 +160,7 @@ def export_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export, then spend per customer name from the written tables."""
     return load.load_and_report(
         spark, lines_of(spark, data_dir), output_dir(spark, "export_customer_totals"),
         reports.customer_totals,
@@ -143,6 +168,7 @@ def export_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_monthly_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export, then months ranked by sales from the written tables."""
     return load.load_and_report(
         spark, lines_of(spark, data_dir), output_dir(spark, "export_monthly_sales_rank"),
         reports.monthly_sales_rank,
@@ -150,4 +176,5 @@ def export_monthly_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the nine standard reports of the stored tables in ``data_dir``; one row count per report."""
     return load.refresh_reports(spark, data_dir, output_dir(spark, "refresh_reports"))

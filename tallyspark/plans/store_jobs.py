@@ -1,187 +1,79 @@
 """Report, check and ad-hoc jobs over a folder holding the six stored tables.
 
-Each job takes ``(spark, data_dir)``, opens the stored tables under
-``data_dir`` and returns the lazy result of one operator.
+Each job takes ``(spark, data_dir)`` (plus the operator's own optional
+parameters), opens the stored tables under ``data_dir`` and returns the lazy
+result of the operator of the same name; its docstring is the operator's.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.model import SalesTables
 from tallyspark.operators import adhoc, approx, integrity, quality, reports
 from tallyspark.sources.store import read_store
 
 
-def customer_order_history(spark: SparkSession, data_dir: str, name: str = reports.DEFAULT_CUSTOMER) -> DataFrame:
-    return reports.customer_order_history(read_store(spark, data_dir), name)
-
-
-def customer_total(spark: SparkSession, data_dir: str, name: str = reports.DEFAULT_CUSTOMER) -> DataFrame:
-    return reports.customer_total(read_store(spark, data_dir), name)
-
-
-def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_totals(read_store(spark, data_dir))
-
-
-def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.region_totals(read_store(spark, data_dir))
-
-
-def country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.country_totals(read_store(spark, data_dir))
-
-
-def country_rank_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.country_rank_in_region(read_store(spark, data_dir))
-
-
-def top_country_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_country_per_region(read_store(spark, data_dir))
-
-
-def customer_quarterly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_quarterly_totals(read_store(spark, data_dir))
-
-
-def top_customers_per_quarter(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return reports.top_customers_per_quarter(read_store(spark, data_dir), k)
-
-
-def monthly_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_sales_rank(read_store(spark, data_dir))
-
-
-def max_days_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.max_days_without_order(read_store(spark, data_dir))
-
-
-def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.product_totals(read_store(spark, data_dir))
-
-
-def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.category_totals(read_store(spark, data_dir))
-
-
-def yearly_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.yearly_region_totals(read_store(spark, data_dir))
-
-
-def country_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.country_month_totals(read_store(spark, data_dir))
-
-
-def top_products_per_category(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    return reports.top_products_per_category(read_store(spark, data_dir), k)
-
-
-def customer_first_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_first_last_order(read_store(spark, data_dir))
-
-
-def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_order_gaps(read_store(spark, data_dir))
-
-
-def customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_running_spend(read_store(spark, data_dir))
-
-
-def region_quarter_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.region_quarter_change(read_store(spark, data_dir))
-
-
-def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_sales(read_store(spark, data_dir))
-
-
-def monthly_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_sales_by_year(read_store(spark, data_dir))
-
-
-def customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customers_per_country(read_store(spark, data_dir))
-
-
-def customer_rank_in_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return reports.customer_rank_in_country(read_store(spark, data_dir), k)
-
-
-def customer_totals_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_totals_by_id(read_store(spark, data_dir))
-
-
-def customer_spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_spend_by_category(read_store(spark, data_dir))
-
-
-def product_first_last_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.product_first_last_sale(read_store(spark, data_dir))
-
-
-def out_of_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.out_of_order_lines(read_store(spark, data_dir))
-
-
-def region_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.region_category_totals(read_store(spark, data_dir))
-
-
-def new_customers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.new_customers_per_month(read_store(spark, data_dir))
-
-
-def customer_reorder_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_reorder_interval(read_store(spark, data_dir))
-
-
-def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.orphan_order_lines(read_store(spark, data_dir))
-
-
-def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.customers_without_orders(read_store(spark, data_dir))
-
-
-def namesake_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.namesake_customers(read_store(spark, data_dir))
-
-
-def dimension_name_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dimension_name_duplicates(read_store(spark, data_dir))
-
-
-def duplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.duplicate_order_lines(read_store(spark, data_dir))
-
-
-def nonpositive_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.nonpositive_quantities(read_store(spark, data_dir))
-
-
-def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return integrity.check_integrity(read_store(spark, data_dir))
-
-
-def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return integrity.table_inventory(read_store(spark, data_dir))
-
-
-def customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adhoc.customer_names(read_store(spark, data_dir))
-
-
-def preview_table(spark: SparkSession, data_dir: str, table: str = "order_detail", n: int = 5) -> DataFrame:
-    return adhoc.preview_table(read_store(spark, data_dir), table, n)
-
-
-def top_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return adhoc.top_customers(read_store(spark, data_dir), k)
-
-
-def top_priced_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return adhoc.top_priced_products(read_store(spark, data_dir), k)
+def over_store(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Turn an operator over the stored tables into a job of ``(spark, data_dir)``."""
+
+    def job(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
+        tables: SalesTables = read_store(spark, data_dir)
+        return operator(tables, *args, **kwargs)
+
+    job.__name__ = job.__qualname__ = operator.__name__
+    job.__doc__ = f"{operator.__doc__}\n\nReads the six stored tables under ``data_dir``."
+    return job
+
+
+customer_order_history = over_store(reports.customer_order_history)
+customer_total = over_store(reports.customer_total)
+customer_totals = over_store(reports.customer_totals)
+region_totals = over_store(reports.region_totals)
+country_totals = over_store(reports.country_totals)
+country_rank_in_region = over_store(reports.country_rank_in_region)
+top_country_per_region = over_store(reports.top_country_per_region)
+customer_quarterly_totals = over_store(reports.customer_quarterly_totals)
+top_customers_per_quarter = over_store(reports.top_customers_per_quarter)
+monthly_sales_rank = over_store(reports.monthly_sales_rank)
+max_days_without_order = over_store(reports.max_days_without_order)
+product_totals = over_store(reports.product_totals)
+category_totals = over_store(reports.category_totals)
+yearly_region_totals = over_store(reports.yearly_region_totals)
+country_month_totals = over_store(reports.country_month_totals)
+top_products_per_category = over_store(reports.top_products_per_category)
+customer_first_last_order = over_store(reports.customer_first_last_order)
+customer_order_gaps = over_store(reports.customer_order_gaps)
+customer_running_spend = over_store(reports.customer_running_spend)
+region_quarter_change = over_store(reports.region_quarter_change)
+daily_sales = over_store(reports.daily_sales)
+monthly_sales_by_year = over_store(reports.monthly_sales_by_year)
+customers_per_country = over_store(reports.customers_per_country)
+customer_rank_in_country = over_store(reports.customer_rank_in_country)
+customer_totals_by_id = over_store(reports.customer_totals_by_id)
+customer_spend_by_category = over_store(reports.customer_spend_by_category)
+product_first_last_sale = over_store(reports.product_first_last_sale)
+out_of_order_lines = over_store(reports.out_of_order_lines)
+region_category_totals = over_store(reports.region_category_totals)
+new_customers_per_month = over_store(reports.new_customers_per_month)
+customer_reorder_interval = over_store(reports.customer_reorder_interval)
+orphan_order_lines = over_store(quality.orphan_order_lines)
+customers_without_orders = over_store(quality.customers_without_orders)
+namesake_customers = over_store(quality.namesake_customers)
+dimension_name_duplicates = over_store(quality.dimension_name_duplicates)
+duplicate_order_lines = over_store(quality.duplicate_order_lines)
+nonpositive_quantities = over_store(quality.nonpositive_quantities)
+check_integrity = over_store(integrity.check_integrity)
+table_inventory = over_store(integrity.table_inventory)
+customer_names = over_store(adhoc.customer_names)
+preview_table = over_store(adhoc.preview_table)
+top_customers = over_store(adhoc.top_customers)
+top_priced_products = over_store(adhoc.top_priced_products)
+approx_distinct_customers_per_country = over_store(approx.approx_distinct_customers_per_country)
+approx_line_total_quantiles = over_store(approx.approx_line_total_quantiles)
+approx_top_products = over_store(approx.approx_top_products)
 
 
 # A sample read-only question: lines and units per region name.
@@ -196,16 +88,5 @@ GROUP BY r.region
 
 
 def run_sql(spark: SparkSession, data_dir: str, sql: str = SAMPLE_SQL, args: dict | None = None) -> DataFrame:
+    """Run one read-only Spark SQL query over the stored tables under ``data_dir``."""
     return adhoc.run_sql(spark, read_store(spark, data_dir), sql, args)
-
-
-def approx_distinct_customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_customers_per_country(read_store(spark, data_dir))
-
-
-def approx_line_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_line_total_quantiles(read_store(spark, data_dir))
-
-
-def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_top_products(read_store(spark, data_dir))

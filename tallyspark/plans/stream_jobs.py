@@ -20,6 +20,7 @@ def _files(data_dir: str, table: str) -> str:
 
 
 def stream_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order lines of ``data_dir`` into region totals; the current totals."""
     out = output_dir(spark, "stream_region_totals")
     return run_region_totals(
         spark, _files(data_dir, "order_detail"), read_store(spark, data_dir), out, f"{out}/_stream"
@@ -27,5 +28,6 @@ def stream_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the export files of ``data_dir`` into the six tables; their row counts."""
     out = output_dir(spark, "stream_export_files")
     return run_export_stream(spark, _files(data_dir, "export_lines"), out, f"{out}/_stream")

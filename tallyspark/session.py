@@ -21,6 +21,7 @@ RECOMMENDED = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
+    """Apply the recommended settings to ``spark``; returns it."""
     for key, value in RECOMMENDED.items():
         spark.conf.set(key, value)
     return spark

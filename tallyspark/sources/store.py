@@ -12,6 +12,7 @@ from tallyspark.model import SCHEMAS, TABLE_NAMES, SalesTables, conform
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` is stored under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 
 def read_versions(spark: SparkSession, root: str) -> DataFrame | None:
+    """All versions under ``root`` with their ``v`` column, or None when there are none."""
     try:
         return spark.read.parquet(root)
     except AnalysisException:
@@ -41,8 +42,10 @@ def latest_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame |
 
 
 def latest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest version, or None."""
     return latest_before(spark, root, 1 << 62)
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write ``df`` as the version of ``batch_id``, replacing a partial earlier attempt."""
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={batch_id}")
