@@ -196,12 +196,13 @@ def top_country_per_region(t: SalesTables) -> DataFrame:
 
 
 def _quarterly(t: SalesTables) -> DataFrame:
+    # Grouped by the quarter number; the 'Q1'..'Q4' label is made per group.
     year = F.year("orderdate").cast("bigint").alias("Year")
-    quarter = F.concat(F.lit("Q"), F.quarter("orderdate").cast("string")).alias("Quarter")
+    quarter = F.quarter("orderdate").alias("q")
     sums = sales_by_customer(t, year, quarter)
     return sums.select(
-        "Quarter", "Year", F.col("customerid").alias("CustomerID"),
-        F.round("amount", 0).alias("rounded"),
+        F.concat(F.lit("Q"), F.col("q").cast("string")).alias("Quarter"), "Year",
+        F.col("customerid").alias("CustomerID"), F.round("amount", 0).alias("rounded"),
     )
 
 
