@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.sources.staging import stage
+from tallyspark.sources.staging import keep, stage
 
 # monotonically_increasing_id() puts the partition index in the upper 31 bits
 # and the record number within the partition in the lower 33 bits.
@@ -48,7 +48,7 @@ def assign_ids(
         # Proven small and reused by several builders: keep it in memory.  A lost
         # cached block is recomputed, and the numbering is deterministic.
         numbered = df.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        return numbered.cache()
+        return keep(numbered)
     ranges = max(1, -(-rows // ROWS_PER_RANGE))
     placed = stage(
         df.repartitionByRange(ranges, *order)
@@ -69,7 +69,8 @@ def assign_ids(
             F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
-    ).cache()
+    )
+    table = keep(table)
     numbered = placed.join(F.broadcast(table), "_part").withColumn(
         id_col, (F.col("_offset") + F.col("_idx") + 1).cast("bigint")
     )

@@ -21,6 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.session import staging_dir
 
 _scope: ContextVar[str | None] = ContextVar("tallyspark_staging_scope", default=None)
+_kept: ContextVar[list[DataFrame] | None] = ContextVar("tallyspark_kept", default=None)
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Cache ``df``; inside ``staging_scope`` it is unpersisted when the scope ends.
+
+    Only for small, deterministic results: a lost cached block is recomputed.
+    """
+    cached = df.cache()
+    kept = _kept.get()
+    if kept is not None:
+        kept.append(cached)
+    return cached
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
@@ -36,12 +49,19 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def staging_scope(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Stage into one new folder for this run and remove that folder afterwards."""
+    """Stage into one new folder for this run and remove that folder afterwards.
+
+    Results cached with ``keep`` during the scope are unpersisted first.
+    """
     root = staging_dir(spark, purpose)
     token = _scope.set(root)
+    kept_token = _kept.set([])
     try:
         yield root
     finally:
+        for df in _kept.get() or []:
+            df.unpersist()
+        _kept.reset(kept_token)
         _scope.reset(token)
         _remove_own_folder(spark, root)
 
