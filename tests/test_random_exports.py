@@ -45,6 +45,12 @@ def _line(rnd):
     fields = fields[: rnd.choice([3, 4, 5, 8, 9, 10, 11, 11, 11, 11])]
     line = "\t".join(fields)
     roll = rnd.random()
+    if roll > 0.93:
+        # A customer whose country never has a region, buying a product whose
+        # price is never valid: both stay unknown.
+        return "Zed Void\t1 Nowhere Rd\tTown\tNowhere\t\tGhost;Tea\tDrinks;Drinks\tHot;Hot\tabc;2.50\t1;1\t20220110;20220111"
+    if roll > 0.88:
+        return "Ana Silva\t1 Oak St\tTown\tNorway\tNorth\tGhost;Tea\tDrinks;Drinks\tHot;Hot\tn/a;2.50\t1;2\t20220110;20220111"
     if roll < 0.05:
         return "   "
     if roll < 0.1:
