@@ -53,3 +53,13 @@ def test_empty_export_gives_empty_tables(spark):
         built = normalize_export(spark.createDataFrame(rows, EXPORT_SCHEMA))
         assert all(df.count() == 0 for df in built.named().values())
         assert built.items.filter(F.col("Reason").isNotNull()).count() == 0
+
+
+def test_text_reader_ends_lines_only_at_line_feeds(spark, scratch_dir):
+    # Made-up file with a carriage return before one line feed and a lone one inside a line.
+    folder = os.path.join(scratch_dir, "crlf")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "e.tsv"), "w", encoding="utf-8", newline="") as out:
+        out.write("Name\tAddress\r\nAna Silva\tOak\rSt\n")
+    got = sorted(tuple(r) for r in read_export_text(spark, folder).collect())
+    assert got == [("e.tsv", 0, "Name\tAddress\r"), ("e.tsv", 1, "Ana Silva\tOak\rSt")]
