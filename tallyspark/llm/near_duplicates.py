@@ -217,6 +217,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
     pairs = lists.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     pairs = stage(pairs.agg(F.count("*").alias("lists")), "pairs")
     tried = pairs.groupBy("a").agg(F.max_by("b", "lists").alias("b"))
+    # Only documents in some list are ever compared, so their texts are set aside once.
+    listed = lists.select(F.col("a").alias("doc_id")).union(lists.select("b")).distinct()
+    docs = stage(docs.select("doc_id", "text").join(listed, "doc_id", "left_semi"), "texts")
     confirm = lambda pairs: stage(
         _confirmed(_estimated(pairs, distinct, percent / 100), docs, percent, size), "confirmed"
     )
