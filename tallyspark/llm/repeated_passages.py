@@ -158,7 +158,7 @@ def earlier_passages(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    shards = max(2 * parts, int(total // GROUP_BYTES) + 1)
+    shards = max(parts, int(total // GROUP_BYTES) + 1)
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).repartition(parts, "shard")
 
     def anchors(key: tuple, group: pa.Table) -> pa.Table:
