@@ -2,7 +2,7 @@
 
     python -m tallyspark load    EXPORT STORE_DIR [--text]
     python -m tallyspark refresh STORE_DIR OUT_DIR
-    python -m tallyspark report  NAME STORE_DIR [--out PATH] [--show N]
+    python -m tallyspark report  NAME STORE_DIR [--name CUSTOMER] [--out PATH] [--show N]
     python -m tallyspark sql     STORE_DIR "SELECT ..."
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
@@ -54,6 +54,10 @@ STORE_OPERATORS = {
 }
 
 
+# Reports on one customer, looked up by full name.
+CUSTOMER_REPORTS = {name: getattr(reports, name) for name in ("customer_order_history", "customer_total")}
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line and run one job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="tallyspark")
@@ -66,8 +70,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("store_dir")
     p.add_argument("out_dir")
     p = sub.add_parser("report", help="run one report over the stored tables")
-    p.add_argument("name", choices=sorted(STORE_OPERATORS))
+    p.add_argument("name", choices=sorted({*STORE_OPERATORS, *CUSTOMER_REPORTS}))
     p.add_argument("store_dir")
+    p.add_argument("--name", dest="customer", help="the customer's full name, for reports on one customer")
     p.add_argument("--out", help="write the result as Parquet here")
     p.add_argument("--show", type=int, default=20)
     p = sub.add_parser("sql", help="run one read-only query over the stored tables")
@@ -83,7 +88,12 @@ def main(argv: list[str] | None = None) -> int:
         refresh_reports(spark, args.store_dir, args.out_dir).show()
     elif args.command == "report":
         tables: SalesTables = read_store(spark, args.store_dir)
-        result = STORE_OPERATORS[args.name](tables)
+        if args.name in CUSTOMER_REPORTS:
+            if not args.customer:
+                parser.error(f"{args.name} needs --name")
+            result = CUSTOMER_REPORTS[args.name](tables, args.customer)
+        else:
+            result = STORE_OPERATORS[args.name](tables)
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         else:

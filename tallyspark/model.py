@@ -176,6 +176,9 @@ class SalesTables:
         return F.broadcast(df) if self.is_small(name) else df
 
     def register(self, spark=None) -> None:
-        """Expose the six tables as temporary views under their stored names."""
+        """Expose the six tables as temporary views under their stored and short names."""
+        short = {REGION: "Region", COUNTRY: "Country", CUSTOMER: "Customer", CATEGORY: "ProductCategory", ORDER_DETAIL: "OrderDetail"}
         for name, df in self.frames().items():
             df.createOrReplaceTempView(name)
+            if name in short:
+                df.createOrReplaceTempView(short[name])

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,36 +15,25 @@ class NotAQueryError(ValueError):
     """Raised for SQL text that is not a single read-only query."""
 
 
-# A query starts with one of these; anything else (DROP, SET, CACHE, ...) is a command.
-_QUERY_STARTS = ("SELECT", "WITH", "VALUES", "TABLE", "FROM")
-# Words that turn a WITH or FROM statement into a data change.
-_CHANGES = ("INSERT", "DELETE", "UPDATE", "MERGE", "DROP", "TRUNCATE", "ALTER", "CREATE")
-
-
-def _check_query(sql: str) -> str:
-    text = sql.strip().rstrip(";").strip()
-    if not text:
-        raise NotAQueryError("empty SQL")
-    if ";" in text:
-        raise NotAQueryError("only one statement is allowed")
-    first = text.split(None, 1)[0].upper().lstrip("(")
-    if first not in _QUERY_STARTS:
-        raise NotAQueryError(f"not a query: starts with {first}")
-    if first in ("WITH", "FROM"):
-        changes = set(re.findall(r"[A-Z_]+", text.upper())) & set(_CHANGES)
-        if changes:
-            raise NotAQueryError(f"a {first} query may not contain {sorted(changes)[0]}")
+def _check_query(spark: SparkSession, sql: str) -> str:
+    """``sql`` if Spark's parser takes it for a query; commands and changes are none."""
+    text = sql.strip().rstrip("; \t\r\n")
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(text)
+    except ParseException as error:
+        raise NotAQueryError(f"not a single query: {error}") from error
     return text
 
 
 def run_sql(spark: SparkSession, t: SalesTables, sql: str, args: dict | None = None) -> DataFrame:
-    """Run one read-only Spark SQL query over the six tables, registered as views.
+    """Run one read-only Spark SQL query over the six tables, registered as views
+    under their stored names and short ones (``Customer``, ``Region``, ...).
 
     Named parameters (``:name``) are bound as values through ``args``.  The text
     is checked to be a single query before Spark sees it, because Spark runs
     commands eagerly.  This guards against accidents; it is not a sandbox.
     """
-    text = _check_query(sql)
+    text = _check_query(spark, sql)
     t.register()
     return spark.sql(text, args=args) if args else spark.sql(text)
 

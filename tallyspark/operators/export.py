@@ -50,19 +50,6 @@ def parse_export(lines: DataFrame) -> DataFrame:
     ).orderBy("file_name", "line_no")
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than the cluster has cores.
-
-    Parsing is the CPU-heavy step of the load.  An export that arrives as a
-    few unsplittable files would otherwise be parsed by a few tasks; a large
-    export already scans as many partitions and is left as it is.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def records(lines: DataFrame) -> DataFrame:
     """Parse each data line into the named fields and stripped item lists."""
     parsed = data_lines(lines).select(

@@ -36,24 +36,17 @@ def export_file_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-# Up to this many candidate hashes are broadcast to filter lines before grouping.
-DUPLICATE_CANDIDATES_MAX = 1_000_000
-
-
 def duplicate_export_lines(lines: DataFrame) -> DataFrame:
     """Stripped, non-empty record texts that occur on two or more data lines.
 
     A first pass counts 64-bit hashes of the texts, moving a few bytes per
-    line.  When a count proves the repeated hashes few, they are broadcast and
-    only lines with such a hash are grouped by their full text; otherwise all
-    texts are grouped directly.  Either way the final grouping is on the exact
-    text, so hash collisions cannot produce a wrong row.
+    line, and only lines with a repeated hash are grouped by their full text,
+    so hash collisions cannot produce a wrong row.
     """
     texts = data_lines(lines).select(strip(F.col("line")).alias("Line")).filter(F.col("Line") != "")
     hashed = texts.withColumn("h", F.xxhash64("Line"))
     repeated = hashed.groupBy("h").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select("h")
-    if repeated.count() <= DUPLICATE_CANDIDATES_MAX:
-        texts = hashed.join(F.broadcast(repeated), "h", "left_semi").drop("h")
+    texts = hashed.join(repeated, "h", "left_semi").drop("h")
     return texts.groupBy("Line").agg(F.count(F.lit(1)).alias("Copies")).filter(F.col("Copies") >= 2)
 
 

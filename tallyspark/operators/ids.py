@@ -6,9 +6,6 @@ takes its position inside its partition, the placed rows are written to the
 shared checkpoint folder (range bounds are sampled, so a recomputation could
 otherwise move rows between partitions), and a small table of per-partition
 row counts, one row per partition, gives each partition's offset.
-
-Inputs that a count proves small (dimension tables) are numbered with one
-sorted window instead, which needs no intermediate write.
 """
 
 from __future__ import annotations
@@ -24,34 +21,17 @@ _RECORD_BITS = 33
 _RECORD_MASK = (1 << _RECORD_BITS) - 1
 
 
-# Up to this many rows, one task sorts and numbers the whole input.
-SMALL_ROWS = 1_000_000
-# Rows per range partition when numbering a large input: each partition is
-# sorted by one task, so this bounds a task's work and memory whatever the size.
-ROWS_PER_RANGE = 2_000_000
-
-
-def assign_ids(
-    df: DataFrame, order: list[Column | str], id_col: str, small_rows: int | None = None
-) -> DataFrame:
+def assign_ids(df: DataFrame, order: list[Column | str], id_col: str) -> DataFrame:
     """Add ``id_col`` numbering the rows 1..n in ``order``.
 
     ``order`` must be total except between identical rows, which are numbered
-    in an arbitrary order.  With ``small_rows``, an input counted at most that
-    many rows is numbered by one sorted window.  Larger inputs are cut into
-    ranges of about ``ROWS_PER_RANGE`` rows and placed in the shared
-    checkpoint folder (``spark.checkpoint.dir``).
+    in an arbitrary order.  The rows are cut into ``spark.sql.shuffle.partitions``
+    ranges, of which adaptive execution joins small ones, and placed in the
+    shared checkpoint folder (``spark.checkpoint.dir``).
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    rows = df.count()
-    if small_rows is not None and rows <= small_rows:
-        # Proven small and reused by several builders: keep it in memory.  A lost
-        # cached block is recomputed, and the numbering is deterministic.
-        numbered = df.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        return keep(numbered)
-    ranges = max(1, -(-rows // ROWS_PER_RANGE))
     placed = stage(
-        df.repartitionByRange(ranges, *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_rowpos", F.monotonically_increasing_id()),
         "ids",

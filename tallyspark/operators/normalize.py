@@ -28,14 +28,16 @@ from __future__ import annotations
 import contextvars
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.values import parse_date, parse_price, parse_quantity
 from tallyspark.model import broadcast_if_small
-from tallyspark.operators.export import records, spread, zip_items
-from tallyspark.operators.ids import SMALL_ROWS, assign_ids, key_lookup
+from tallyspark.operators.export import records, zip_items
+from tallyspark.operators.ids import assign_ids, key_lookup
 from tallyspark.sources.staging import stage
 
 FILE_ORDER = ("file_name", "line_no")
@@ -46,7 +48,7 @@ def build_region(rec: DataFrame) -> DataFrame:
     regions = rec.filter((F.col("nf") >= 5) & (F.col("region") != "")).select(
         F.col("region").alias("Region")
     ).distinct()
-    return assign_ids(regions, ["Region"], "RegionID", SMALL_ROWS).select("RegionID", "Region")
+    return assign_ids(regions, ["Region"], "RegionID").select("RegionID", "Region")
 
 
 def build_country(rec: DataFrame, region: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def build_country(rec: DataFrame, region: DataFrame) -> DataFrame:
         F.col("country").alias("Country"), F.col("region").alias("Region")
     ).distinct()
     known = pairs.join(broadcast_if_small(region.select("Region", "RegionID")), "Region")
-    return assign_ids(known, ["Country", "Region"], "CountryID", SMALL_ROWS).select(
+    return assign_ids(known, ["Country", "Region"], "CountryID").select(
         "CountryID", "Country", "RegionID"
     )
 
@@ -98,7 +100,7 @@ def build_product_category(rec: DataFrame) -> DataFrame:
     latest = category_pairs(rec).groupBy("ProductCategory").agg(
         F.max_by("ProductCategoryDescription", _file_position()).alias("ProductCategoryDescription")
     )
-    return assign_ids(latest, ["ProductCategory"], "ProductCategoryID", SMALL_ROWS).select(
+    return assign_ids(latest, ["ProductCategory"], "ProductCategoryID").select(
         "ProductCategoryID", "ProductCategory", "ProductCategoryDescription"
     )
 
@@ -125,7 +127,7 @@ def build_product(rec: DataFrame, category: DataFrame) -> DataFrame:
         F.max_by(F.struct("ProductUnitPrice", "ProductCategoryID"), _file_position()).alias("v")
     )
     latest = latest.select("ProductName", "v.ProductUnitPrice", "v.ProductCategoryID")
-    return assign_ids(latest, ["ProductName"], "ProductID", SMALL_ROWS).select(
+    return assign_ids(latest, ["ProductName"], "ProductID").select(
         "ProductID", "ProductName", "ProductUnitPrice", "ProductCategoryID"
     )
 
@@ -219,15 +221,26 @@ def build_order_detail(rec: DataFrame, customer: DataFrame, product: DataFrame)
 
 @dataclass
 class NormalizedExport:
-    """The six tables built from one export, with their builder names."""
+    """The six tables built from one export, with their builder names.
 
+    The items are checked, and the orders numbered, when first asked for.
+    """
+
+    rec: DataFrame
     region: DataFrame
     country: DataFrame
     customer: DataFrame
     category: DataFrame
     product: DataFrame
-    order_detail: DataFrame
-    items: DataFrame | None = None
+
+    @cached_property
+    def items(self) -> DataFrame:
+        """Checked items, staged once for the order table and both quarantine lists."""
+        return stage(checked_items(self.rec, self.customer, self.product), "items")
+
+    @cached_property
+    def order_detail(self) -> DataFrame:
+        return number_orders(self.items)
 
     def release(self) -> None:
         """Drop the in-memory copies of the small numbered dimensions."""
@@ -247,7 +260,7 @@ class NormalizedExport:
 
 def stage_records(lines: DataFrame) -> DataFrame:
     """Parse the export once into staged Parquet; the builders read only their columns."""
-    return stage(records(spread(lines)), "records")
+    return stage(records(lines), "records")
 
 
 def _people(rec: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -269,14 +282,11 @@ def normalize_export(lines: DataFrame, rec: DataFrame | None = None) -> Normaliz
     """
     rec = rec if rec is not None else stage_records(lines)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        people = pool.submit(contextvars.copy_context().run, _people, rec)
-        goods = pool.submit(contextvars.copy_context().run, _goods, rec)
+        people = pool.submit(inheritable_thread_target(contextvars.copy_context().run), _people, rec)
+        goods = pool.submit(inheritable_thread_target(contextvars.copy_context().run), _goods, rec)
         region, country, customer = people.result()
         category, product = goods.result()
-    # Staged once: the order table and both quarantine lists read the same checked items.
-    items = stage(checked_items(rec, customer, product), "items")
-    order_detail = number_orders(items)
-    return NormalizedExport(region, country, customer, category, product, order_detail, items)
+    return NormalizedExport(rec, region, country, customer, category, product)
 
 
 def key_map(tables: NormalizedExport) -> DataFrame:

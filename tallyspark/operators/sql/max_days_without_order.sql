@@ -1,13 +1,16 @@
-WITH lines AS (
-  SELECT o.customerid, c.firstname, c.lastname, n.country, o.orderdate,
-         LAG(o.orderdate) OVER (PARTITION BY o.customerid ORDER BY o.orderdate) AS prev
-  FROM order_detail o JOIN sales_customer c ON c.customerid = o.customerid
-  JOIN sales_country n ON n.countryid = c.countryid),
-g AS (SELECT *, CAST(orderdate - prev AS BIGINT) AS gap FROM lines WHERE prev IS NOT NULL),
-mx AS (SELECT customerid, MAX(gap) AS maxgap FROM g GROUP BY customerid),
-first_at AS (SELECT g.customerid, MIN(g.orderdate) AS d FROM g JOIN mx ON mx.customerid = g.customerid AND g.gap = mx.maxgap GROUP BY g.customerid)
-SELECT g.customerid AS CustomerID, g.firstname AS FirstName, g.lastname AS LastName, g.country AS Country,
-       g.orderdate AS OrderDate, g.prev AS PreviousOrderDate, g.gap AS MaxDaysWithoutOrder
-FROM g JOIN mx ON mx.customerid = g.customerid AND g.gap = mx.maxgap
-JOIN first_at f ON f.customerid = g.customerid AND f.d = g.orderdate
+WITH days AS (
+  SELECT customerid, orderdate, COUNT(*) AS lines FROM order_detail GROUP BY ALL
+), spans AS (  -- a day follows the day before it; its further lines follow one another
+  SELECT customerid, orderdate, UNNEST(CASE WHEN lines > 1
+      THEN [{'since': LAG(orderdate) OVER w, 'times': 1}, {'since': orderdate, 'times': lines - 1}]
+      ELSE [{'since': LAG(orderdate) OVER w, 'times': 1}] END, recursive := true)
+  FROM days WINDOW w AS (PARTITION BY customerid ORDER BY orderdate)
+), longest AS (
+  SELECT *, date_diff('day', since, orderdate) AS gap FROM spans WHERE since IS NOT NULL
+  QUALIFY RANK() OVER (PARTITION BY customerid ORDER BY gap DESC, orderdate) = 1
+)
+SELECT customerid AS CustomerID, firstname AS FirstName, lastname AS LastName, country AS Country,
+       orderdate AS OrderDate, since AS PreviousOrderDate, CAST(gap AS BIGINT) AS MaxDaysWithoutOrder
+FROM (SELECT * EXCLUDE (times), UNNEST(range(times)) FROM longest)
+JOIN sales_customer USING (customerid) JOIN sales_country USING (countryid)
 ORDER BY MaxDaysWithoutOrder DESC, CustomerID DESC

@@ -1,21 +1,22 @@
 """Jobs over a folder holding the raw export as ``export_lines.parquet``.
 
-Jobs that write tables put them in ``output_dir(spark, purpose)``: the folder
-named by the ``tallyspark.output.dir`` setting when set, else a new folder
-under the cluster's shared ``spark.checkpoint.dir``.
+Jobs that write tables put them in ``output_dir(spark, purpose, data_dir)``: one
+folder per job and input, so that a rerun replaces the tables of the last run.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import export as export_ops
 from tallyspark.operators import export_audit, normalize, quarantine, reports
 from tallyspark.plans import load
-from tallyspark.session import staging_dir
+from tallyspark.session import checkpoint_root
 from tallyspark.sources.export import read_export_lines
+from tallyspark.sources.staging import staging_scope
+from tallyspark.sources.store import table_path
 
 EXPORT_TABLE = "export_lines.parquet"
 
@@ -30,12 +31,11 @@ def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export_lines(spark, export_path(data_dir))
 
 
-def output_dir(spark: SparkSession, purpose: str) -> str:
-    """A new folder for a job's written tables: under ``tallyspark.output.dir`` when set, else under the shared checkpoint folder."""
-    root = spark.conf.get("tallyspark.output.dir", None)
-    if root:
-        return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    return staging_dir(spark, purpose)
+def output_dir(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """Where a job keeps its tables for ``data_dir``: under ``tallyspark.output.dir`` when set, else under the shared checkpoint folder."""
+    root = spark.conf.get("tallyspark.output.dir", None) or f"{checkpoint_root(spark)}/tallyspark/output"
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/{purpose}/{source}"
 
 
 def parse_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,8 @@ def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rec(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize.stage_records(lines_of(spark, data_dir))
+    # Not staged: each builder parses only the fields that it reads.
+    return export_ops.records(lines_of(spark, data_dir))
 
 
 def build_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +95,21 @@ def key_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export lines that cannot yield an order line, with the first reason."""
-    return quarantine.quarantine_lines(normalize.normalize_export(lines_of(spark, data_dir)).items)
+    """Export lines that cannot yield an order line, with the first reason; written as a table, then read."""
+    path = table_path(output_dir(spark, "quarantine", data_dir), "quarantine_lines")
+    with staging_scope(spark, "quarantine"):
+        built = normalize.normalize_export(lines_of(spark, data_dir))
+        quarantine.quarantine_lines(built.items).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def quarantine_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items of accepted lines that the order table drops, with the first reason."""
-    return quarantine.quarantine_items(normalize.normalize_export(lines_of(spark, data_dir)).items)
+    """Items of accepted lines that the order table drops, with the first reason; written as a table, then read."""
+    path = table_path(output_dir(spark, "quarantine", data_dir), "quarantine_items")
+    with staging_scope(spark, "quarantine"):
+        built = normalize.normalize_export(lines_of(spark, data_dir))
+        quarantine.quarantine_items(built.items).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,14 +156,14 @@ def category_description_conflicts(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def load_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole load into a new output folder; one row count per written table."""
-    return load.load_export(spark, lines_of(spark, data_dir), output_dir(spark, "load_export"))
+    """The whole load, replacing the tables of the last one; one row count per written table."""
+    return load.load_export(spark, lines_of(spark, data_dir), output_dir(spark, "load_export", data_dir))
 
 
 def export_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export, then sales per region from the written tables."""
     return load.load_and_report(
-        spark, lines_of(spark, data_dir), output_dir(spark, "export_region_totals"),
+        spark, lines_of(spark, data_dir), output_dir(spark, "export_region_totals", data_dir),
         reports.region_totals,
     )
 
@@ -162,7 +171,7 @@ def export_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export, then spend per customer name from the written tables."""
     return load.load_and_report(
-        spark, lines_of(spark, data_dir), output_dir(spark, "export_customer_totals"),
+        spark, lines_of(spark, data_dir), output_dir(spark, "export_customer_totals", data_dir),
         reports.customer_totals,
     )
 
@@ -170,11 +179,11 @@ def export_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_monthly_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export, then months ranked by sales from the written tables."""
     return load.load_and_report(
-        spark, lines_of(spark, data_dir), output_dir(spark, "export_monthly_sales_rank"),
+        spark, lines_of(spark, data_dir), output_dir(spark, "export_monthly_sales_rank", data_dir),
         reports.monthly_sales_rank,
     )
 
 
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nine standard reports of the stored tables in ``data_dir``; one row count per report."""
-    return load.refresh_reports(spark, data_dir, output_dir(spark, "refresh_reports"))
+    return load.refresh_reports(spark, data_dir, output_dir(spark, "refresh_reports", data_dir))

@@ -1,9 +1,8 @@
 """Whole jobs: load the export into the store, and refresh the stored reports.
 
 ``load_export`` reads the export lines, parses them once, builds the six
-tables, writes them as Parquet (replacing earlier output), writes the
-rejected lines and items to quarantine tables, checks the integrity of the
-written tables and returns one row count per table.  A rerun on the same
+tables, checks their integrity, writes them as Parquet (replacing earlier
+output), writes the rejected lines and items to quarantine tables and returns one row count per table.  A rerun on the same
 input writes identical tables.
 
 ``refresh_reports`` computes each standard report over the stored tables and
@@ -16,6 +15,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +55,8 @@ def load_export(
 ) -> DataFrame:
     """Normalize ``lines`` into the six tables under ``out_dir``; returns TableName, RowCount.
 
-    With ``gate`` the load fails after writing if any integrity rule is broken.
+    With ``gate`` the load fails if any integrity rule is broken, before it touches
+    the tables that are there.
     Intermediate tables live only while the load runs.
     """
     with staging_scope(spark, "load"):
@@ -65,6 +66,8 @@ def load_export(
 def _load(spark: SparkSession, lines: DataFrame, out_dir: str, gate: bool) -> DataFrame:
     rec = stage_records(lines)
     built: NormalizedExport = normalize_export(lines, rec)
+    if gate:
+        assert_integrity(conform_built(built)).unpersist()
     outputs = [(df, table_path(out_dir, STORED_AS[name]), STORED_AS[name]) for name, df in built.named().items()]
     outputs += [
         (quarantine_lines(built.items), table_path(out_dir, QUARANTINE_LINES), None),
@@ -73,16 +76,14 @@ def _load(spark: SparkSession, lines: DataFrame, out_dir: str, gate: bool) -> Da
     # Every intermediate table is staged by now; the writes are independent.
     with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
         writes = [
-            pool.submit(write_table, df, out_dir, table) if table else pool.submit(_write, df, path)
+            pool.submit(inheritable_thread_target(write_table), df, out_dir, table)
+            if table else pool.submit(inheritable_thread_target(_write), df, path)
             for df, path, table in outputs
         ]
         for done in writes:
             done.result()
     built.release()
-    stored = read_store(spark, out_dir)
-    if gate:
-        assert_integrity(stored).unpersist()
-    return written_counts(stored)
+    return written_counts(read_store(spark, out_dir))
 
 
 def written_counts(t: SalesTables) -> DataFrame:
@@ -125,7 +126,7 @@ def refresh_reports(spark: SparkSession, store_dir: str, out_dir: str) -> DataFr
         # cluster stays busy while each waits on its small final stages.
         with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
             writes = [
-                pool.submit(_write, report(tables), table_path(out_dir, name))
+                pool.submit(inheritable_thread_target(_write), report(tables), table_path(out_dir, name))
                 for name, report in STANDARD_REPORTS.items()
             ]
             for done in writes:

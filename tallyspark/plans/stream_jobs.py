@@ -1,7 +1,7 @@
 """Streaming jobs over a data folder, run until every available file is processed.
 
-Outputs and stream checkpoints go to a new folder under the cluster's shared
-``spark.checkpoint.dir`` (or ``tallyspark.output.dir`` when set).
+Outputs and stream checkpoints stay in one folder per job and input, so a job
+called again goes on from where it stopped.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def _files(data_dir: str, table: str) -> str:
 
 def stream_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order lines of ``data_dir`` into region totals; the current totals."""
-    out = output_dir(spark, "stream_region_totals")
+    out = output_dir(spark, "stream_region_totals", data_dir)
     return run_region_totals(
         spark, _files(data_dir, "order_detail"), read_store(spark, data_dir), out, f"{out}/_stream"
     )
@@ -29,5 +29,5 @@ def stream_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export files of ``data_dir`` into the six tables; their row counts."""
-    out = output_dir(spark, "stream_export_files")
+    out = output_dir(spark, "stream_export_files", data_dir)
     return run_export_stream(spark, _files(data_dir, "export_lines"), out, f"{out}/_stream")

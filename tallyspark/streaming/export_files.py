@@ -3,8 +3,8 @@
 Export lines arrive as files of the export-line schema (file_name, line_no,
 line).  Each micro-batch first appends its lines to a ``seen`` table, one
 folder per batch id, so a replayed batch overwrites its own folder and a
-restart neither loses nor repeats a file.  Then the six tables are rebuilt
-from every line seen so far and rewritten.  A full rebuild is what keeps the
+restart neither loses nor repeats a file.  When a run has read all files there
+are, the six tables are rebuilt once from every line seen.  A full rebuild is what keeps the
 stored ids equal to a full load: ids follow name order, so one new customer
 can renumber many others.  The file source tracks files by path, so a file
 delivered again under the same name is not read twice.
@@ -27,10 +27,9 @@ def start_export_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
-    """Start the stream over ``landing``; tables go to ``<out_dir>/tables``."""
+    """Start the stream over ``landing``; the lines go to ``<out_dir>/seen``."""
     root = out_dir.rstrip("/")
     seen = f"{root}/seen"
-    tables = f"{root}/tables"
     reader = spark.readStream.schema(EXPORT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -38,14 +37,18 @@ def start_export_stream(
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
-        all_lines = spark.read.schema(EXPORT_SCHEMA).parquet(f"{seen}/batch=*")
-        load_export(spark, all_lines, tables)
 
     writer = stream.writeStream.foreachBatch(absorb).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def rebuild_tables(spark: SparkSession, out_dir: str) -> None:
+    """Write the six tables from all lines seen to ``<out_dir>/tables``."""
+    root = out_dir.rstrip("/")
+    load_export(spark, spark.read.schema(EXPORT_SCHEMA).parquet(f"{root}/seen/batch=*"), f"{root}/tables")
+
+
 def run_export_stream(
     spark: SparkSession, landing: str, out_dir: str, checkpoint_dir: str,
     files_per_batch: int | None = None,
@@ -53,4 +56,5 @@ def run_export_stream(
     """Absorb every file available now; returns TableName and RowCount of the tables."""
     query = start_export_stream(spark, landing, out_dir, checkpoint_dir, files_per_batch)
     query.awaitTermination()
+    rebuild_tables(spark, out_dir)
     return written_counts(read_store(spark, f"{out_dir.rstrip('/')}/tables"))

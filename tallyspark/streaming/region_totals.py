@@ -48,7 +48,8 @@ def start_region_totals_stream(
 ):
     """Start the stream; returns the ``StreamingQuery``.
 
-    ``out_dir`` receives ``state/v=<batch>`` with exact totals per batch.
+    ``out_dir`` receives ``state/v=<batch>`` with exact totals per batch and
+    ``region_totals.parquet`` with the current report.
     """
     state = f"{out_dir.rstrip('/')}/state"
     reader = spark.readStream.schema(SCHEMAS[ORDER_DETAIL])
@@ -62,6 +63,8 @@ def start_region_totals_stream(
         if before is not None:
             sums = sums.unionByName(before).groupBy("region").agg(F.sum("amount").alias("amount"))
         write_version(sums.select("region", F.col("amount").cast("decimal(38,4)").alias("amount")), state, batch_id)
+        # The table that readers use: Region and Total, replaced by every batch.
+        current_region_totals(spark, out_dir).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/region_totals.parquet")
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -13,37 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_versions(spark: SparkSession, root: str) -> DataFrame | None:
-    """All versions under ``root`` with their ``v`` column, or None when there are none."""
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return None
-
-
 def latest_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest version written by an earlier batch, or None.
+    """The version of the batch before ``batch_id``; None for the first batch.
 
-    Batch ids run consecutively, so the previous batch's version is read
-    directly; only when it is missing are all versions listed.
+    Batch ids run consecutively.  A missing version is an error: going on
+    without it would lose all that earlier batches had counted.
     """
-    if batch_id > 0:
-        try:
-            return spark.read.parquet(f"{root.rstrip('/')}/v={batch_id - 1}")
-        except AnalysisException:
-            pass
-    versions = read_versions(spark, root)
-    if versions is None:
-        return None
-    newest = versions.filter(F.col("v") < batch_id).agg(F.max("v")).first()[0]
-    if newest is None:
-        return None
-    return versions.filter(F.col("v") == newest).drop("v")
+    return spark.read.parquet(f"{root.rstrip('/')}/v={batch_id - 1}") if batch_id > 0 else None
 
 
 def latest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest version, or None."""
-    return latest_before(spark, root, 1 << 62)
+    """The newest version, or None before the first one."""
+    try:
+        versions = spark.read.parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = versions.agg(F.max("v")).first()[0]
+    return versions.filter(F.col("v") == newest).drop("v")
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:

@@ -66,80 +66,59 @@ class Model:
         self._build()
 
     def _build(self):
-        P = self.parsed
-        self.region = number({f[4].strip() for _, _, f in P if len(f) >= 5 and f[4].strip()})
-        pairs = {(f[3].strip(), f[4].strip()) for _, _, f in P if len(f) >= 5 and f[4].strip() in self.region}
-        self.country = [(i + 1, c, self.region[r]) for i, (c, r) in enumerate(sorted(pairs))]
-        country_id = {}
-        for cid, c, _ in self.country:
-            country_id[c] = max(cid, country_id.get(c, 0))
-        cust = []
-        for fn, ln, f in P:
-            if len(f) < 4:
-                continue
-            tok = f[0].split()
-            if len(tok) < 2 or f[3].strip() not in country_id:
-                continue
-            cust.append((tok[0], " ".join(tok[1:]), f[1].strip(), f[2].strip(), country_id[f[3].strip()]))
-        cust.sort(key=lambda r: r[0] + " " + r[1])
-        self.customer = [(i + 1, *r) for i, r in enumerate(cust)]
-        self.customer_id = {}
-        for r in self.customer:
-            n = r[1] + " " + r[2]
-            self.customer_id[n] = max(r[0], self.customer_id.get(n, 0))
-        desc = {}
-        for _, _, f in P:
-            if len(f) >= 8:
-                for c, d in zip(lst(f, 6), lst(f, 7)):
-                    if c:
-                        desc[c] = d
-        cat_id = number(desc)
-        self.category = [(cat_id[c], c, desc[c]) for c in sorted(desc)]
-        self.cat_id = cat_id
-        prod = {}
-        self.priced = []
-        for fn, ln, f in P:
-            if len(f) >= 9:
-                for pos, (n, c, p) in enumerate(zip(lst(f, 5), lst(f, 6), lst(f, 8)), 1):
-                    v = price(p)
-                    if c in cat_id and v is not None:
-                        prod[n] = (v, cat_id[c])
-                        self.priced.append((n, v))
-        pid = number(prod)
-        self.product = [(pid[n], n, prod[n][0], prod[n][1]) for n in sorted(prod)]
-        self.product_id = pid
-        orders, self.qlines, self.qitems = [], [], []
-        for fn, ln, f in P:
-            tok = f[0].split()
-            reason = None
-            if len(f) == 1 and f[0] == "":
-                reason = "blank"
-            elif len(f) < 11:
-                reason = "short"
-            elif len(tok) < 2:
-                reason = "one_token_name"
-            elif " ".join(tok) not in self.customer_id:
-                reason = "unknown_customer"
-            if reason:
-                self.qlines.append((fn, ln, reason))
-                continue
-            cid = self.customer_id[" ".join(tok)]
-            names, qs, ds = lst(f, 5), lst(f, 9), lst(f, 10)
-            short = min(len(names), len(qs), len(ds))
-            for pos in range(1, max(len(names), len(qs), len(ds)) + 1):
-                if pos > short:
-                    self.qitems.append((fn, ln, pos, "misaligned"))
-                    continue
-                n, q, d = names[pos - 1], quantity(qs[pos - 1]), date(ds[pos - 1])
-                if n not in pid:
-                    self.qitems.append((fn, ln, pos, "unknown_product"))
-                elif q is None:
-                    self.qitems.append((fn, ln, pos, "bad_quantity"))
-                elif d is None:
-                    self.qitems.append((fn, ln, pos, "bad_date"))
-                else:
-                    orders.append((cid, pid[n], d, q))
-        self.order_detail = [(i + 1, *r) for i, r in enumerate(orders)]
+        """Each list field as a relation from (line, position) to its value, then the rules as set operations."""
+        fields_of = dict(enumerate(f for _, _, f in self.parsed))
+        cell = {i: {(k, p): v for k, f in fields_of.items() for p, v in enumerate(lst(f, i) or [], 1)} for i in range(5, 11)}
+        shared = lambda *columns: sorted(set.intersection(*(set(cell[i]) for i in columns)))
+        highest = lambda pairs: dict(sorted(pairs))
+
+        places = {(f[3].strip(), f[4].strip()) for f in fields_of.values() if len(f) > 4} - {(c, "") for c in {f[3].strip() for f in fields_of.values() if len(f) > 3}}
+        self.region = number({region for _, region in places})
+        self.country = [(i, c, self.region[r]) for (c, r), i in number(places).items()]
+        country_id = highest((c, i) for i, c, _ in self.country)
+
+        names = {k: f[0].split() for k, f in fields_of.items()}
+        people = [k for k, f in fields_of.items() if len(f) > 3 and len(names[k]) > 1 and f[3].strip() in country_id]
+        people.sort(key=lambda k: (" ".join(names[k]), k))
+        self.customer = [
+            (i, names[k][0], " ".join(names[k][1:]), fields_of[k][1].strip(), fields_of[k][2].strip(), country_id[fields_of[k][3].strip()])
+            for i, k in enumerate(people, 1)
+        ]
+        self.customer_id = {" ".join(names[k]): i for i, k in enumerate(people, 1)}
+
+        described = {cell[6][x]: cell[7][x] for x in shared(6, 7) if cell[6][x]}
+        self.cat_id = number(described)
+        self.category = [(i, c, described[c]) for c, i in self.cat_id.items()]
+        offers = [(cell[5][x], price(cell[8][x]), self.cat_id[cell[6][x]]) for x in shared(5, 6, 8) if cell[6][x] in self.cat_id]
+        offers = [x for x in offers if x[1] is not None]
+        self.priced = [x[:2] for x in offers]
+        final = {x[0]: x for x in offers}
+        self.product_id = number(final)
+        self.product = [(i, *final[n]) for n, i in self.product_id.items()]
+
+        line_rules = {
+            "blank": lambda k: fields_of[k] == [""],
+            "short": lambda k: len(fields_of[k]) < 11,
+            "one_token_name": lambda k: len(names[k]) < 2,
+            "unknown_customer": lambda k: " ".join(names[k]) not in self.customer_id,
+        }
+        item_rules = {
+            "misaligned": lambda x: any(x not in cell[i] for i in (5, 9, 10)),
+            "unknown_product": lambda x: cell[5][x] not in self.product_id,
+            "bad_quantity": lambda x: quantity(cell[9][x]) is None,
+            "bad_date": lambda x: date(cell[10][x]) is None,
+        }
+        first = lambda rules, x: next((name for name, broken in rules.items() if broken(x)), None)
+        rejected = {k: first(line_rules, k) for k in fields_of}
+        items = {x: first(item_rules, x) for x in sorted(set(cell[5]) | set(cell[9]) | set(cell[10])) if not rejected[x[0]]}
+        where = lambda k: self.parsed[k][:2]
+        self.qlines = [(*where(k), why) for k, why in rejected.items() if why]
+        self.qitems = [(*where(k), p, why) for (k, p), why in items.items() if why]
+        kept = [x for x, why in items.items() if not why]
+        self.order_detail = [
+            (i, self.customer_id[" ".join(names[x[0]])], self.product_id[cell[5][x]], date(cell[10][x]), quantity(cell[9][x]))
+            for i, x in enumerate(kept, 1)
+        ]
 
     def key_map(self):
         out = {}

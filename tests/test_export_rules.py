@@ -115,14 +115,6 @@ def test_parse_and_explode(case):
     assert_same_rows(exploded, expected)
 
 
-def test_duplicates_without_candidate_filter(case, monkeypatch):
-    from tallyspark.operators import export_audit
-
-    lines, _, _, model, _ = case
-    monkeypatch.setattr(export_audit, "DUPLICATE_CANDIDATES_MAX", 0)
-    assert_same_rows(rows(export_audit.duplicate_export_lines(lines)), model.duplicates())
-
-
 def test_tables_do_not_depend_on_partitioning(spark):
     path = os.path.join(data_root(), "sf0.001", "export_lines.parquet")
     results = []

@@ -7,8 +7,7 @@ import random
 from tallyspark.operators import ids
 
 
-def test_large_path_numbers_in_order(spark, monkeypatch):
-    monkeypatch.setattr(ids, "ROWS_PER_RANGE", 997)
+def test_numbers_in_order(spark):
     rnd = random.Random(3)
     # Made-up keys with a dominant value and identical copies.
     keys = [("hot" if rnd.random() < 0.3 else f"k{rnd.randint(0, 3000):05d}", rnd.randint(0, 50)) for _ in range(20000)]
@@ -17,10 +16,3 @@ def test_large_path_numbers_in_order(spark, monkeypatch):
     assert sorted(r.id for r in got) == list(range(1, len(keys) + 1))
     by_id = [(r.name, r.n) for r in sorted(got, key=lambda r: r.id)]
     assert by_id == sorted(keys)
-
-
-def test_small_path_matches_large_path(spark):
-    df = spark.createDataFrame([(f"x{i % 97}", i) for i in range(500)], "name string, n long")
-    small = sorted(tuple(r) for r in ids.assign_ids(df, ["name", "n"], "id", small_rows=10_000).collect())
-    large = sorted(tuple(r) for r in ids.assign_ids(df, ["name", "n"], "id").collect())
-    assert small == large
