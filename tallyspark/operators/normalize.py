@@ -62,12 +62,15 @@ def build_country(rec: DataFrame, region: DataFrame) -> DataFrame:
     )
 
 
+def customer_lines(rec: DataFrame, country: DataFrame) -> DataFrame:
+    """Lines with 4+ fields, a two-token name and a known country, with its id."""
+    country_ids = broadcast_if_small(key_lookup(country, "Country", "CountryID", "country"))
+    return rec.filter((F.col("nf") >= 4) & F.col("firstname").isNotNull()).join(country_ids, "country")
+
+
 def build_customer(rec: DataFrame, country: DataFrame) -> DataFrame:
     """One row per line with 4+ fields, a two-token name and a known country, numbered by full name then file order."""
-    country_ids = broadcast_if_small(key_lookup(country, "Country", "CountryID", "country"))
-    rows = rec.filter((F.col("nf") >= 4) & F.col("firstname").isNotNull()).join(
-        country_ids, "country"
-    )
+    rows = customer_lines(rec, country)
     rows = rows.select(
         "fullname", *FILE_ORDER,
         F.col("firstname").alias("FirstName"), F.col("lastname").alias("LastName"),
@@ -282,8 +285,8 @@ def normalize_export(lines: DataFrame, rec: DataFrame | None = None) -> Normaliz
     """
     rec = rec if rec is not None else stage_records(lines)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        people = pool.submit(inheritable_thread_target(contextvars.copy_context().run), _people, rec)
-        goods = pool.submit(inheritable_thread_target(contextvars.copy_context().run), _goods, rec)
+        people = pool.submit(inheritable_thread_target(rec.sparkSession)(contextvars.copy_context().run), _people, rec)
+        goods = pool.submit(inheritable_thread_target(rec.sparkSession)(contextvars.copy_context().run), _goods, rec)
         region, country, customer = people.result()
         category, product = goods.result()
     return NormalizedExport(rec, region, country, customer, category, product)

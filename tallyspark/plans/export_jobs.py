@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import export as export_ops
-from tallyspark.operators import export_audit, normalize, quarantine, reports
+from tallyspark.operators import customers, export_audit, normalize, quarantine, reports
 from tallyspark.plans import load
 from tallyspark.session import checkpoint_root
 from tallyspark.sources.export import read_export_lines
@@ -155,6 +155,17 @@ def category_description_conflicts(spark: SparkSession, data_dir: str) -> DataFr
     return export_audit.category_description_conflicts(_rec(spark, data_dir))
 
 
+def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer names of the export that differ only in case or Unicode form."""
+    return customers.customer_name_variants(build_customer(spark, data_dir))
+
+
+def export_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines read, customer lines, items kept and items dropped."""
+    lines = lines_of(spark, data_dir)
+    return quarantine.delivery_reconciliation(lines, normalize.normalize_export(lines))
+
+
 def load_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole load, replacing the tables of the last one; one row count per written table."""
     return load.load_export(spark, lines_of(spark, data_dir), output_dir(spark, "load_export", data_dir))

@@ -76,8 +76,8 @@ def _load(spark: SparkSession, lines: DataFrame, out_dir: str, gate: bool) -> Da
     # Every intermediate table is staged by now; the writes are independent.
     with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
         writes = [
-            pool.submit(inheritable_thread_target(write_table), df, out_dir, table)
-            if table else pool.submit(inheritable_thread_target(_write), df, path)
+            pool.submit(inheritable_thread_target(spark)(write_table), df, out_dir, table)
+            if table else pool.submit(inheritable_thread_target(spark)(_write), df, path)
             for df, path, table in outputs
         ]
         for done in writes:
@@ -126,7 +126,7 @@ def refresh_reports(spark: SparkSession, store_dir: str, out_dir: str) -> DataFr
         # cluster stays busy while each waits on its small final stages.
         with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
             writes = [
-                pool.submit(inheritable_thread_target(_write), report(tables), table_path(out_dir, name))
+                pool.submit(inheritable_thread_target(spark)(_write), report(tables), table_path(out_dir, name))
                 for name, report in STANDARD_REPORTS.items()
             ]
             for done in writes:

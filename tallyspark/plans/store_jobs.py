@@ -12,8 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.model import SalesTables
-from tallyspark.operators import adhoc, approx, integrity, quality, reports
-from tallyspark.sources.store import read_store
+from tallyspark.operators import adhoc, approx, customers, integrity, quality, reports
+from tallyspark.plans.export_jobs import output_dir
+from tallyspark.sources.store import read_store, table_path
 
 
 def over_store(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -90,3 +91,13 @@ GROUP BY r.region
 def run_sql(spark: SparkSession, data_dir: str, sql: str = SAMPLE_SQL, args: dict | None = None) -> DataFrame:
     """Run one read-only Spark SQL query over the stored tables under ``data_dir``."""
     return adhoc.run_sql(spark, read_store(spark, data_dir), sql, args)
+
+customer_cohort_retention = over_store(customers.customer_cohort_retention)
+customer_rfm_scores = over_store(customers.customer_rfm_scores)
+
+
+def sales_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the wide table of all order lines, replacing the old one, and read it."""
+    path = table_path(output_dir(spark, "sales_wide_table", data_dir), "sales_wide_table")
+    customers.sales_wide_table(read_store(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
