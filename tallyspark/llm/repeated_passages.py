@@ -30,7 +30,7 @@ LENGTH = 50
 GRAM = 24
 STARTS = LENGTH - GRAM + 1  # strings that can hold one anchor
 WIDTH = STARTS - 1 + LENGTH  # bytes around an anchor that those strings cover
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 2 << 20
 LINK = "shard long, bucket long, docs binary, data binary"
 _PLACE = np.uint64((1 << 24) - 1)
 
