@@ -77,10 +77,11 @@ class Contexts:
     def matrix(self) -> np.ndarray:
         """One row of bytes per context; what its strings don't cover is zero."""
         base = self.anchor - STARTS + 1
-        place = base[:, None] + np.arange(WIDTH)
-        rows = self.texts.data[np.clip(place, 0, len(self.texts.data) - 1)]
-        rows[(place < self.first[:, None]) | (place >= self.last[:, None] + LENGTH)] = 0
+        around = np.pad(self.texts.data, (STARTS - 1, WIDTH))
+        rows = np.lib.stride_tricks.sliding_window_view(around, WIDTH)[self.anchor]
         edges = np.stack([self.first - base, self.last - base], 1).astype(np.uint8)
+        place = np.arange(WIDTH, dtype=np.uint8)
+        rows[(place < edges[:, :1]) | (place >= edges[:, 1:] + np.uint8(LENGTH))] = 0
         return np.concatenate([rows, edges], 1)
 
 
@@ -146,13 +147,14 @@ def _joined(table: pa.Table, column: str, dtype: type) -> tuple[np.ndarray, np.n
     return np.concatenate([*parts, np.zeros(0, dtype)]), rows
 
 
-def earlier_passages(docs: DataFrame) -> DataFrame:
+def earlier_passages(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` of each document.
 
     ``docs`` has an integer ``doc_id`` and a string ``text``.  Removed is each
     byte inside a string of 50 bytes that also starts in a document with a
-    smaller id, judged on the input; ``kept`` are the other bytes.  Null texts
-    are empty.  Rows that share an id never match each other.
+    smaller id, judged on the input; ``kept`` are the other bytes, with
+    ``whole_characters`` without those of characters that lose a byte, so that
+    they are a valid string.  Null texts are empty.  Rows that share an id never match each other.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     spark = docs.sparkSession
@@ -260,6 +262,9 @@ def earlier_passages(docs: DataFrame) -> DataFrame:
         edge[texts.bounds] = True
         spans = gone & (np.append(True, ~gone[:-1]) | edge[:-1]) if len(gone) else gone
         per_text = lambda x: pa.array(np.diff(np.append(0, np.cumsum(x))[texts.bounds]).astype(np.int64))
+        if whole_characters and gone.any():
+            character = np.cumsum((texts.data & 0xC0) != 0x80) - 1
+            gone = (np.bincount(character, gone) > 0)[character]
         ends = np.append(0, np.cumsum(~gone))[texts.bounds].astype(np.int32)
         kept_bytes = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(texts.data[~gone])])
         return pa.table(
@@ -283,9 +288,8 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     A character of which only a part would stay goes as a whole.  Texts that
     lose nothing, null ones too, stay as they are.
     """
-    found = earlier_passages(docs).filter("n_removed > 0").select(
-        F.col("doc_id").alias("_id"), F.col("kept").alias("_kept")
+    found = earlier_passages(docs, whole_characters=True).filter("n_removed > 0").select(
+        F.col("doc_id").alias("_id"), F.col("kept").cast("string").alias("_kept")
     )
-    whole = F.udf(lambda kept: bytes(kept).decode("utf-8", "ignore"), "string")
-    joined = docs.join(found.select("_id", whole("_kept").alias("_kept")), F.col("doc_id") == F.col("_id"), "left")
+    joined = docs.join(found, F.col("doc_id") == F.col("_id"), "left")
     return joined.withColumn("text", F.coalesce("_kept", "text")).select(docs.columns)

@@ -91,20 +91,35 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@lru_cache(maxsize=4)
-def _powers(exponent: int) -> tuple[np.ndarray, np.ndarray]:
-    n = 1 << exponent
-    up, down = np.full(n, _BASE), np.full(n, _BASE_INVERSE)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+_NEAR = 12
+
+
+@lru_cache(maxsize=2)
+def _near_powers(base: int) -> np.ndarray:
+    return np.multiply.accumulate(np.append(np.uint64(1), np.full((1 << _NEAR) - 1, np.uint64(base))))
+
+
+def _powers(base: np.uint64, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """``far`` and ``near``: power k below ``count`` is ``far[k >> 12] * near[k & 4095]``.
+
+    Two short tables, so that no worker keeps one as long as its longest text.
+    """
+    near = _near_powers(int(base))
+    far = np.full((count >> _NEAR) + 1, np.uint64(pow(int(base), 1 << _NEAR, 1 << 64)))
+    far[0] = 1
+    return np.multiply.accumulate(far), near
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span ``data[start:end]``, whatever its place."""
-    up, down = _powers(max(16, int(len(data)).bit_length()))
+    far, near = _powers(_BASE, len(data))
+    values = (far[:, None] * near).ravel()[: len(data)]
+    values *= _BYTE_VALUES[data]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(values, out=sums[1:])
+    far, near = _powers(_BASE_INVERSE, len(data) + 1)
+    back = far[starts >> _NEAR] * near[starts & (1 << _NEAR) - 1]
+    return mix((sums[ends] - sums[starts]) * back + (ends - starts).astype(np.uint64))
 
 
 def split_words(texts: Texts, separators: np.ndarray, lower: bool = True) -> Words:
