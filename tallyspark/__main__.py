@@ -22,6 +22,7 @@ from tallyspark.operators import adhoc, approx, integrity, quality, reports
 from tallyspark.plans.load import load_export, refresh_reports
 from tallyspark.session import configure
 from tallyspark.sources.export import read_export_lines, read_export_text
+from tallyspark.sources.staging import staging_scope
 from tallyspark.sources.store import read_store
 
 # Operators over the stored tables that take only the tables.
@@ -83,7 +84,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = configure(SparkSession.builder.appName(f"tallyspark-{args.command}").getOrCreate())
     if args.command == "load":
         reader = read_export_text if args.text else read_export_lines
-        load_export(spark, reader(spark, args.export), args.store_dir).show()
+        with staging_scope(spark, "load-command"):
+            load_export(spark, reader(spark, args.export), args.store_dir).show()
     elif args.command == "refresh":
         refresh_reports(spark, args.store_dir, args.out_dir).show()
     elif args.command == "report":

@@ -114,8 +114,8 @@ class SalesTables:
     # Optional per (customer, order day) aggregate that reports read instead
     # of the order lines; see reports.daily_cube.
     daily: DataFrame | None = None
-    # Files behind each table, when it is a plain read of stored files.
-    files: dict[str, tuple[str, ...]] = field(default_factory=dict, repr=False)
+    # The tables as read from stored files, whose names identify their row counts.
+    stored: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     _small: dict[str, bool] = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -142,27 +142,16 @@ class SalesTables:
         }
 
     def is_small(self, name: str) -> bool:
-        """Whether a table is small enough to broadcast.
-
-        The five tables other than the order lines are counted together in one
-        job, the first time any of them is asked about.
-        """
+        """Whether a table is small enough to broadcast; only that table is listed and counted."""
         if name not in self._small:
-            frames = self.frames()
-            names = [n for n in frames if n != ORDER_DETAIL] if name != ORDER_DETAIL else [name]
-            known = {n: _FILE_COUNTS[self.files[n]] for n in names if self.files.get(n) in _FILE_COUNTS}
-            counts = None
-            for n in names:
-                if n in known:
-                    continue
-                one = frames[n].agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
-                counts = one if counts is None else counts.unionByName(one)
-            for row in counts.collect() if counts is not None else []:
-                known[row.t] = row.n
-                if self.files.get(row.t):
-                    _FILE_COUNTS[self.files[row.t]] = row.n
-            for n, rows in known.items():
-                self._small[n] = rows <= self.broadcast_max_rows
+            read = self.stored.get(name)
+            files = tuple(sorted(read.inputFiles())) if read is not None else ()
+            rows = _FILE_COUNTS.get(files) if files else None
+            if rows is None:
+                rows = self.frames()[name].count()
+                if files:
+                    _FILE_COUNTS[files] = rows
+            self._small[name] = rows <= self.broadcast_max_rows
         return self._small[name]
 
     def side(self, name: str, *columns: str) -> DataFrame:

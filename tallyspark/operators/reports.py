@@ -15,7 +15,7 @@ broadcast only after a count proves them small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import full_name
@@ -533,22 +533,27 @@ def out_of_order_lines(t: SalesTables, block: int = OUT_OF_ORDER_BLOCK) -> DataF
 
     A running maximum over all lines in order-id order, computed without a
     single global window: ids are cut into fixed blocks, each block's maximum
-    is carried forward over the small table of blocks, and a window inside each
-    block (at most ``block`` rows, as order ids are unique) finishes the job.
+    is carried forward over the blocks, and a window inside each block (at most
+    ``block`` rows, as order ids are unique) finishes the job.  Sparse ids can
+    make nearly as many blocks as lines, so blocks are carried forward in runs
+    of ``block`` too; however sparse, 64-bit ids leave few runs.
     """
     lines = t.order_detail.select(
         "orderid", "orderdate", F.expr(f"orderid div {int(block)}").alias("blk")
     )
     block_max = lines.groupBy("blk").agg(F.max("orderdate").alias("bmax"))
-    carried = block_max.select(
-        "blk",
-        F.max("bmax").over(
-            Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("before"),
-    )
-    inside = Window.partitionBy("blk").orderBy("orderid").rowsBetween(
-        Window.unboundedPreceding, -1
+    block_max = block_max.withColumn("run", F.expr(f"blk div {int(block)}"))
+    runs = block_max.groupBy("run").agg(F.max("bmax").alias("rmax"))
+
+    def earlier(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    before_run = runs.select("run", F.max("rmax").over(earlier(Window.orderBy("run"))).alias("before_run"))
+    in_run = F.max("bmax").over(earlier(Window.partitionBy("run").orderBy("blk")))
+    carried = block_max.withColumn("in_run", in_run).join(before_run, "run").select(
+        "blk", F.greatest("in_run", "before_run").alias("before")
     )
+    inside = earlier(Window.partitionBy("blk").orderBy("orderid"))
     running = lines.withColumn("within", F.max("orderdate").over(inside)).join(carried, "blk")
     latest = F.greatest("within", "before")
     return running.select(

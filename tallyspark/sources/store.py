@@ -24,9 +24,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_store(spark: SparkSession, root: str, **kwargs) -> SalesTables:
     """Open the six stored tables under ``root``."""
     frames = {name: read_table(spark, root, name) for name in TABLE_NAMES}
-    tables = SalesTables.from_frames(frames, **kwargs)
-    tables.files = {name: tuple(sorted(df.inputFiles())) for name, df in frames.items()}
-    return tables
+    return SalesTables.from_frames(frames, stored=frames, **kwargs)
 
 
 def write_table(df: DataFrame, root: str, name: str) -> str:

@@ -32,6 +32,25 @@ def test_text_export_round_trip(spark, scratch_dir):
     assert got == rows
 
 
+def test_text_lines_keep_their_numbers_when_splits_change(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "splits")
+    os.makedirs(folder)
+    expected = []
+    for name, count in (("a.tsv", 3000), ("b.tsv", 1), ("c.tsv", 5000)):
+        lines = [f"{name} line {i} " + "x" * (i % 40) for i in range(count)]
+        expected += [(name, i, line) for i, line in enumerate(lines)]
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as out:
+            out.write("\n".join(lines) + "\n")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        numbered = read_export_text(spark, folder)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+        got = sorted(tuple(r) for r in numbered.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == expected
+
+
 def test_store_round_trip(spark, sf0001, scratch_dir):
     tables = read_store(spark, sf0001)
     write_store(tables, scratch_dir)

@@ -71,6 +71,19 @@ def test_shared_daily_aggregate_gives_same_rows(spark, folder):
         )
 
 
+def test_late_lines_with_sparse_ids(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from tallyspark.operators import reports
+    from tallyspark.sources.store import read_store
+
+    tables = read_store(spark, sf0001)
+    plain = sorted((r.orderid, r.DaysLate) for r in reports.out_of_order_lines(tables).collect())
+    tables.order_detail = tables.order_detail.withColumn("orderid", F.col("orderid") * 1009)
+    sparse = sorted((r.orderid // 1009, r.DaysLate) for r in reports.out_of_order_lines(tables, block=50).collect())
+    assert plain and sparse == plain
+
+
 def test_size_checks_follow_rewritten_files(spark, sf0001, scratch_dir):
     from tallyspark.model import PRODUCT
     from tallyspark.sources.store import read_store, write_store
