@@ -1,8 +1,9 @@
 """Whole jobs: load the export into the store, and refresh the stored reports.
 
 ``load_export`` reads the export lines, parses them once, builds the six
-tables, checks their integrity, writes them as Parquet (replacing earlier
-output), writes the rejected lines and items to quarantine tables and returns one row count per table.  A rerun on the same
+tables, writes them as Parquet beside those of the load before, checks their
+integrity and only then publishes them.  Rejected lines and items go to
+quarantine tables.  It returns one row count per table; a rerun on the same
 input writes identical tables.
 
 ``refresh_reports`` computes each standard report over the stored tables and
@@ -27,7 +28,7 @@ from tallyspark.operators.integrity import assert_integrity
 from tallyspark.operators.normalize import NormalizedExport, normalize_export, stage_records
 from tallyspark.operators.quarantine import quarantine_items, quarantine_lines
 from tallyspark.sources.staging import stage, staging_scope
-from tallyspark.sources.store import read_store, table_path, write_table
+from tallyspark.sources.store import new_set, read_store, read_table, table_path, write_table
 
 # Builder name of each table and the name it is stored under.
 STORED_AS = {
@@ -55,8 +56,9 @@ def load_export(
 ) -> DataFrame:
     """Normalize ``lines`` into the six tables under ``out_dir``; returns TableName, RowCount.
 
-    With ``gate`` the load fails if any integrity rule is broken, before it touches
-    the tables that are there.
+    A load that stops midway leaves the tables of the load before in use, as does
+    one that breaks an integrity rule, unless ``gate`` is off.  The quarantine
+    tables are always those of the last attempt.
     Intermediate tables live only while the load runs.
     """
     with staging_scope(spark, "load"):
@@ -66,23 +68,26 @@ def load_export(
 def _load(spark: SparkSession, lines: DataFrame, out_dir: str, gate: bool) -> DataFrame:
     rec = stage_records(lines)
     built: NormalizedExport = normalize_export(lines, rec)
-    if gate:
-        assert_integrity(conform_built(built)).unpersist()
-    outputs = [(df, table_path(out_dir, STORED_AS[name]), STORED_AS[name]) for name, df in built.named().items()]
-    outputs += [
-        (quarantine_lines(built.items), table_path(out_dir, QUARANTINE_LINES), None),
-        (quarantine_items(built.items), table_path(out_dir, QUARANTINE_ITEMS), None),
-    ]
-    # Every intermediate table is staged by now; the writes are independent.
-    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(write_table), df, out_dir, table)
-            if table else pool.submit(inheritable_thread_target(spark)(_write), df, path)
-            for df, path, table in outputs
-        ]
-        for done in writes:
-            done.result()
-    built.release()
+    rejected = {
+        QUARANTINE_LINES: quarantine_lines(built.items),
+        QUARANTINE_ITEMS: quarantine_items(built.items),
+    }
+    with new_set(spark, out_dir) as folder:
+        # Every intermediate table is staged by now; the writes are independent.
+        with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(spark)(write_table), df, folder, STORED_AS[name])
+                for name, df in built.named().items()
+            ] + [
+                pool.submit(inheritable_thread_target(spark)(_write), df, table_path(out_dir, name))
+                for name, df in rejected.items()
+            ]
+            for done in writes:
+                done.result()
+        built.release()
+        if gate:
+            written = {name: read_table(spark, folder, name) for name in STORED_AS.values()}
+            assert_integrity(SalesTables.from_frames(written, stored=written)).unpersist()
     return written_counts(read_store(spark, out_dir))
 
 

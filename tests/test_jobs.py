@@ -8,7 +8,7 @@ import pytest
 
 from tallyspark.operators import adhoc, reports
 from tallyspark.plans import export_jobs, load, stream_jobs
-from tallyspark.sources.store import read_store
+from tallyspark.sources.store import read_store, write_store
 from tallyspark.streaming.versioned import latest_before
 
 
@@ -29,7 +29,11 @@ def test_reruns_replace_their_tables(spark, sf0001, output):
     written = folders(output)
     assert len(written) == 8 + 9 + 2
     assert [sorted(map(tuple, job(spark, sf0001).collect())) for job in jobs] == first
-    assert folders(output) == written
+    # A load keeps the six tables of the load before, and no more than those.
+    both = folders(output)
+    assert len(both) == len(written) + 6
+    assert [sorted(map(tuple, job(spark, sf0001).collect())) for job in jobs] == first
+    assert folders(output) == both
 
 
 def test_streams_go_on_where_they_stopped(spark, sf0001, output):
@@ -60,6 +64,29 @@ def test_failed_check_leaves_the_tables_as_they_were(spark, sf0001, output, monk
     assert read_store(spark, output).order_detail.count() == before
 
 
+def test_load_that_dies_while_writing_leaves_the_tables_as_they_were(spark, sf0001, output, monkeypatch):
+    lines = export_jobs.lines_of(spark, sf0001)
+    rows = lambda: {n: sorted(map(tuple, df.collect())) for n, df in read_store(spark, output).frames().items()}
+    load.load_export(spark, lines, output)
+    before, write = rows(), load.write_table
+
+    def dying(df, root, name):
+        if name == "order_detail":
+            raise OSError("storage gone")
+        return write(df, root, name)
+
+    monkeypatch.setattr(load, "write_table", dying)
+    for _ in range(2):
+        with pytest.raises(OSError, match="storage gone"):
+            load.load_export(spark, lines.limit(50), output)
+        assert rows() == before
+    monkeypatch.setattr(load, "write_table", write)
+    load.load_export(spark, lines.limit(50), output)
+    assert 0 < len(rows()["order_detail"]) < len(before["order_detail"])
+    with pytest.raises(ValueError, match="published"):
+        write_store(read_store(spark, sf0001), output)
+
+
 @pytest.mark.parametrize("query", [
     "SELECT*FROM product", "SELECT 'a;b' AS x", "-- a comment\nSELECT 1", "( SELECT 1)",
     "WITH t AS (SELECT 'update' AS x) SELECT * FROM t", "SELECT * FROM Customer LIMIT 5",
