@@ -9,9 +9,11 @@ documents alike enough to be linked share such runs (with similarity 0.85 the
 odds that all 61 runs of a sketch differ are below one in a million; sets no
 larger than a sketch always share one).  A list is kept in the order of the
 values that follow the run, so that its most similar documents lie side by
-side, and only neighbours become candidates.  Lists may therefore hold any
-number of documents: the candidates grow with the documents, not with their
-pairs, and a document meets its closest relatives in up to 61 lists.
+side.  Neighbours are compared first, then all with the member that is in most
+lists, often the original of the others.  That joins most groups with few
+comparisons.  In lists whose documents are still in several groups, every
+document outside the largest one then meets all others, a bounded number of
+pairs at a time, so no pair of a list is left out.
 
 Candidates pass three tests: they must still be apart in the groups found so
 far, their union sketch must not rule them out, and their full shingle sets
@@ -36,6 +38,7 @@ SKETCH = 64
 RUN = 4
 TAIL = 8
 NEIGHBOURS = 2
+BLOCK_PAIRS = 1 << 22
 # Sketches of documents at the threshold share fewer values than this in about
 # one case of a million: five standard deviations below the mean.
 DEVIATIONS = 5.0
@@ -110,15 +113,26 @@ def _postings(sketches: DataFrame) -> DataFrame:
 
 
 def _lists(postings: DataFrame) -> DataFrame:
-    """Sorted postings of lists with several documents, each with its predecessors."""
+    """Sorted postings of lists with several documents, each with its predecessors.
+
+    A list may be cut between two partitions, so the first and last posting of
+    each partition also come paired with themselves.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((2, 0), np.int64)
         for batch in batches:
+            if not held.shape[1] and len(batch):
+                yield alone(batch.column(0)[0].as_py(), batch.column(2)[0].as_py())
             # A list may go on in the next batch.
             rows = np.concatenate([held, [batch.column(0).to_numpy(), batch.column(2).to_numpy()]], 1)
             yield from found(rows, held.shape[1])
             held = rows[:, -NEIGHBOURS:]
+        if held.shape[1]:
+            yield alone(*held[:, -1].tolist())
+
+    def alone(key: int, doc_id: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (key, doc_id, doc_id)], ["key", "a", "b"])
 
     def found(rows: np.ndarray, fresh: int) -> Iterator[pa.RecordBatch]:
         keys, ids = rows
@@ -184,6 +198,35 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return sides.filter(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
 
 
+def _mixed_lists(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of lists with several groups: ``(key, doc_id, component, size, outside)``.
+
+    ``size`` counts the list's members; ``outside`` marks those that are not in
+    its largest group.  Of two documents in different groups one is outside.
+    """
+    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    mixed = placed.groupBy("key", "component").count().groupBy("key").agg(
+        F.max_by("component", F.struct("count", "component")).alias("_largest"),
+        F.sum("count").alias("size"), F.count("*").alias("_groups"),
+    ).filter("_groups > 1")
+    return placed.join(mixed, "key").select(
+        "key", "doc_id", "component", "size", (F.col("component") != F.col("_largest")).alias("outside")
+    )
+
+
+def _block_pairs(mixed: DataFrame, block: int, blocks: int) -> DataFrame:
+    """Pairs of the outside documents of one block with those that no earlier block paired them with."""
+    number = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
+    hubs = mixed.filter(F.col("outside") & (number == block)).select(
+        "key", F.col("doc_id").alias("_hub"), F.col("component").alias("_component")
+    )
+    others = mixed.filter(~F.col("outside") | (number >= block)).select("key", "doc_id", "component")
+    met = others.join(hubs, (others["key"] == hubs["key"]) & (F.col("component") != F.col("_component")))
+    return met.select(F.greatest("doc_id", "_hub").alias("a"), F.least("doc_id", "_hub").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """The near-duplicate group of each document.
 
@@ -211,14 +254,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
     ordered = postings.repartitionByRange(parts, "key", "tail", "doc_id").sortWithinPartitions(
         "key", "tail", "doc_id"
     )
-    lists = stage(_lists(ordered).filter("a <> b"), "lists")
+    lists = stage(_lists(ordered), "lists")
+    members = lists.select("key", F.col("a").alias("doc_id")).union(lists.select("key", "b"))
+    members = stage(members.distinct(), "members")
 
     # Each document's closest relative first: most others are then in its group.
-    pairs = lists.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    pairs = lists.filter("a <> b").groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     pairs = stage(pairs.agg(F.count("*").alias("lists")), "pairs")
     tried = pairs.groupBy("a").agg(F.max_by("b", "lists").alias("b"))
     # Only documents in some list are ever compared, so their texts are set aside once.
-    listed = lists.select(F.col("a").alias("doc_id")).union(lists.select("b")).distinct()
+    listed = members.select("doc_id").distinct()
     docs = stage(docs.select("doc_id", "text").join(listed, "doc_id", "left_semi"), "texts")
     confirm = lambda pairs: stage(
         _confirmed(_estimated(pairs, distinct, percent / 100), docs, percent, size), "confirmed"
@@ -229,25 +274,32 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
     groups = connected_components(links)
     tried = pairs.select("a", "b")
 
-    # Copies may resemble their original only, and not meet it in a long list: every
-    # member of a list also meets the one with most links, until that finds no more.
-    members = lists.select("key", F.col("a").alias("doc_id")).union(lists.select("key", "b"))
-    members = stage(members.distinct(), "members")
-    while True:
-        degrees = links.select("a").union(links.select("b")).groupBy("a").count()
-        hubs = members.join(degrees.withColumnRenamed("a", "doc_id"), "doc_id").groupBy("key").agg(
-            F.max_by("doc_id", F.struct("count", -F.col("doc_id"))).alias("hub")
-        )
-        met = members.join(hubs, "key").filter("doc_id <> hub").select(
-            F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")
-        ).distinct()
-        met = stage(_apart(met, groups).join(tried, ["a", "b"], "left_anti"), "met")
-        more = confirm(met)
-        if more.isEmpty():
-            break
-        links, tried = links.unionByName(more), tried.unionByName(met)
+    # Copies may resemble their original only, and not lie beside it in a long list.
+    # Its runs are shared by most of them, so it is in more lists than they are.
+    known = members.groupBy("doc_id").count()
+    hubs = members.join(known, "doc_id").groupBy("key").agg(
+        F.max_by("doc_id", F.struct("count", -F.col("doc_id"))).alias("hub")
+    )
+    met = members.join(hubs, "key").filter("doc_id <> hub").select(
+        F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")
+    ).distinct()
+    met = stage(_apart(met, groups).join(tried, ["a", "b"], "left_anti"), "met")
+    more, tried = confirm(met), tried.unionByName(met)
+    if not more.isEmpty():
+        links = links.unionByName(more)
         groups = connected_components(links)
 
+    # All other pairs of documents that are still apart.
+    mixed = stage(_mixed_lists(members, groups), "mixed")
+    rows = mixed.filter("outside").agg(F.sum("size")).first()[0] or 0
+    blocks = -(-rows // max(BLOCK_PAIRS, 4 * members.count())) if rows else 0
+    for block in range(blocks):
+        met = stage(_apart(_block_pairs(mixed, block, blocks), groups).join(tried, ["a", "b"], "left_anti"), "met")
+        more = confirm(met)
+        if not more.isEmpty():
+            links = stage(links.unionByName(more), "links")
+            groups = connected_components(links)
+
     named = sketches.select("doc_id", *same_set).join(firsts, same_set, "left")
     named = named.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
     component = F.coalesce("component", "first_id", "doc_id")

@@ -76,6 +76,44 @@ def test_original_is_found_among_copies_that_only_resemble_it(spark):
     assert near_duplicates.near_duplicate_groups(docs, 85).filter("component_id = 0").count() == len(texts)
 
 
+def test_original_in_the_middle_is_found_by_copies_that_resemble_nothing_else(spark):
+    pick = random.Random(5)
+    base = [f"w{k}" for k in range(150)]
+
+    def copy(changes):
+        words = list(base)
+        for k in pick.sample(range(5, 145, 7), changes):
+            words[k] = f"n{pick.random()}"
+        return words
+
+    # One change leaves copies alike; with two they are only like the original.
+    texts = [copy(1) for _ in range(400)] + [copy(2) for _ in range(200)]
+    texts.insert(200, base)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert near_duplicates.near_duplicate_groups(docs, 85).filter("component_id = 0").count() == len(texts)
+
+
+def test_every_pair_of_a_list_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_PAIRS", 1)
+    pick = random.Random(9)
+    base = [f"w{k}" for k in range(150)]
+    texts = []
+    for _ in range(60):
+        words = list(base)
+        for k in pick.sample(range(5, 145, 7), pick.choice([1, 2, 2, 3, 3])):
+            words[k] = f"n{k}{pick.randrange(2)}"
+        texts.append(words)
+    sets = [{tuple(t[k : k + 5]) for k in range(146)} for t in texts]
+    group = list(range(len(sets)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if 100 * len(x & y) >= 90 * len(x | y):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, 90).collect()}
+    assert [got[i] for i in range(len(sets))] == group
+
+
 def test_repeated_passages(rows, docs):
     first, expected = {}, {}
     for i, t in sorted(rows):
