@@ -4,7 +4,8 @@ The tokenizer merges bytes inside pieces of a text (a word with the space
 before it, a run of digits, signs or white space), never across them.  Pieces
 recur far more often than texts, so the texts of a slice are cut with numpy
 and each distinct piece goes through the tokenizer once per task.  Texts with
-characters beyond Latin script go through the tokenizer whole.
+characters beyond Latin script go through the tokenizer whole, and so do those
+that contain one of its added tokens, such as an end-of-text mark.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -81,6 +82,9 @@ class Encoder:
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(1 << 18, np.int64)
 
+    def _has_added(self, data: bytes) -> bool:
+        return any(x in data for x in self.added)
+
     def _learn(self, hashes: list[int], pieces: list[str]) -> None:
         """Encode new pieces; slot k holds ``ids[ends[k]:ends[k + 1]]``."""
         found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -103,7 +107,7 @@ class Encoder:
         codes = np.frombuffer(raw.decode().encode("utf-32-le"), np.uint32)
         heads = np.flatnonzero((texts.data & 0xC0) != 0x80)
         bounds = np.searchsorted(heads, texts.bounds)
-        if codes.max() >= 0x250 and (_KINDS[codes] == _OTHER_SCRIPT).any():
+        if self._has_added(raw) or codes.max() >= 0x250 and (_KINDS[codes] == _OTHER_SCRIPT).any():
             return self._encode_mixed(texts, codes, bounds)
         starts = piece_starts(codes, bounds)
         spans = np.append(heads[starts], len(raw))
@@ -124,13 +128,14 @@ class Encoder:
         return ids, np.append(0, ends)[np.searchsorted(starts, bounds)]
 
     def _encode_mixed(self, texts: Texts, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Texts of other scripts whole, the rest by their pieces."""
+        """Texts of other scripts or with added tokens whole, the rest by their pieces."""
         parts = []
         foreign = np.append(0, np.cumsum(_KINDS[codes] == _OTHER_SCRIPT))
         for i in range(len(texts)):
             data = texts.data[texts.bounds[i] : texts.bounds[i + 1]]
-            if foreign[bounds[i + 1]] > foreign[bounds[i]]:
-                found = self.tokenizer.encode(data.tobytes().decode(), add_special_tokens=False)
+            raw = data.tobytes()
+            if foreign[bounds[i + 1]] > foreign[bounds[i]] or self._has_added(raw):
+                found = self.tokenizer.encode(raw.decode(), add_special_tokens=False)
                 parts.append(np.array(found.ids, np.uint32))
             else:
                 parts.append(self.encode(Texts(0, data, np.array([0, len(data)])))[0])

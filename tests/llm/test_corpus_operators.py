@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyspark.llm import benchmark_overlap, near_duplicates, packing, repeated_passages, repetition, token_files
 from tallyspark.llm.fm_index import FMIndex
@@ -187,14 +188,22 @@ def test_pieces_match_the_tokenizer():
     pick = random.Random(1)
     parts = ["a", "é", " ", "  ", "\n", "\t", "'", "'s", "'re", "'ll", "12", "²", ".", "!", "\x1c", "\x85", " don't", "I'M", "中", "“", "<|endoftext|>"]
     texts = ["".join(pick.choice(parts) for _ in range(pick.randint(0, 20))) for _ in range(3000)]
-    own = encoder(tokenizer_file())
+    own, fresh = encoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
     for part in text_slices(pa.array(texts), 1 << 14):
         ids, bounds = own.encode(part)
         for i in range(len(part)):
-            whole = own.tokenizer.encode(texts[part.first + i], add_special_tokens=False).ids
+            whole = fresh.encode(texts[part.first + i], add_special_tokens=False).ids
             assert whole == ids[bounds[i] : bounds[i + 1]].tolist()
 
 
+def test_an_added_token_has_its_one_id():
+    (part,) = text_slices(pa.array(["one<|endoftext|>two", "<|endoftext", "|>"]))
+    ids, bounds = encoder(tokenizer_file()).encode(part)
+    fresh = Tokenizer.from_file(tokenizer_file())
+    assert fresh.token_to_id("<|endoftext|>") in ids[: bounds[1]]
+    assert fresh.token_to_id("<|endoftext|>") not in ids[bounds[1] :]
+
+
 def test_token_codes_round_trip():
     for ids in ([], [0], [255, 256, 65_535, 65_536, 4_294_967_295] * 400, list(range(3000))):
         codes = token_files.TokenCodes(token_files.encode_ids(np.array(ids, np.uint32)))
@@ -205,7 +214,7 @@ def test_token_codes_round_trip():
 def test_token_files(spark, rows, docs, scratch_dir):
     token_files.write_token_files(docs, f"{scratch_dir}/tokens", tokenizer_file(), end_id=2)
     got = {r.doc_id: r for r in token_files.token_index(token_files.read_token_files(spark, f"{scratch_dir}/tokens")).collect()}
-    start, own = 0, encoder(tokenizer_file()).tokenizer
+    start, own = 0, Tokenizer.from_file(tokenizer_file())
     for i, t in rows:
         ids = np.array([*own.encode(t or "", add_special_tokens=False).ids, 2], "<u4")
         assert (got[i].start, got[i].n_tokens, got[i].ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
@@ -224,7 +233,7 @@ def test_packing_fills_sequences_without_gaps(rows, docs):
             assert offset == at
             at += length
         assert at <= 256
-    own, total = encoder(tokenizer_file()).tokenizer, 0
+    own, total = Tokenizer.from_file(tokenizer_file()), 0
     for i, t in rows:
         n, at = len(own.encode(t or "", add_special_tokens=False).ids) + 1, 0
         for k, (piece, start, length) in enumerate(sorted(pieces[i])):
