@@ -20,66 +20,58 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.samples import labelled_sample
 from tallyspark.llm.words import PUNCTUATION, split_words, text_slices
+from tallyspark.sources.staging import stage
 
-BUCKETS = 1 << 18
-CHUNK = 1 << 14
 PRIOR_WORDS = 50_000.0
 DRIFT = 1.0
 ERRORS = 1.0
 
 
 class ToxicityModel(NamedTuple):
-    """Word scores by hash bucket, extreme-value scale and the logistic curve."""
+    """Word hashes in order with their scores, extreme-value scale and the logistic curve."""
 
+    words: np.ndarray
     scores: np.ndarray
     decay: float
     curve: tuple[float, float]
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """How often the words of each hash bucket occur in ``docs``.
-
-    Tasks count on their own; their arrays are added up by chunk, so what is
-    moved and collected depends on the number of buckets, not of words.
-    """
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``(word, n)``: how often the word of each hash occurs in ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for texts in text_slices(batch.column(0)):
-                hashes = split_words(texts, PUNCTUATION).hashes
-                total += np.bincount((hashes % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        parts = [(k, total[k : k + CHUNK]) for k in range(0, BUCKETS, CHUNK)]
-        parts = [(k, x.tobytes()) for k, x in parts if x.any()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k for k, _ in parts], pa.int64()), pa.array([x for _, x in parts], pa.binary())],
-            ["chunk", "counts"],
-        )
-
-    def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.int64) for x in group.column("counts").to_pylist())
-        return pa.table([group.column("chunk")[:1], pa.array([total.tobytes()], pa.binary())], ["chunk", "counts"])
-
-    schema = "chunk long, counts binary"
-    counts = np.zeros(BUCKETS, np.int64)
-    chunks = docs.select("text").mapInArrow(count, schema).groupBy("chunk").applyInArrow(add, schema)
-    for row in chunks.collect():  # BUCKETS numbers in all
-        counts[row.chunk : row.chunk + CHUNK] = np.frombuffer(row.counts, np.int64)
-    return counts
-
-
-def word_scores(toxic: np.ndarray, clean: np.ndarray, corpus: np.ndarray) -> np.ndarray:
-    """Log-odds with a Dirichlet prior, drawn to zero by their sampling error, less the drift."""
-    prior = PRIOR_WORDS * (corpus + 0.5) / (corpus + 0.5).sum()
+                words, n = np.unique(split_words(texts, PUNCTUATION).hashes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "word long, n long")
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def word_scores(toxic: np.ndarray, clean: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Log-odds with a Dirichlet prior, drawn to zero by their sampling error, less the drift.
+
+    ``share`` is each word's part of the whole corpus, which has more words than these.
+    """
+    prior = PRIOR_WORDS * share
     odds, spread = 0.0, 0.0
     for counts, sign in ((toxic, 1), (clean, -1)):
         seen = counts + prior
-        odds = odds + sign * np.log(seen / (seen.sum() - seen))
+        odds = odds + sign * np.log(seen / (counts.sum() + PRIOR_WORDS - seen))
         spread = spread + 1 / seen
     sure = np.sign(odds) * np.maximum(np.abs(odds) - ERRORS * np.sqrt(spread), 0)
     return (np.clip(sure, -2, 6) - DRIFT).astype(np.float32)
 
 
+def scores_of(hashes: np.ndarray, model: ToxicityModel) -> np.ndarray:
+    """The score of each word; those that the labelled sample lacks only drift."""
+    if not len(model.words):
+        return np.full(len(hashes), -DRIFT, np.float32)
+    at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
+    return np.where(model.words[at] == hashes, model.scores[at], np.float32(-DRIFT))
+
+
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments ``(start, end, score)``, in one scan.
 
@@ -123,7 +115,7 @@ def toxic_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 words = split_words(texts, PUNCTUATION)
-                scores = model.scores[(words.hashes % np.uint64(BUCKETS)).astype(np.int64)]
+                scores = scores_of(words.hashes, model)
                 evidence, passages = [], []
                 for a, b in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True):
                     segments = maximal_segments(scores[a:b])
@@ -180,12 +172,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 50_000) -> Toxi
     Without labels of both kinds every score is 0.
     """
     sample = labelled_sample(docs, labels, "toxic", rows)
-    toxic = word_counts(sample.filter("label = 1"))
-    clean = word_counts(sample.filter("label = 0"))
+    toxic, clean = (word_counts(sample.filter(f"label = {k}")).withColumnRenamed("n", f"n_{k}") for k in (1, 0))
+    corpus = stage(word_counts(docs), "word_counts")
+    total = corpus.agg(F.sum(F.col("n") + 0.5)).first()[0]
+    # The words of the sample, whose rows are bounded; the corpus may have any number.
+    known = toxic.join(clean, "word", "full").join(corpus, "word").fillna(0).toPandas()
+    words = known["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    toxic, clean, n = (known[c].to_numpy(np.int64)[order] for c in ("n_1", "n_0", "n"))
     if not toxic.any() or not clean.any():
-        return ToxicityModel(np.full(BUCKETS, -DRIFT, np.float32), 1.0, (0.0, -50.0))
-    scores = word_scores(toxic, clean, word_counts(docs))
-    model = ToxicityModel(scores, chance_decay(scores, clean), (1.0, 0.0))
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0, np.float32), 1.0, (0.0, -50.0))
+    scores = word_scores(toxic, clean, (n + 0.5) / total)
+    model = ToxicityModel(words[order], scores, chance_decay(scores, clean), (1.0, 0.0))
     scored = toxic_passages(sample, model).select("doc_id", "evidence")
     known = sample.select("doc_id", "label").join(scored, "doc_id").select("evidence", "label").toPandas()
     return model._replace(curve=logistic_curve(known["evidence"].to_numpy(), known["label"].to_numpy()))

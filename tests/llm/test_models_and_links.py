@@ -6,10 +6,12 @@ import json
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyspark.llm import quality_model, tool_calls, toxicity, url_trust
 from tallyspark.llm.samples import held_out
+from tallyspark.llm.words import PUNCTUATION, split_words, text_slices
 
 
 def accuracy(scored, labels, label, cut):
@@ -37,6 +39,23 @@ def test_toxicity_on_held_out_documents(corpus):
     assert accuracy(toxicity.toxic_passages(docs, model), labels, "toxic", 0.5) > 0.75
 
 
+def test_words_do_not_share_toxicity_scores(spark):
+    # Two made-up words whose hashes have the same last 18 bits.
+    names = [f"w{k}" for k in range(3000)]
+    (texts,) = text_slices(pa.array([" ".join(names)]))
+    ends, pair = {}, None
+    for name, h in zip(names, split_words(texts, PUNCTUATION).hashes.tolist(), strict=True):
+        pair = pair or (h % (1 << 18) in ends and (ends[h % (1 << 18)], name)) or None
+        ends[h % (1 << 18)] = name
+    rows = [(i, f"this is {pair[i % 2]} {pair[i % 2]} and more of it") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    # Both are rare in the whole corpus.
+    docs = docs.union(spark.range(1000, 1020).selectExpr("id", "repeat('one two three four five ', 10000)"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    scored = toxicity.toxic_passages(docs, toxicity.fit_toxicity(docs, labels))
+    assert all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scored.filter("doc_id < 400").collect())
+
+
 def test_classifiers_without_labels_or_text(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "some words")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None, None)], "doc_id long, quality int, toxic int")
