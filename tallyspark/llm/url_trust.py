@@ -24,6 +24,7 @@ class UrlRule(NamedTuple):
     verdict: str
 
 
+TOLERANCE = 1e-6
 LINK = r"""(?i)\shref\s*=\s*["']?(https?://[^\s"'<>]+)"""
 
 
@@ -52,23 +53,26 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return found
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int, stay: float) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, stay: float) -> DataFrame:
     """Personalised PageRank ``(host, mass)`` from ``seeds`` over ``(source, target, share)``.
 
     Each round passes ``1 - stay`` of a host's mass along its links in equal
     parts and adds ``stay`` of the seeds' own; the mass of hosts without links
-    ends there.
+    ends there.  Mass only grows, so the growth of its sum tells what is still
+    under way; the rounds end when that is below ``TOLERANCE`` for all hosts together.
     """
     start = seeds.select("host", (F.col("mass") * stay).alias("mass"))
-    mass = start
-    for k in range(rounds):
-        moved = links.join(mass.withColumnRenamed("host", "source"), "source").select(
-            F.col("target").alias("host"), (F.col("mass") * F.col("share") * (1 - stay)).alias("mass")
-        )
-        mass = start.unionByName(moved).groupBy("host").agg(F.sum("mass").alias("mass"))
-        if k % 4 == 3:
-            mass = stage(mass, "mass")
-    return mass
+    mass, total = start, 0.0
+    while True:
+        for _ in range(4):
+            moved = links.join(mass.withColumnRenamed("host", "source"), "source").select(
+                F.col("target").alias("host"), (F.col("mass") * F.col("share") * (1 - stay)).alias("mass")
+            )
+            mass = start.unionByName(moved).groupBy("host").agg(F.sum("mass").alias("mass"))
+        mass, before = stage(mass, "mass"), total
+        total = mass.agg(F.sum("mass")).first()[0] or 0.0
+        if total - before < TOLERANCE:
+            return mass
 
 
 def _shares(links: DataFrame, source: str, target: str) -> DataFrame:
@@ -77,7 +81,7 @@ def _shares(links: DataFrame, source: str, target: str) -> DataFrame:
     return sides.join(degree, "source").select("source", "target", (1 / F.col("_degree")).alias("share"))
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], rounds: int = 8, stay: float = 0.15) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[UrlRule], stay: float = 0.15) -> DataFrame:
     """``(page_id, host, path, rule, verdict, trust, distrust)`` of each page.
 
     The verdict is that of the longest rule for the url; without one, the page
@@ -99,8 +103,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], rounds: int = 8, stay: fl
         "a", url_host(F.col("_url")).alias("b")
     )
     links = stage(links.filter("a <> '' AND b <> '' AND a <> b").distinct(), "host_links")
-    trust = spread(_shares(links, "a", "b"), hosts.filter("allowed > 0").select("host", F.col("allowed").alias("mass")), rounds, stay)
-    distrust = spread(_shares(links, "b", "a"), hosts.filter("blocked > 0").select("host", F.col("blocked").alias("mass")), rounds, stay)
+    trust = spread(_shares(links, "a", "b"), hosts.filter("allowed > 0").select("host", F.col("allowed").alias("mass")), stay)
+    distrust = spread(_shares(links, "b", "a"), hosts.filter("blocked > 0").select("host", F.col("blocked").alias("mass")), stay)
     scored = hosts.select("host").join(trust.withColumnRenamed("mass", "trust"), "host", "left").join(
         distrust.withColumnRenamed("mass", "distrust"), "host", "left"
     )

@@ -101,6 +101,15 @@ def test_url_rules_and_trust(spark):
     }
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    link = lambda k: f'<a href="http://h{k}.org/">x</a>'
+    pages = [(k, f"http://h{k}.org/", link(k - 1)) for k in range(1, 21)] + [(0, "http://h0.org/", None)]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = url_trust.judge_urls(pages, [url_trust.UrlRule("h0.org", "", "block")]).collect()
+    assert {r.verdict for r in got} == {"block"}
+    assert all(abs(r.distrust - 0.15 * 0.85**r.page_id) < 1e-5 for r in got)
+
+
 def test_tool_calls(spark):
     # Chat turns made up for the test.
     call = lambda i, name, arguments, after=(): {"id": i, "name": name, "arguments": arguments, "after": list(after)}
