@@ -128,3 +128,19 @@ def test_tool_calls(spark):
         "a": [], "b": ["missing y", "type of x"], "c": ["unknown tool"], "d": ["arguments are no JSON", "missing x", "missing y"],
     }
     assert got["a"].record == '{"after":["b"],"arguments":{"x":1,"y":2},"id":"a","name":"add"}'
+
+
+def test_calls_that_are_numbered_anew_in_each_turn(spark):
+    # Chat turns made up for the test.
+    call = lambda i, x, after=(): {"id": i, "name": "add", "arguments": json.dumps({"x": x}), "after": list(after)}
+    result = lambda i, text: json.dumps({"call_id": i, "content": text})
+    turns = spark.createDataFrame([
+        (1, 0, "assistant", json.dumps([call("c0", 1), call("c1", 2, ["c0"])])), (1, 1, "tool", result("c0", "one")),
+        (1, 2, "assistant", json.dumps([call("c0", 3, ["c1"])])), (1, 3, "tool", result("c0", "three")),
+        (1, 4, "assistant", json.dumps([call("c0", 4, ["c0"])])),
+    ], "conv_id long, turn int, role string, text string")
+    schemas = spark.createDataFrame([("add", "x", "BIGINT", True)], "tool string, parameter string, type string, required boolean")
+    got = tool_calls.link_tool_calls(turns, schemas).orderBy("turn", "item").collect()
+    records = [json.loads(r.record) for r in got]
+    assert [(r["arguments"]["x"], r.get("result")) for r in records] == [(1, "one"), (2, None), (3, "three"), (4, None)]
+    assert [r.depth for r in got] == [0, 1, 2, 3]
