@@ -12,10 +12,12 @@ from tallyspark.llm.quality_model import fit_quality, score_quality
 from tallyspark.llm.repeated_passages import earlier_passages
 from tallyspark.llm.repetition import repetition_rules
 from tallyspark.llm.samples import held_out
+from tallyspark.llm.sharding import shard_documents
 from tallyspark.llm.token_files import read_token_files, token_index, write_token_files
 from tallyspark.llm.token_ids import tokenizer_file
 from tallyspark.llm.toxicity import fit_toxicity, toxic_passages
 from tallyspark.llm.url_trust import UrlRule, judge_urls
+from tallyspark.llm.whitening import whiten_embeddings
 from tallyspark.session import staging_dir
 
 URL_RULES = [
@@ -84,3 +86,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages"
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each document in 24 shards of near equal size."""
+    sharded = shard_documents(_table(spark, data_dir, "documents"), shards=24)
+    return sharded.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the 16 leading components, whitened."""
+    return whiten_embeddings(_table(spark, data_dir, "embeddings"), components=16)
