@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ ERRORS = 1.0
 
 
 class ToxicityModel(NamedTuple):
-    """Word hashes in order with their scores, extreme-value scale and the logistic curve."""
+    """Hashes in order of words with a score of their own, the scores, extreme-value scale and the logistic curve."""
 
     words: np.ndarray
     scores: np.ndarray
@@ -49,23 +50,24 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def word_scores(toxic: np.ndarray, clean: np.ndarray, share: np.ndarray) -> np.ndarray:
+def word_scores(toxic: np.ndarray, clean: np.ndarray, share: np.ndarray, totals: tuple[int, int]) -> np.ndarray:
     """Log-odds with a Dirichlet prior, drawn to zero by their sampling error, less the drift.
 
-    ``share`` is each word's part of the whole corpus, which has more words than these.
+    ``share`` is each word's part of the whole corpus, ``totals`` are all words
+    of toxic and of clean documents.
     """
     prior = PRIOR_WORDS * share
     odds, spread = 0.0, 0.0
-    for counts, sign in ((toxic, 1), (clean, -1)):
+    for counts, total, sign in ((toxic, totals[0], 1), (clean, totals[1], -1)):
         seen = counts + prior
-        odds = odds + sign * np.log(seen / (counts.sum() + PRIOR_WORDS - seen))
+        odds = odds + sign * np.log(seen / (total + PRIOR_WORDS - seen))
         spread = spread + 1 / seen
     sure = np.sign(odds) * np.maximum(np.abs(odds) - ERRORS * np.sqrt(spread), 0)
     return (np.clip(sure, -2, 6) - DRIFT).astype(np.float32)
 
 
 def scores_of(hashes: np.ndarray, model: ToxicityModel) -> np.ndarray:
-    """The score of each word; those that the labelled sample lacks only drift."""
+    """The score of each word; those that tell nothing only drift."""
     if not len(model.words):
         return np.full(len(hashes), -DRIFT, np.float32)
     at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
@@ -175,15 +177,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 50_000) -> Toxi
     toxic, clean = (word_counts(sample.filter(f"label = {k}")).withColumnRenamed("n", f"n_{k}") for k in (1, 0))
     corpus = stage(word_counts(docs), "word_counts")
     total = corpus.agg(F.sum(F.col("n") + 0.5)).first()[0]
-    # The words of the sample, whose rows are bounded; the corpus may have any number.
-    known = toxic.join(clean, "word", "full").join(corpus, "word").fillna(0).toPandas()
-    words = known["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    toxic, clean, n = (known[c].to_numpy(np.int64)[order] for c in ("n_1", "n_0", "n"))
-    if not toxic.any() or not clean.any():
+    seen = stage(toxic.join(clean, "word", "full").join(corpus, "word").fillna(0), "sample_words")
+    totals = tuple(seen.agg(F.sum("n_1"), F.sum("n_0")).first())
+    if not all(totals):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0, np.float32), 1.0, (0.0, -50.0))
-    scores = word_scores(toxic, clean, (n + 0.5) / total)
-    model = ToxicityModel(words[order], scores, chance_decay(scores, clean), (1.0, 0.0))
+
+    @F.pandas_udf("float")
+    def score(toxic: pd.Series, clean: pd.Series, n: pd.Series) -> pd.Series:
+        return pd.Series(word_scores(toxic.to_numpy(), clean.to_numpy(), (n.to_numpy() + 0.5) / total, totals))
+
+    # Most words of the sample tell nothing and only drift; they needn't be known one by one.
+    scored = seen.select("word", "n_0", score("n_1", "n_0", "n").alias("score")).filter(F.col("score") != -DRIFT)
+    telling = scored.toArrow()
+    words = telling["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    scores, clean = telling["score"].to_numpy()[order], telling["n_0"].to_numpy()[order]
+    decay = chance_decay(np.append(scores, -DRIFT), np.append(clean, totals[1] - clean.sum()))
+    model = ToxicityModel(words[order], scores, decay, (1.0, 0.0))
     scored = toxic_passages(sample, model).select("doc_id", "evidence")
-    known = sample.select("doc_id", "label").join(scored, "doc_id").select("evidence", "label").toPandas()
+    known = sample.select("doc_id", "label").join(scored, "doc_id").select("evidence", "label").toArrow()
     return model._replace(curve=logistic_curve(known["evidence"].to_numpy(), known["label"].to_numpy()))

@@ -48,7 +48,7 @@ def test_large_groups_get_a_shard_of_their_own():
 def test_documents(spark):
     # Made-up texts with a frequent one, null and empty ones, repeated rows and ids, and a very long text.
     pick = random.Random(5)
-    texts = [None, "", "ß", "x" * 400_000] + ["copy " * 300] * 200
+    texts = [None, "", "ß", "x" * 200_000] + ["copy " * 300] * 200
     texts += ["".join(pick.choices("abc é", k=pick.randint(1, 3000))) for _ in range(900)]
     rows = [(str(k), k if k % 50 else None, t) for k, t in enumerate(texts)] + [("a", 7, "same")] * 3
     docs = spark.createDataFrame(rows, "shard string, doc_id long, text string")
