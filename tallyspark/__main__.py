@@ -1,6 +1,9 @@
 """Command line: run the load, the refresh, one report or a SQL query.
 
     python -m tallyspark load    EXPORT STORE_DIR [--text]
+    python -m tallyspark merge   EXPORT STORE_DIR [--text]
+    python -m tallyspark repair  STORE_DIR
+    python -m tallyspark tables  STORE_DIR
     python -m tallyspark refresh STORE_DIR OUT_DIR
     python -m tallyspark report  NAME STORE_DIR [--name CUSTOMER] [--out PATH] [--show N]
     python -m tallyspark sql     STORE_DIR "SELECT ..."
@@ -17,13 +20,15 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tallyspark.model import SalesTables
-from tallyspark.operators import adhoc, approx, integrity, quality, reports
+from tallyspark.model import TABLE_NAMES, SalesTables
+from tallyspark.operators import adhoc, approx, customers, integrity, quality, reports
 from tallyspark.plans.load import load_export, refresh_reports
+from tallyspark.plans.merge import merge_export
+from tallyspark.plans.repair import repair_store
 from tallyspark.session import configure
 from tallyspark.sources.export import read_export_lines, read_export_text
 from tallyspark.sources.staging import staging_scope
-from tallyspark.sources.store import read_store
+from tallyspark.sources.store import read_store, store_folder, table_path
 
 # Operators over the stored tables that take only the tables.
 STORE_OPERATORS = {
@@ -44,6 +49,7 @@ STORE_OPERATORS = {
             "orphan_order_lines", "customers_without_orders", "namesake_customers",
             "dimension_name_duplicates", "duplicate_order_lines", "nonpositive_quantities",
         )),
+        (customers, ("customer_cohort_retention", "customer_rfm_scores", "sales_wide_table")),
         (integrity, ("check_integrity", "table_inventory")),
         (adhoc, ("customer_names", "preview_table", "top_customers", "top_priced_products")),
         (approx, (
@@ -67,6 +73,14 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("export")
     p.add_argument("store_dir")
     p.add_argument("--text", action="store_true", help="the export is tab-separated text files")
+    p = sub.add_parser("merge", help="merge a new export into the six stored tables")
+    p.add_argument("export")
+    p.add_argument("store_dir")
+    p.add_argument("--text", action="store_true", help="the export is tab-separated text files")
+    p = sub.add_parser("repair", help="merge copies in the stored tables and set orphan order lines aside")
+    p.add_argument("store_dir")
+    p = sub.add_parser("tables", help="print where the tables in use are, for other tools")
+    p.add_argument("store_dir")
     p = sub.add_parser("refresh", help="write the standard reports as tables")
     p.add_argument("store_dir")
     p.add_argument("out_dir")
@@ -82,8 +96,16 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"tallyspark-{args.command}").getOrCreate())
-    if args.command == "load":
-        reader = read_export_text if args.text else read_export_lines
+    reader = read_export_text if getattr(args, "text", False) else read_export_lines
+    if args.command == "merge":
+        merge_export(spark, reader(spark, args.export), read_store(spark, args.store_dir), args.store_dir).show()
+    elif args.command == "repair":
+        repair_store(spark, read_store(spark, args.store_dir), args.store_dir).show()
+    elif args.command == "tables":
+        folder = store_folder(spark, args.store_dir)
+        for name in TABLE_NAMES:
+            print(name, table_path(folder, name), sep="\t")
+    elif args.command == "load":
         with staging_scope(spark, "load-command"):
             load_export(spark, reader(spark, args.export), args.store_dir).show()
     elif args.command == "refresh":

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PRICE_TYPE = "decimal(18,4)"
-# A decimal numeral: optional sign, digits, optionally a point and digits.
-PRICE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# A decimal numeral: optional sign, then digits with at most one point, which may lead or end.
+PRICE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # An integer: optional sign and digits.
 QUANTITY_PATTERN = r"^[+-]?[0-9]+$"
 # A date written as exactly eight digits, year, month and day.

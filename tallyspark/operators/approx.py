@@ -46,18 +46,19 @@ def approx_line_total_quantiles(
     )
 
 
-def approx_top_products(t: SalesTables, k: int = 20, support: float = 0.01) -> DataFrame:
-    """Products with more than ``support`` of all lines, at most ``k``, by line count.
+def approx_top_products(t: SalesTables, support: float = 0.01) -> DataFrame:
+    """All products with more than ``support`` of all lines, with their line count.
 
     One scan: counts per product are combined map-side (one row per product
     per task), and a rollup adds the grand total in the same aggregation.  The
-    total row always sorts first, so the top ``k + 1`` rows carry both the
-    candidates and n; the final window runs over those few rows only.
+    total row always sorts first, and fewer than ``1 / support`` products can
+    pass, so that many rows carry both the candidates and n; the final window
+    runs over those few rows only.
     """
     counts = t.order_detail.rollup("productid").agg(
         F.count(F.lit(1)).alias("Lines"), F.grouping_id().alias("g")
     )
-    top = counts.orderBy(F.desc("Lines"), F.desc("g"), "productid").limit(k + 1)
+    top = counts.orderBy(F.desc("Lines"), F.desc("g"), "productid").limit(int(1 / support) + 1)
     n = F.max(F.when(F.col("g") == 1, F.col("Lines"))).over(Window.partitionBy())
     return top.withColumn("n", n).filter(
         (F.col("g") == 0) & (F.col("Lines") > F.col("n") * support)

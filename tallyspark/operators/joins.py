@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.model import BROADCAST_MAX_ROWS
+
 # A key counts as frequent from one in so many rows on; so there are fewer such keys.
 FREQUENT = 1000
 
@@ -30,3 +32,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     # Fewer than FREQUENT rows are broadcast.
     common = rows.filter(stays).join(F.broadcast(lookup.filter(F.col(key).isin(frequent))), key, how)
     return common.unionByName(rows.filter(~stays).join(lookup, key, how))
+
+
+def join_reference(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """``rows`` with their row of ``lookup``: by broadcast if a count shows it small, else by ``join_lookup``."""
+    if lookup.count() <= max_rows:
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_lookup(rows, lookup, key, how)

@@ -35,9 +35,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.values import parse_date, parse_price, parse_quantity
-from tallyspark.model import broadcast_if_small
+from tallyspark.model import BROADCAST_MAX_ROWS, broadcast_if_small
 from tallyspark.operators.export import records, zip_items
 from tallyspark.operators.ids import assign_ids, key_lookup
+from tallyspark.operators.joins import join_reference
 from tallyspark.sources.staging import stage
 
 FILE_ORDER = ("file_name", "line_no")
@@ -155,7 +156,10 @@ def _no_item() -> F.Column:
     ))
 
 
-def checked_items(rec: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
+def checked_items(
+    rec: DataFrame, customer: DataFrame, product: DataFrame,
+    with_price: bool = False, broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
     """Every data line's items with their ids and values, or the first reason to drop them.
 
     A rejected line gives one row with a null Position and its line Reason
@@ -165,13 +169,18 @@ def checked_items(rec: DataFrame, customer: DataFrame, product: DataFrame) -> Da
     'bad_quantity' or 'bad_date'.
 
     The name lookup has one row per distinct name.  It is broadcast when a
-    count proves it small; otherwise the join shuffles on the name, and
-    adaptive skew-join handling splits the partition of a dominant name.
+    count proves it small; otherwise lines are shuffled by name, but for those
+    without a name and those of a dominant one, which stay where they are.
+    ``with_price`` adds the item's own UnitPrice, null if it isn't valid.
     """
-    lines = rec.select(
-        *FILE_ORDER, "line_tag", "blank", "nf", "ntokens", "fullname",
-        "products", "quantities", "dates",
-    ).join(broadcast_if_small(customer_ids(customer)), "fullname", "left")
+    own_price = ["prices"] if with_price else []
+    lines = join_reference(
+        rec.select(
+            *FILE_ORDER, "line_tag", "blank", "nf", "ntokens", "fullname",
+            "products", "quantities", "dates", *own_price,
+        ),
+        customer_ids(customer), "fullname", "left", broadcast_max_rows,
+    )
     line_reason = (
         F.when(F.col("blank"), "blank")
         .when(F.col("nf") < 11, "short")
@@ -182,7 +191,7 @@ def checked_items(rec: DataFrame, customer: DataFrame, product: DataFrame) -> Da
         F.col("products").alias("n"), F.col("quantities").alias("q"), F.col("dates").alias("d")
     )
     exploded = lines.select(
-        *FILE_ORDER, "line_tag", "CustomerID",
+        *FILE_ORDER, "line_tag", "CustomerID", *own_price,
         line_reason.alias("line_reason"),
         F.least(F.size("products"), F.size("quantities"), F.size("dates")).alias("shortest"),
         F.posexplode(F.when(line_reason.isNull(), lists).otherwise(_no_item())).alias("pos", "it"),
@@ -202,6 +211,7 @@ def checked_items(rec: DataFrame, customer: DataFrame, product: DataFrame) -> Da
         F.when(F.col("line_reason").isNull(), (F.col("pos") + 1).cast("int")).alias("Position"),
         "CustomerID", "ProductID", day.alias("OrderDate"), quantity.alias("QuantityOrdered"),
         F.coalesce("line_reason", item_reason).alias("Reason"),
+        *[parse_price(F.get(prices, F.col("pos"))).alias("UnitPrice") for prices in own_price],
     )
 
 

@@ -11,12 +11,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import export as export_ops
-from tallyspark.operators import customers, export_audit, normalize, quarantine, reports
-from tallyspark.plans import load
+from tallyspark.operators import customers, export_audit, item_prices, normalize, quarantine, reports
+from tallyspark.plans import load, merge, repair
 from tallyspark.session import checkpoint_root
 from tallyspark.sources.export import read_export_lines
 from tallyspark.sources.staging import staging_scope
-from tallyspark.sources.store import table_path
+from tallyspark.sources.store import read_store, table_path
 
 EXPORT_TABLE = "export_lines.parquet"
 
@@ -195,6 +195,27 @@ def export_monthly_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the export into the stored tables of the same folder; one row of counts per written table."""
+    return merge.merge_export(
+        spark, lines_of(spark, data_dir), read_store(spark, data_dir), output_dir(spark, "merge_export", data_dir)
+    )
+
+
+def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored tables without copies and orphan order lines; one row of counts per written table."""
+    return repair.repair_store(spark, read_store(spark, data_dir), output_dir(spark, "repair_store", data_dir))
+
+
+def sales_at_item_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the export's order lines with the price each was sold at, replacing the old table, and read it."""
+    path = table_path(output_dir(spark, "sales_at_item_price", data_dir), "sales_at_item_price")
+    with staging_scope(spark, "item-prices"):
+        built = normalize.normalize_export(lines_of(spark, data_dir))
+        item_prices.sales_at_item_price(built).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nine standard reports of the stored tables in ``data_dir``; one row count per report."""
     return load.refresh_reports(spark, data_dir, output_dir(spark, "refresh_reports", data_dir))

@@ -51,6 +51,26 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _run_together(spark: SparkSession, writes: list[tuple[Callable, ...]]) -> None:
+    """Run writes that don't depend on each other at the same time, each given as a function and its arguments."""
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(write), *args) for write, *args in writes]:
+            done.result()
+
+
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> None:
+    """Write tables by their stored name into ``folder``."""
+    _run_together(spark, [(write_table, df, folder, name) for name, df in tables.items()])
+
+
+def write_quarantine(spark: SparkSession, built: NormalizedExport, out_dir: str) -> None:
+    """Write the export's rejected lines and items under ``out_dir``."""
+    _run_together(spark, [
+        (_write, quarantine_lines(built.items), table_path(out_dir, QUARANTINE_LINES)),
+        (_write, quarantine_items(built.items), table_path(out_dir, QUARANTINE_ITEMS)),
+    ])
+
+
 def load_export(
     spark: SparkSession, lines: DataFrame, out_dir: str, gate: bool = True
 ) -> DataFrame:
@@ -68,22 +88,9 @@ def load_export(
 def _load(spark: SparkSession, lines: DataFrame, out_dir: str, gate: bool) -> DataFrame:
     rec = stage_records(lines)
     built: NormalizedExport = normalize_export(lines, rec)
-    rejected = {
-        QUARANTINE_LINES: quarantine_lines(built.items),
-        QUARANTINE_ITEMS: quarantine_items(built.items),
-    }
     with new_set(spark, out_dir) as folder:
-        # Every intermediate table is staged by now; the writes are independent.
-        with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(spark)(write_table), df, folder, STORED_AS[name])
-                for name, df in built.named().items()
-            ] + [
-                pool.submit(inheritable_thread_target(spark)(_write), df, table_path(out_dir, name))
-                for name, df in rejected.items()
-            ]
-            for done in writes:
-                done.result()
+        write_tables(spark, {STORED_AS[name]: df for name, df in built.named().items()}, folder)
+        write_quarantine(spark, built, out_dir)
         built.release()
         if gate:
             written = {name: read_table(spark, folder, name) for name in STORED_AS.values()}
@@ -129,13 +136,9 @@ def refresh_reports(spark: SparkSession, store_dir: str, out_dir: str) -> DataFr
         tables.is_small(REGION)
         # The reports are independent: submit their jobs together so the
         # cluster stays busy while each waits on its small final stages.
-        with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(spark)(_write), report(tables), table_path(out_dir, name))
-                for name, report in STANDARD_REPORTS.items()
-            ]
-            for done in writes:
-                done.result()
+        _run_together(spark, [
+            (_write, report(tables), table_path(out_dir, name)) for name, report in STANDARD_REPORTS.items()
+        ])
     parts = []
     for name in STANDARD_REPORTS:
         path = table_path(out_dir, name)

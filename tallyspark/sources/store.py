@@ -57,10 +57,15 @@ def new_set(spark: SparkSession, root: str) -> Iterator[str]:
     )
 
 
+def store_folder(spark: SparkSession, root: str) -> str:
+    """The folder of the tables in use under ``root``: the last published set, or ``root`` itself."""
+    last = _last_published(spark, root)
+    return root if last is None else _set_path(root, last)
+
+
 def read_store(spark: SparkSession, root: str, **kwargs) -> SalesTables:
     """Open the six stored tables under ``root``: the last published set, or else the tables right there."""
-    last = _last_published(spark, root)
-    folder = root if last is None else _set_path(root, last)
+    folder = store_folder(spark, root)
     frames = {name: read_table(spark, folder, name) for name in TABLE_NAMES}
     return SalesTables.from_frames(frames, stored=frames, **kwargs)
 

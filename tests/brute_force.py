@@ -12,7 +12,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 
-PRICE = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
+PRICE = re.compile(r"[+-]?(?=\.?[0-9])[0-9]*\.?[0-9]*")
 QUANTITY = re.compile(r"[+-]?[0-9]+")
 DATE = re.compile(r"[0-9]{8}")
 HEADER = "Name\tAddress\tCity\tCountry\tRegion\tProductName\tProductCategory\tProductCategoryDescription\tProductUnitPrice\tQuantityOrdered\tOrderDate"
@@ -115,6 +115,7 @@ class Model:
         self.qlines = [(*where(k), why) for k, why in rejected.items() if why]
         self.qitems = [(*where(k), p, why) for (k, p), why in items.items() if why]
         kept = [x for x, why in items.items() if not why]
+        self.own_prices = [price(cell[8].get(x, "")) for x in kept]
         self.order_detail = [
             (i, self.customer_id[" ".join(names[x[0]])], self.product_id[cell[5][x]], date(cell[10][x]), quantity(cell[9][x]))
             for i, x in enumerate(kept, 1)

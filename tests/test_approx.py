@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from tallyspark.operators import approx
 from tallyspark.plans import store_jobs
+from tallyspark.sources.store import read_store
 from tests.oracle import duck_rows
 
 
@@ -34,8 +36,14 @@ def test_top_products_cover_heavy_hitters(spark, sf001):
     exact = dict(duck_rows(sf001, "SELECT productid, COUNT(*) FROM order_detail GROUP BY 1"))
     n = sum(exact.values())
     got = {r[0]: r[1] for r in store_jobs.approx_top_products(spark, sf001).collect()}
-    assert len(got) <= 20
     heavy = {p for p, c in exact.items() if c > 0.01 * n}
     assert heavy <= set(got)
     for p, est in got.items():
         assert abs(est - exact[p]) <= 0.001 * n and exact[p] >= 0.009 * n
+
+
+def test_every_frequent_product_is_listed(spark, sf0001):
+    t = read_store(spark, sf0001)
+    # 40 products with one line in 40 each.
+    t.order_detail = t.order_detail.sparkSession.range(4000).selectExpr("id orderid", "id % 40 productid")
+    assert sorted(map(tuple, approx.approx_top_products(t).collect())) == [(k, 100.0) for k in range(40)]
