@@ -21,7 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tallyspark.model import TABLE_NAMES, SalesTables
-from tallyspark.operators import adhoc, approx, customers, integrity, quality, reports
+from tallyspark.operators import adhoc, approx, companions, customers, integrity, misspellings, quality, reports
 from tallyspark.plans.load import load_export, refresh_reports
 from tallyspark.plans.merge import merge_export
 from tallyspark.plans.repair import repair_store
@@ -50,6 +50,8 @@ STORE_OPERATORS = {
             "dimension_name_duplicates", "duplicate_order_lines", "nonpositive_quantities",
         )),
         (customers, ("customer_cohort_retention", "customer_rfm_scores", "sales_wide_table")),
+        (companions, ("product_companions",)),
+        (misspellings, ("customer_misspellings",)),
         (integrity, ("check_integrity", "table_inventory")),
         (adhoc, ("customer_names", "preview_table", "top_customers", "top_priced_products")),
         (approx, (
