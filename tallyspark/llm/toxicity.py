@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.samples import labelled_sample
@@ -103,6 +103,27 @@ def _evidence(segments: list[tuple[int, int, float]], n_words: int, decay: float
     return float(np.logaddexp.reduce(scores) - np.log1p(n_words))
 
 
+def _probability(evidence: np.ndarray, model: ToxicityModel) -> np.ndarray:
+    slope, offset = model.curve
+    return 1 / (1 + np.exp(-np.clip(slope * evidence + offset, -50, 50)))
+
+
+def toxicity_score(text: Column, model: ToxicityModel) -> Column:
+    """The score of each text by itself, for filters that need no join."""
+
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
+        evidence = []
+        for texts in text_slices(column):
+            words = split_words(texts, PUNCTUATION)
+            scores = scores_of(words.hashes, model)
+            for a, b in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True):
+                evidence.append(_evidence(maximal_segments(scores[a:b]), b - a, model.decay))
+        return pa.array(_probability(np.array(evidence, np.float64), model))
+
+    return score(text)
+
+
 def toxic_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``n_words``, ``evidence``, ``score`` and the significant ``passages``.
 
@@ -113,7 +134,6 @@ def toxic_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slope, offset = model.curve
         for batch in batches:
             for texts in text_slices(batch.column(1)):
                 words = split_words(texts, PUNCTUATION)
@@ -132,7 +152,7 @@ def toxic_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                         batch.column(0).slice(texts.first, len(texts)),
                         pa.array(np.diff(words.bounds)),
                         pa.array(evidence),
-                        pa.array(1 / (1 + np.exp(-np.clip(slope * evidence + offset, -50, 50)))),
+                        pa.array(_probability(evidence, model)),
                         pa.array(passages, kind),
                     ],
                     ["doc_id", "n_words", "evidence", "score", "passages"],
