@@ -2,7 +2,9 @@
 
     python -m tallyspark load    EXPORT STORE_DIR [--text]
     python -m tallyspark merge   EXPORT STORE_DIR [--text]
+    python -m tallyspark update  EXPORT STORE_DIR [--text]
     python -m tallyspark repair  STORE_DIR
+    python -m tallyspark share   STORE_DIR OUT_DIR
     python -m tallyspark tables  STORE_DIR
     python -m tallyspark refresh STORE_DIR OUT_DIR
     python -m tallyspark report  NAME STORE_DIR [--name CUSTOMER] [--out PATH] [--show N]
@@ -21,10 +23,12 @@ import sys
 from pyspark.sql import SparkSession
 
 from tallyspark.model import TABLE_NAMES, SalesTables
-from tallyspark.operators import adhoc, approx, companions, customers, integrity, misspellings, quality, reports
+from tallyspark.operators import adhoc, approx, companions, customers, forecast, integrity, misspellings, quality, reports
 from tallyspark.plans.load import load_export, refresh_reports
 from tallyspark.plans.merge import merge_export
 from tallyspark.plans.repair import repair_store
+from tallyspark.plans.share import share_store
+from tallyspark.plans.update import update_reports
 from tallyspark.session import configure
 from tallyspark.sources.export import read_export_lines, read_export_text
 from tallyspark.sources.staging import staging_scope
@@ -51,6 +55,7 @@ STORE_OPERATORS = {
         )),
         (customers, ("customer_cohort_retention", "customer_rfm_scores", "sales_wide_table")),
         (companions, ("product_companions",)),
+        (forecast, ("product_demand_forecast",)),
         (misspellings, ("customer_misspellings",)),
         (integrity, ("check_integrity", "table_inventory")),
         (adhoc, ("customer_names", "preview_table", "top_customers", "top_priced_products")),
@@ -75,10 +80,17 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("export")
     p.add_argument("store_dir")
     p.add_argument("--text", action="store_true", help="the export is tab-separated text files")
-    p = sub.add_parser("merge", help="merge a new export into the six stored tables")
-    p.add_argument("export")
+    for name, purpose in (
+        ("merge", "merge a new export into the six stored tables"),
+        ("update", "merge a new export and bring the standard reports up to date"),
+    ):
+        p = sub.add_parser(name, help=purpose)
+        p.add_argument("export")
+        p.add_argument("store_dir")
+        p.add_argument("--text", action="store_true", help="the export is tab-separated text files")
+    p = sub.add_parser("share", help="copy the stored tables without customers' names and addresses")
     p.add_argument("store_dir")
-    p.add_argument("--text", action="store_true", help="the export is tab-separated text files")
+    p.add_argument("out_dir")
     p = sub.add_parser("repair", help="merge copies in the stored tables and set orphan order lines aside")
     p.add_argument("store_dir")
     p = sub.add_parser("tables", help="print where the tables in use are, for other tools")
@@ -101,6 +113,10 @@ def main(argv: list[str] | None = None) -> int:
     reader = read_export_text if getattr(args, "text", False) else read_export_lines
     if args.command == "merge":
         merge_export(spark, reader(spark, args.export), read_store(spark, args.store_dir), args.store_dir).show()
+    elif args.command == "update":
+        update_reports(spark, reader(spark, args.export), args.store_dir, args.store_dir).show()
+    elif args.command == "share":
+        share_store(spark, read_store(spark, args.store_dir), args.out_dir).show()
     elif args.command == "repair":
         repair_store(spark, read_store(spark, args.store_dir), args.store_dir).show()
     elif args.command == "tables":

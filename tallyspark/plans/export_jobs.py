@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import export as export_ops
 from tallyspark.operators import customers, export_audit, item_prices, normalize, quarantine, reports
-from tallyspark.plans import load, merge, repair
+from tallyspark.plans import load, merge, repair, share, update
 from tallyspark.session import checkpoint_root
 from tallyspark.sources.export import read_export_lines
 from tallyspark.sources.staging import staging_scope
@@ -216,6 +216,16 @@ def sales_at_item_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def update_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the export into the stored tables of the same folder and update the nine standard reports."""
+    return update.update_reports(spark, lines_of(spark, data_dir), data_dir, output_dir(spark, "update_reports", data_dir))
+
+
+def share_store(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Copy the stored tables without customers' names and addresses; the copied customers."""
+    return share.share_store(spark, read_store(spark, data_dir), output_dir(spark, "share_store", data_dir), secret)
+
+
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nine standard reports of the stored tables in ``data_dir``; one row count per report."""
     return load.refresh_reports(spark, data_dir, output_dir(spark, "refresh_reports", data_dir))

@@ -124,6 +124,11 @@ STANDARD_REPORTS: dict[str, Callable[[SalesTables], DataFrame]] = {
 }
 
 
+def write_reports(spark: SparkSession, tables: SalesTables, folder: str) -> None:
+    """Write every standard report as its own table into ``folder``."""
+    _run_together(spark, [(_write, report(tables), table_path(folder, name)) for name, report in STANDARD_REPORTS.items()])
+
+
 def refresh_reports(spark: SparkSession, store_dir: str, out_dir: str) -> DataFrame:
     """Write every standard report under ``out_dir``; returns ReportName, RowCount.
 
@@ -136,9 +141,7 @@ def refresh_reports(spark: SparkSession, store_dir: str, out_dir: str) -> DataFr
         tables.is_small(REGION)
         # The reports are independent: submit their jobs together so the
         # cluster stays busy while each waits on its small final stages.
-        _run_together(spark, [
-            (_write, report(tables), table_path(out_dir, name)) for name, report in STANDARD_REPORTS.items()
-        ])
+        write_reports(spark, tables, out_dir)
     parts = []
     for name in STANDARD_REPORTS:
         path = table_path(out_dir, name)

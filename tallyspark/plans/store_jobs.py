@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.model import SalesTables
-from tallyspark.operators import adhoc, approx, companions, customers, integrity, misspellings, quality, reports
+from tallyspark.operators import adhoc, approx, companions, customers, forecast, integrity, misspellings, quality, reports
 from tallyspark.plans.export_jobs import output_dir
 from tallyspark.sources.store import read_store, table_path
 
@@ -96,6 +96,7 @@ customer_cohort_retention = over_store(customers.customer_cohort_retention)
 customer_rfm_scores = over_store(customers.customer_rfm_scores)
 customer_misspellings = over_store(misspellings.customer_misspellings)
 product_companions = over_store(companions.product_companions)
+product_demand_forecast = over_store(forecast.product_demand_forecast)
 
 
 def sales_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:

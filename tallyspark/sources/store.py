@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def _last_published(spark: SparkSession, root: str) -> int | None:
+def last_published(spark: SparkSession, root: str) -> int | None:
     """The number of the last published set under ``root``, None if there is none."""
     try:
         published = spark.read.schema("number long").parquet(f"{root.rstrip('/')}/published")
@@ -49,7 +49,7 @@ def _set_path(root: str, number: int) -> str:
 @contextmanager
 def new_set(spark: SparkSession, root: str) -> Iterator[str]:
     """A folder for a new set of tables, published when the block ends without an error."""
-    last = _last_published(spark, root)
+    last = last_published(spark, root)
     number = 0 if last is None else last + 1
     yield _set_path(root, number)
     spark.range(number, number + 1, numPartitions=1).toDF("number").write.mode("append").parquet(
@@ -59,7 +59,7 @@ def new_set(spark: SparkSession, root: str) -> Iterator[str]:
 
 def store_folder(spark: SparkSession, root: str) -> str:
     """The folder of the tables in use under ``root``: the last published set, or ``root`` itself."""
-    last = _last_published(spark, root)
+    last = last_published(spark, root)
     return root if last is None else _set_path(root, last)
 
 
@@ -83,6 +83,6 @@ def write_store(tables: SalesTables, root: str) -> dict[str, str]:
     A ``root`` with published sets is refused, as readers would not see these tables.
     """
     frames = tables.frames()
-    if _last_published(next(iter(frames.values())).sparkSession, root) is not None:
+    if last_published(next(iter(frames.values())).sparkSession, root) is not None:
         raise ValueError(f"{root} holds published sets of tables; write to another folder")
     return {name: write_table(df, root, name) for name, df in frames.items()}
