@@ -7,21 +7,21 @@ a lost executor costs at most one stage, and stages can be rerun on their own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.llm.benchmark_overlap import remove_benchmark_passages
 from tallyspark.llm.near_duplicates import near_duplicate_groups
 from tallyspark.llm.packing import pack_documents
 from tallyspark.llm.repeated_passages import remove_earlier_passages
 from tallyspark.llm.token_ids import tokenizer_file
-from tallyspark.llm.toxicity import fit_toxicity, toxic_passages
+from tallyspark.llm.toxicity import fit_toxicity, toxicity_score
 from tallyspark.sources.staging import stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without those that are more likely toxic than not."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    toxic = toxic_passages(docs, model).filter("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return docs.filter(toxicity_score(F.col("text"), model) < 0.5)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
