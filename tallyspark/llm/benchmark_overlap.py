@@ -184,5 +184,6 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int =
             kept.append(b"".join([*pieces, data[at:]]).decode())
         return pd.Series(kept, dtype=object)
 
-    joined = docs.join(found.select("doc_id", F.col("spans").alias("_spans")), "doc_id", "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut("text", "_spans"))).select(docs.columns)
+    joined = docs.alias("d").join(found.select("doc_id", "spans").alias("f"), F.col("d.doc_id") == F.col("f.doc_id"), "left")
+    text = F.when(F.col("f.spans").isNull(), F.col("d.text")).otherwise(cut("d.text", "f.spans"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])

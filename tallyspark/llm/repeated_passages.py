@@ -289,7 +289,9 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     lose nothing, null ones too, stay as they are.
     """
     found = earlier_passages(docs, whole_characters=True).filter("n_removed > 0").select(
-        F.col("doc_id").alias("_id"), F.col("kept").cast("string").alias("_kept")
+        "doc_id", F.col("kept").cast("string").alias("kept")
     )
-    joined = docs.join(found, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("text", F.coalesce("_kept", "text")).select(docs.columns)
+    joined = docs.alias("d").join(found.alias("f"), F.col("d.doc_id") == F.col("f.doc_id"), "left")
+    return joined.select(*[
+        F.coalesce("f.kept", "d.text").alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns
+    ])

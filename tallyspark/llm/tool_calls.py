@@ -88,11 +88,11 @@ def argument_problems(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     in Spark's names (STRING, BIGINT, DOUBLE, BOOLEAN, ARRAY, OBJECT).
     """
     value = F.try_parse_json("arguments")
-    given = calls.select("call", "tool", F.from_json("arguments", "map<string,string>").alias("_given"), value.alias("_value"))
-    names = given.select("call", "tool", F.explode(F.map_keys("_given")).alias("parameter"), "_value")
+    given = calls.select("call", "tool", F.from_json("arguments", "map<string,variant>").alias("_given"), value.alias("_value"))
+    names = given.select("call", "tool", F.explode("_given").alias("parameter", "_argument"))
     typed = names.select(
         "call", "tool", "parameter",
-        F.regexp_extract(F.schema_of_variant(F.try_variant_get("_value", F.concat(F.lit("$['"), "parameter", F.lit("']")), "variant")), r"^\w+", 0).alias("found"),
+        F.regexp_extract(F.schema_of_variant("_argument"), r"^\w+", 0).alias("found"),
     )
     known = schemas.select("tool").distinct()
     wrong = typed.join(schemas, ["tool", "parameter"], "left").filter("type IS NULL OR type <> found").select(
