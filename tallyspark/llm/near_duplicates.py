@@ -4,20 +4,22 @@ One hash function orders the shingles of every document.  A document's sketch
 holds its k smallest hashes, so the sketch of a union can be read off two
 sketches, and the shared part of it estimates their similarity.
 
-The inverted lists are keyed by runs of four consecutive sketch values.  Two
-documents alike enough to be linked share such runs (with similarity 0.85 the
-odds that all 61 runs of a sketch differ are below one in a million; sets no
-larger than a sketch always share one).  A list is kept in the order of the
-values that follow the run, so that its most similar documents lie side by
-side.  Neighbours are compared first, then all with the member that is in most
-lists, often the original of the others.  That joins most groups with few
-comparisons.  In lists whose documents are still in several groups, every
-document outside the largest one then meets all others, a bounded number of
-pairs at a time, so no pair of a list is left out.
-
-Candidates pass three tests: they must still be apart in the groups found so
-far, their union sketch must not rule them out, and their full shingle sets
-must be similar enough.
+Two documents alike enough to be linked share a known part of their sketches.
+With the values in one order for all documents, from rare to common, they
+therefore share one of the rarest few, and only those enter the inverted lists.
+Passages that many documents have in common stay out of the lists, unless a
+document consists of little else.
+
+Lists whose documents overlap are brought together under the document that is
+in most of them.  Within such a cluster, longer sketches are compared a block
+at a time: overlaps are counted for a whole block, and only pairs that may be
+linked leave the task.  The first pass keeps one likely partner for each
+document, which joins most groups.  The second keeps every possible pair that
+is still apart, so no link between groups is lost.  Sketches that hold whole
+sets decide at once; other pairs are confirmed on their full shingle sets.
+
+The work on a cluster grows with the square of its different texts, divided
+over tasks of a fixed size; the rows that leave them don't.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.words import WHITE_SPACE, mix, shingle_sets, split_words, text_slices
@@ -35,20 +38,19 @@ from tallyspark.operators.components import connected_components
 from tallyspark.sources.staging import stage
 
 SKETCH = 64
-RUN = 4
-TAIL = 8
-NEIGHBOURS = 2
-BLOCK_PAIRS = 1 << 22
+LONG_SKETCH = 512
+BLOCK = 512
+COLUMNS = 1 << 13
 # Sketches of documents at the threshold share fewer values than this in about
 # one case of a million: five standard deviations below the mean.
 DEVIATIONS = 5.0
 
 
-def shingle_sketches(docs: DataFrame, size: int = 5) -> DataFrame:
+def shingle_sketches(docs: DataFrame, size: int = 5, length: int = SKETCH) -> DataFrame:
     """``(doc_id, n_shingles, set_a, set_b, sketch)`` of each document's text.
 
     ``set_a`` and ``set_b`` together identify the shingle set; ``sketch`` holds
-    its smallest hashes in order, eight bytes each.
+    its ``length`` smallest hashes in order, eight bytes each.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +64,7 @@ def shingle_sketches(docs: DataFrame, size: int = 5) -> DataFrame:
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(sums[:, 0]),
                         pa.array(sums[:, 1]),
-                        pa.array([s[:SKETCH].tobytes() for s in sets], pa.binary()),
+                        pa.array([s[:length].tobytes() for s in sets], pa.binary()),
                     ],
                     ["doc_id", "n_shingles", "set_a", "set_b", "sketch"],
                 )
@@ -72,100 +74,138 @@ def shingle_sketches(docs: DataFrame, size: int = 5) -> DataFrame:
     )
 
 
-def sketch_runs(sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a sketch's runs, and the values after each run as a sort order.
+def _least_shared(similarity: float, length: int) -> float:
+    """The part of a union's sketch that documents of this similarity share, at the least."""
+    return similarity - DEVIATIONS * (similarity * (1 - similarity) / length) ** 0.5
+
+
+def _values(sketches: DataFrame) -> DataFrame:
+    """``(value, doc_id, size)`` for each value of each sketch of ``size`` values."""
 
-    A sketch that is not full is a whole set; its runs continue at its start.
-    """
-    n = len(sketch)
-    if n < SKETCH:
-        follow = np.resize(sketch, n + RUN + TAIL)
-        count = n
-    else:
-        follow = np.concatenate([sketch, np.zeros(TAIL, np.uint64)])
-        count = n - RUN + 1
-    key = np.zeros(count, np.uint64)
-    for k in range(RUN):
-        key = mix(key ^ follow[k : k + count])
-    tail = np.zeros(count, np.uint64)
-    for k in range(RUN, RUN + TAIL):
-        tail = (tail << np.uint64(8)) | (follow[k : k + count] & np.uint64(255))
-    return key.view(np.int64), tail.view(np.int64)
-
-
-def _postings(sketches: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for at in range(0, len(ids), 2000):
-                rows = batch.column(1).slice(at, 2000).to_pylist()
-                runs = [sketch_runs(np.frombuffer(x, np.uint64)) for x in rows]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate([r[0] for r in runs])),
-                        pa.array(np.concatenate([r[1] for r in runs])),
-                        pa.array(np.repeat(ids[at : at + 2000], [len(r[0]) for r in runs])),
-                    ],
-                    ["key", "tail", "doc_id"],
-                )
+            sizes = pc.binary_length(batch.column(1)).to_numpy() // 8
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int64)),
+                    pa.array(np.repeat(batch.column(0).to_numpy(), sizes)),
+                    pa.array(np.repeat(sizes, sizes).astype(np.int32)),
+                ],
+                ["value", "doc_id", "size"],
+            )
 
-    return sketches.select("doc_id", "sketch").mapInArrow(run, "key long, tail long, doc_id long")
+    return sketches.select("doc_id", "sketch").mapInArrow(run, "value long, doc_id long, size int")
 
 
-def _lists(postings: DataFrame) -> DataFrame:
-    """Sorted postings of lists with several documents, each with its predecessors.
+def _lists(sketches: DataFrame, similarity: float) -> DataFrame:
+    """Inverted lists ``(value, doc_id)`` of the rarest values of each sketch.
 
-    A list may be cut between two partitions, so the first and last posting of
-    each partition also come paired with themselves.
+    Of m values, documents of this similarity share at least s; so one of the
+    m - s + 1 that come first in any common order is shared, too.
     """
+    values = _values(sketches)
+    shared = values.groupBy("value").count().filter("count > 1")
+    own = Window.partitionBy("doc_id")
+    placed = values.join(shared, "value").select(
+        "value", "doc_id", "size",
+        # Values of this document alone come before all others.
+        (F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("count", "value"))).alias("_place"),
+    )
+    least = F.ceil(F.col("size") * F.lit(_least_shared(similarity, SKETCH)))
+    return placed.filter(F.col("_place") <= F.col("size") - least + 1).select("value", "doc_id")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((2, 0), np.int64)
-        for batch in batches:
-            if not held.shape[1] and len(batch):
-                yield alone(batch.column(0)[0].as_py(), batch.column(2)[0].as_py())
-            # A list may go on in the next batch.
-            rows = np.concatenate([held, [batch.column(0).to_numpy(), batch.column(2).to_numpy()]], 1)
-            yield from found(rows, held.shape[1])
-            held = rows[:, -NEIGHBOURS:]
-        if held.shape[1]:
-            yield alone(*held[:, -1].tolist())
-
-    def alone(key: int, doc_id: int) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (key, doc_id, doc_id)], ["key", "a", "b"])
-
-    def found(rows: np.ndarray, fresh: int) -> Iterator[pa.RecordBatch]:
-        keys, ids = rows
-        for k in range(1, NEIGHBOURS + 1):
-            same = np.flatnonzero(keys[k:] == keys[:-k])
-            same = same[same + k >= fresh]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[same]), pa.array(ids[same + k]), pa.array(ids[same])],
-                ["key", "a", "b"],
-            )
 
-    return postings.mapInArrow(run, "key long, a long, b long")
+def _clusters(lists: DataFrame) -> DataFrame:
+    """``(hub, doc_id)``: documents of the lists in which ``hub`` is the one with most lists."""
+    known = lists.groupBy("doc_id").count()
+    hubs = lists.join(known, "doc_id").groupBy("value").agg(
+        F.max_by("doc_id", F.struct("count", -F.col("doc_id"))).alias("hub")
+    )
+    return lists.join(hubs, "value").select("hub", "doc_id").distinct()
+
 
+def _held(sets: list[np.ndarray], values: np.ndarray) -> np.ndarray:
+    """One row for each set, one column for each of the sorted ``values``: 1 where it is held."""
+    found = np.concatenate(sets)
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = np.minimum(np.searchsorted(values, found), len(values) - 1)
+    hit = values[place] == found
+    held = np.zeros((len(sets), len(values)), np.float32)
+    held[rows[hit], place[hit]] = 1
+    return held
 
-def _estimated(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Pairs whose union sketch does not rule out ``similarity``."""
-    spread = DEVIATIONS * (similarity * (1 - similarity) / SKETCH) ** 0.5
 
-    @F.pandas_udf("boolean")
-    def possible(left: pd.Series, right: pd.Series) -> pd.Series:
-        found = []
-        for x, y in zip(left, right, strict=True):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both, times = np.unique(np.concatenate([x, y]), return_counts=True)
-            found.append((times[:SKETCH] == 2).mean() >= similarity - spread)
-        return pd.Series(found, dtype=bool)
+def sketch_overlaps(
+    left: list[np.ndarray], right: list[np.ndarray], left_whole: np.ndarray, right_whole: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Shared values and size of the union sketch, for each pair of two lists of sketches.
 
-    left = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("_left"), F.col("n_shingles").alias("_m"))
-    right = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("_right"), F.col("n_shingles").alias("_n"))
-    sized = pairs.join(left, "a").join(right, "b").filter(
-        F.least("_m", "_n") >= similarity * F.greatest("_m", "_n") - 1e-6
+    A union is known up to the end of the shorter-reaching sketch; a sketch
+    that is a whole set reaches to the end.
+    """
+    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(common), COLUMNS):
+        some = common[at : at + COLUMNS]
+        shared += _held(left, some) @ _held(right, some).T
+    end = np.uint64(2**64 - 1)
+    ends = [
+        np.array([end if w else s[-1] for s, w in zip(sets, whole, strict=True)], np.uint64)
+        for sets, whole in ((left, left_whole), (right, right_whole))
+    ]
+    union = np.array([np.searchsorted(s, ends[1], "right") for s in left])
+    union = union + np.array([np.searchsorted(s, ends[0], "right") for s in right]).T
+    return shared, union - shared
+
+
+def _possible_links(clusters: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
+    """Pairs ``(a, b, sure)`` within clusters whose documents are in different groups.
+
+    With ``all_pairs``, every pair that its sketches don't rule out; otherwise
+    one likely partner for each document in each block.  ``sure`` marks pairs
+    that were decided on whole sets.
+    """
+    least = 100 * _least_shared(percent / 100, LONG_SKETCH)
+
+    def run(table: pa.Table) -> pa.Table:
+        sides = []
+        for name in ("first", "second"):
+            rows = table.filter(pc.equal(table["block"], table[name]))
+            sides.append((
+                *(rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles")),
+                [np.frombuffer(x, np.uint64) for x in rows["sketch"].to_pylist()],
+            ))
+        (a, a_group, m, left), (b, b_group, n, right) = sides
+        if not len(a) or not len(b):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "sure": pa.array([], pa.bool_())})
+        whole = (m <= LONG_SKETCH)[:, None] & (n <= LONG_SKETCH)
+        shared, union = sketch_overlaps(left, right, m <= LONG_SKETCH, n <= LONG_SKETCH)
+        found = 100 * shared >= np.where(whole | (not all_pairs), percent, least) * union
+        found &= a_group[:, None] != b_group
+        found &= 100 * np.minimum(m[:, None], n) >= percent * np.maximum(m[:, None], n)
+        if all_pairs:
+            i, j = np.nonzero(found)
+        else:
+            # The partner with most likely links, so that few documents join many.
+            i = np.concatenate([(found * found.sum(1)[:, None]).argmax(0), np.arange(len(a))])
+            j = np.concatenate([np.arange(len(b)), (found * found.sum(0)).argmax(1)])
+            i, j = i[found[i, j]], j[found[i, j]]
+        return pa.table({"a": np.maximum(a[i], b[j]), "b": np.minimum(a[i], b[j]), "sure": whole[i, j]})
+
+    placed = clusters.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "hub", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    return sized.filter(possible("_left", "_right")).select("a", "b")
+    mixed = placed.groupBy("hub").agg(
+        F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("component").alias("_least"), F.max("component").alias("_most")
+    ).filter("_least < _most").select("hub", "blocks")
+    dealt = placed.join(mixed, "hub").join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), "blocks")
+    ).withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.select(
+        "hub", F.least("block", "_other").alias("first"), F.greatest("block", "_other").alias("second"),
+        "block", "doc_id", "component", "n_shingles", "sketch",
+    )
+    return dealt.groupBy("hub", "first", "second").applyInArrow(run, "a long, b long, sure boolean").distinct()
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, size: int) -> DataFrame:
@@ -189,44 +229,6 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, size: int) -> Da
     return texts.filter(similar("_left", "_right")).select("a", "b")
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose documents are in different groups."""
-    sides = pairs.select("a", "b")
-    for side in ("a", "b"):
-        group = groups.select(F.col("node").alias(side), F.col("component").alias(f"_{side}"))
-        sides = sides.join(group, side, "left")
-    return sides.filter(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
-
-
-def _mixed_lists(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of lists with several groups: ``(key, doc_id, component, size, outside)``.
-
-    ``size`` counts the list's members; ``outside`` marks those that are not in
-    its largest group.  Of two documents in different groups one is outside.
-    """
-    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    mixed = placed.groupBy("key", "component").count().groupBy("key").agg(
-        F.max_by("component", F.struct("count", "component")).alias("_largest"),
-        F.sum("count").alias("size"), F.count("*").alias("_groups"),
-    ).filter("_groups > 1")
-    return placed.join(mixed, "key").select(
-        "key", "doc_id", "component", "size", (F.col("component") != F.col("_largest")).alias("outside")
-    )
-
-
-def _block_pairs(mixed: DataFrame, block: int, blocks: int) -> DataFrame:
-    """Pairs of the outside documents of one block with those that no earlier block paired them with."""
-    number = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
-    hubs = mixed.filter(F.col("outside") & (number == block)).select(
-        "key", F.col("doc_id").alias("_hub"), F.col("component").alias("_component")
-    )
-    others = mixed.filter(~F.col("outside") | (number >= block)).select("key", "doc_id", "component")
-    met = others.join(hubs, (others["key"] == hubs["key"]) & (F.col("component") != F.col("_component")))
-    return met.select(F.greatest("doc_id", "_hub").alias("a"), F.least("doc_id", "_hub").alias("b")).distinct()
-
-
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """The near-duplicate group of each document.
 
@@ -249,57 +251,22 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
         F.col("n_shingles") * (100 - percent) >= percent
     )
     distinct = stage(distinct.select("doc_id", "n_shingles", "sketch"), "distinct")
-    postings = _postings(distinct)
-    parts = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = postings.repartitionByRange(parts, "key", "tail", "doc_id").sortWithinPartitions(
-        "key", "tail", "doc_id"
-    )
-    lists = stage(_lists(ordered), "lists")
-    members = lists.select("key", F.col("a").alias("doc_id")).union(lists.select("key", "b"))
-    members = stage(members.distinct(), "members")
-
-    # Each document's closest relative first: most others are then in its group.
-    pairs = lists.filter("a <> b").groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    pairs = stage(pairs.agg(F.count("*").alias("lists")), "pairs")
-    tried = pairs.groupBy("a").agg(F.max_by("b", "lists").alias("b"))
-    # Only documents in some list are ever compared, so their texts are set aside once.
-    listed = members.select("doc_id").distinct()
+    clusters = _clusters(stage(_lists(distinct, percent / 100), "lists"))
+    clusters = stage(clusters, "clusters")
+
+    # Only documents of some cluster are ever compared, so their texts are set aside once.
+    listed = clusters.filter("hub <> doc_id")
+    listed = listed.select("doc_id").union(listed.select("hub")).distinct()
     docs = stage(docs.select("doc_id", "text").join(listed, "doc_id", "left_semi"), "texts")
-    confirm = lambda pairs: stage(
-        _confirmed(_estimated(pairs, distinct, percent / 100), docs, percent, size), "confirmed"
-    )
-    links = confirm(tried)
+    longer = stage(shingle_sketches(docs, size, LONG_SKETCH), "longer")
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
     groups = connected_components(links)
-    links = links.unionByName(confirm(_apart(pairs, groups).join(tried, ["a", "b"], "left_anti")))
-    groups = connected_components(links)
-    tried = pairs.select("a", "b")
-
-    # Copies may resemble their original only, and not lie beside it in a long list.
-    # Its runs are shared by most of them, so it is in more lists than they are.
-    known = members.groupBy("doc_id").count()
-    hubs = members.join(known, "doc_id").groupBy("key").agg(
-        F.max_by("doc_id", F.struct("count", -F.col("doc_id"))).alias("hub")
-    )
-    met = members.join(hubs, "key").filter("doc_id <> hub").select(
-        F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")
-    ).distinct()
-    met = stage(_apart(met, groups).join(tried, ["a", "b"], "left_anti"), "met")
-    more, tried = confirm(met), tried.unionByName(met)
-    if not more.isEmpty():
-        links = links.unionByName(more)
+    for all_pairs in (False, True):
+        found = stage(_possible_links(clusters, groups, longer, percent, all_pairs), "found")
+        links = links.union(found.filter("sure").select("a", "b"))
+        links = stage(links.union(_confirmed(found.filter("not sure"), docs, percent, size)), "links")
         groups = connected_components(links)
 
-    # All other pairs of documents that are still apart.
-    mixed = stage(_mixed_lists(members, groups), "mixed")
-    rows = mixed.filter("outside").agg(F.sum("size")).first()[0] or 0
-    blocks = -(-rows // max(BLOCK_PAIRS, 4 * members.count())) if rows else 0
-    for block in range(blocks):
-        met = stage(_apart(_block_pairs(mixed, block, blocks), groups).join(tried, ["a", "b"], "left_anti"), "met")
-        more = confirm(met)
-        if not more.isEmpty():
-            links = stage(links.unionByName(more), "links")
-            groups = connected_components(links)
-
     named = sketches.select("doc_id", *same_set).join(firsts, same_set, "left")
     named = named.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
     component = F.coalesce("component", "first_id", "doc_id")

@@ -95,7 +95,7 @@ def test_original_in_the_middle_is_found_by_copies_that_resemble_nothing_else(sp
 
 
 def test_every_pair_of_a_list_is_compared(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_PAIRS", 1)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
     pick = random.Random(9)
     base = [f"w{k}" for k in range(150)]
     texts = []
