@@ -256,7 +256,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
 
     # Only documents of some cluster are ever compared, so their texts are set aside once.
     listed = clusters.filter("hub <> doc_id")
-    listed = listed.select("doc_id").union(listed.select("hub")).distinct()
+    # Written first, so that Spark knows how few they are before it moves any text.
+    listed = stage(listed.select("doc_id").union(listed.select("hub")).distinct(), "listed")
     docs = stage(docs.select("doc_id", "text").join(listed, "doc_id", "left_semi"), "texts")
     longer = stage(shingle_sketches(docs, size, LONG_SKETCH), "longer")
     links = docs.sparkSession.createDataFrame([], "a long, b long")
