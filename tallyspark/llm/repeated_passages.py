@@ -19,6 +19,8 @@ The texts are dealt out once; all steps read that one exchange.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +33,7 @@ GRAM = 24
 STARTS = LENGTH - GRAM + 1  # strings that can hold one anchor
 WIDTH = STARTS - 1 + LENGTH  # bytes around an anchor that those strings cover
 GROUP_BYTES = 2 << 20
+PIECE_BYTES = 2 << 20  # of a text at a time, below the 2^24 places that fit beside a hash
 LINK = "shard long, bucket long, docs binary, data binary"
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -38,37 +41,39 @@ _PLACE = np.uint64((1 << 24) - 1)
 class Contexts:
     """The runs of strings with one anchor in a shard's texts, and their anchors."""
 
-    def __init__(self, column: pa.Array, buckets: int):
+    def __init__(self, column: pa.Array, buckets: int, piece: int = PIECE_BYTES):
         self.texts = next(text_slices(column, 1 << 60))
-        data, bounds, n = self.texts.data, self.texts.bounds, len(self.texts.data)
-        self.doc = self.first = self.last = self.anchor = np.zeros(0, np.int64)
-        self.key = np.zeros(0, np.uint64)
-        if n < LENGTH:
-            return
-        at = np.arange(n - GRAM + 1)
+        # Pieces overlap, so that each string lies whole in one.
+        found = [self._piece(at, piece) for at in range(0, len(self.texts.data) - LENGTH + 1, piece)]
+        found.append((*[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64)))
+        self.first, self.last, self.anchor, gram = (np.concatenate(x) for x in zip(*found, strict=True))
+        self.doc = np.searchsorted(self.texts.bounds, self.first, "right") - 1
+        self.key = gram % np.uint64(buckets) << np.uint64(32) | gram >> np.uint64(32)
+
+    def _piece(self, begin: int, size: int) -> tuple[np.ndarray, ...]:
+        """First and last string, anchor and its hash, of the runs among ``size`` strings."""
+        data, bounds = self.texts.data[begin : begin + size + LENGTH - 1], self.texts.bounds[1:-1]
+        at = np.arange(len(data) - GRAM + 1)
         grams = span_hashes(data, at, at + GRAM)
-        least = grams & ~_PLACE | at.astype(np.uint64) & _PLACE
+        least = grams & ~_PLACE | at.astype(np.uint64)
         span = 1
         while 2 * span <= STARTS:
             least = np.minimum(least[:-span], least[span:])
             span *= 2
         if span < STARTS:
             least = np.minimum(least[: span - STARTS], least[STARTS - span :])
-        start = np.arange(len(least))
-        anchor = start + ((least & _PLACE).astype(np.int64) - start & int(_PLACE))
+        anchor = (least & _PLACE).astype(np.int64)
         change = np.zeros(len(least) + 1, np.int64)  # strings that reach into the next text
-        np.add.at(change, np.clip(bounds[1:-1] - LENGTH + 1, 0, len(least)), 1)
-        np.subtract.at(change, np.clip(bounds[1:-1], 0, len(least)), 1)
+        near = bounds[np.searchsorted(bounds, begin) : np.searchsorted(bounds, begin + len(data))] - begin
+        np.add.at(change, np.clip(near - LENGTH + 1, 0, len(least)), 1)
+        np.subtract.at(change, np.clip(near, 0, len(least)), 1)
         whole = np.cumsum(change[:-1]) == 0
         new = np.append(True, (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1]))
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(least)) - 1
-        valid = whole[first]
-        self.first, self.last = first[valid], last[valid]
-        self.anchor = anchor[self.first]
-        self.doc = np.searchsorted(bounds, self.first, "right") - 1
-        gram = grams[self.anchor]
-        self.key = gram % np.uint64(buckets) << np.uint64(32) | gram >> np.uint64(32)
+        first, last = first[whole[first]], last[whole[first]]
+        anchor = anchor[first]
+        return begin + first, begin + last, begin + anchor, grams[anchor]
 
     def select(self, rows: np.ndarray) -> None:
         for name in ("doc", "first", "last", "anchor", "key"):
@@ -148,15 +153,17 @@ def _joined(table: pa.Table, column: str, dtype: type) -> tuple[np.ndarray, np.n
 
 
 def earlier_passages(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
-    """``(doc_id, n_bytes, n_removed, n_spans, kept)`` of each document.
+    """``(doc_id, text_hash, n_bytes, n_removed, n_spans, kept)`` of each document.
 
     ``docs`` has an integer ``doc_id`` and a string ``text``.  Removed is each
     byte inside a string of 50 bytes that also starts in a document with a
     smaller id, judged on the input; ``kept`` are the other bytes, with
     ``whole_characters`` without those of characters that lose a byte, so that
-    they are a valid string.  Null texts are empty.  Rows that share an id never match each other.
+    they are a valid string.  Null texts are empty.  Rows that share an id never
+    match each other; ``text_hash`` tells them apart.  An empty table gives no
+    rows.  Long texts are searched in pieces, but each is held whole by one task.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_hash"))
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
@@ -237,7 +244,7 @@ def earlier_passages(docs: DataFrame, whole_characters: bool = False) -> DataFra
     def cut(group: pa.Table, links: pa.Table) -> pa.Table:
         texts = next(text_slices(group.column("text"), 1 << 60))
         ids = group.column("doc_id").to_numpy()
-        gone = np.zeros(len(texts.data) + 1, np.int64)
+        gone = np.zeros(len(texts.data) + 1, np.int32)
         is_mark = links.column("bucket").to_numpy() < 0
         if len(links) and not is_mark.all():
             found = flagged(group, links.filter(pa.array(~is_mark)))
@@ -257,19 +264,22 @@ def earlier_passages(docs: DataFrame, whole_characters: bool = False) -> DataFra
                 start = start[hit & (found.first <= start) & (start <= found.last)]
                 np.add.at(gone, start, 1)
                 np.subtract.at(gone, start + LENGTH, 1)
-        gone = np.cumsum(gone[:-1]) > 0
+        gone = np.cumsum(gone[:-1], dtype=np.int32) > 0
         edge = np.zeros(len(gone) + 1, bool)
         edge[texts.bounds] = True
         spans = gone & (np.append(True, ~gone[:-1]) | edge[:-1]) if len(gone) else gone
-        per_text = lambda x: pa.array(np.diff(np.append(0, np.cumsum(x))[texts.bounds]).astype(np.int64))
+        per_text = lambda x: np.array([np.count_nonzero(x[a:b]) for a, b in itertools.pairwise(texts.bounds)], np.int64)
         if whole_characters and gone.any():
-            character = np.cumsum((texts.data & 0xC0) != 0x80) - 1
-            gone = (np.bincount(character, gone) > 0)[character]
-        ends = np.append(0, np.cumsum(~gone))[texts.bounds].astype(np.int32)
+            inner = (texts.data[1:] & 0xC0) == 0x80  # bytes that continue a character, of four at most
+            for _ in range(3):
+                gone[:-1] |= gone[1:] & inner
+            for _ in range(3):
+                gone[1:] |= gone[:-1] & inner
+        ends = np.append(0, np.cumsum(per_text(~gone))).astype(np.int32)
         kept_bytes = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(texts.data[~gone])])
         return pa.table(
-            [group.column("doc_id"), pa.array(np.diff(texts.bounds)), per_text(gone), per_text(spans), kept_bytes],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+            [group.column("doc_id"), group.column("text_hash"), pa.array(np.diff(texts.bounds)), pa.array(per_text(gone)), pa.array(per_text(spans)), kept_bytes],
+            ["doc_id", "text_hash", "n_bytes", "n_removed", "n_spans", "kept"],
         )
 
     by_shard = lambda table: table.groupBy("shard")
@@ -278,7 +288,7 @@ def earlier_passages(docs: DataFrame, whole_characters: bool = False) -> DataFra
     around = by_shard(dealt).cogroup(by_shard(known)).applyInArrow(contexts, LINK)
     found = around.groupBy("bucket").applyInArrow(marks, LINK)
     return by_shard(dealt).cogroup(by_shard(known.unionByName(found))).applyInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+        cut, "doc_id long, text_hash long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
 
@@ -286,12 +296,13 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with those passages taken out of ``text``; other columns stay.
 
     A character of which only a part would stay goes as a whole.  Texts that
-    lose nothing, null ones too, stay as they are.
+    lose nothing, null ones too, stay as they are, and so do repeated rows.
     """
     found = earlier_passages(docs, whole_characters=True).filter("n_removed > 0").select(
-        "doc_id", F.col("kept").cast("string").alias("kept")
-    )
-    joined = docs.alias("d").join(found.alias("f"), F.col("d.doc_id") == F.col("f.doc_id"), "left")
+        "doc_id", "text_hash", F.col("kept").cast("string").alias("kept")
+    ).dropDuplicates(["doc_id", "text_hash"])
+    same = F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.xxhash64("d.text") == F.col("f.text_hash"))
+    joined = docs.alias("d").join(found.alias("f"), same, "left")
     return joined.select(*[
         F.coalesce("f.kept", "d.text").alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns
     ])

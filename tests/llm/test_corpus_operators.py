@@ -132,6 +132,46 @@ def test_repeated_passages(rows, docs):
     assert all(cut[i] == (t if not expected[i][1] else expected[i][3].decode("utf-8", "ignore")) for i, t in rows)
 
 
+def test_long_texts_are_searched_in_pieces():
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("ab "), 7)) for _ in range(9)]
+    texts = pa.array(["".join(rng.choice(words, n)) for n in (900, 3, 0, 40, 700)])
+    whole, cut = repeated_passages.Contexts(texts, 4), repeated_passages.Contexts(texts, 4, piece=97)
+
+    def strings(found):
+        data = found.texts.data.tobytes()
+        places = {}
+        for a, b, anchor, doc in zip(found.first, found.last, found.anchor, found.doc, strict=True):
+            for start in range(a, b + 1):
+                assert start not in places and found.texts.bounds[doc] <= start <= found.texts.bounds[doc + 1] - 50
+                places[start] = (data[start : start + 50], anchor - start)
+        return places
+
+    pieces = strings(cut)
+    assert pieces.keys() == strings(whole).keys()
+    for found in (strings(whole), pieces):
+        # Equal strings have their anchor at the same place.
+        assert len(set(found.values())) == len({text for text, _ in found.values()})
+
+
+def test_rows_that_share_an_id(spark):
+    # Made-up texts: one id on three rows, two of them equal, and items for several blocks.
+    item = [" ".join(f"{c}{k}" for k in range(12)) for c in "xyz"]
+    rows = [(1, f"start {item[0]} end"), (1, f"start {item[0]} end"), (1, f"other {item[1]} {item[2]}"), (2, "clean"), (None, item[0]), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(c, t) for c, t in zip("xyz", item, strict=True)], "item_id string, text string")
+    one, several = (
+        sorted(map(repr, benchmark_overlap.find_benchmark_passages(docs, bench, block_bytes=n).collect())) for n in (1 << 20, 30)
+    )
+    assert one == several and len(one) == len(rows)
+    cleaned = benchmark_overlap.remove_benchmark_passages(docs, bench).collect()
+    assert sorted(map(repr, [tuple(r) for r in cleaned])) == sorted(
+        map(repr, [(1, "start  end"), (1, "start  end"), (1, "other "), (2, "clean"), (None, ""), (2, None)])
+    )
+    later = spark.createDataFrame([(0, item[0] * 3), *rows], "doc_id long, text string")
+    assert repeated_passages.remove_earlier_passages(later).count() == len(rows) + 1
+
+
 def test_fm_index_finds_all_occurrences():
     text = np.random.default_rng(1).integers(1, 4, 500)
     phrases = np.array([[1, 2, -1], [3, 3, 3], [2, 1, 2], [9, 1, -1]])
