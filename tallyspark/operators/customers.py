@@ -5,14 +5,15 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyspark.functions.text import full_name
 from tallyspark.functions.values import amount, money
 from tallyspark.model import PRODUCT, SalesTables
-from tallyspark.operators.ids import assign_ids
+from tallyspark.operators.ids import count_before
+from tallyspark.sources.staging import stage
 
 
 def customer_cohort_retention(t: SalesTables) -> DataFrame:
@@ -33,24 +34,33 @@ def customer_cohort_retention(t: SalesTables) -> DataFrame:
     )
 
 
+def fifth(rows: DataFrame, column: str) -> Column:
+    """A score from 1 to 5 for the share of ``rows`` with a smaller value; equal values score alike.
+
+    Values are counted first, and only the least value of each score is
+    fetched, so rows don't move and a dominant value costs no more than others.
+    Rows without a value count as the smallest.
+    """
+    counts = count_before(rows.groupBy(column).agg(F.count("*").alias("_n")), column, "_n", "_lower")
+    total = counts.agg(F.sum("_n")).first()[0] or 1
+    scored = counts.filter(F.col(column).isNotNull()).groupBy(F.floor(5 * F.col("_lower") / F.lit(total)).alias("above"))
+    score = F.lit(1)
+    for above, least in sorted(tuple(r) for r in scored.agg(F.min(column)).collect()):
+        score = F.when(F.col(column) >= F.lit(least), 1 + above).otherwise(score)
+    return score.cast("int")
+
+
 def customer_rfm_scores(t: SalesTables) -> DataFrame:
     """Scores from 1 to 5 for how recently, how often and for how much each customer ordered."""
     lines = t.order_detail.join(t.side(PRODUCT, "productid", "productunitprice"), "productid")
-    scored = lines.groupBy(F.col("customerid").alias("CustomerID")).agg(
+    totals = stage(lines.groupBy(F.col("customerid").alias("CustomerID")).agg(
         F.max("orderdate").alias("LastOrderDate"), F.countDistinct("orderdate").alias("OrderDays"),
         F.sum(amount("productunitprice", "quantityordered")).alias("_spend"),
-    )
-    n = None
-    for score, column in (("Recency", "LastOrderDate"), ("Frequency", "OrderDays"), ("Monetary", "_spend")):
-        # The numbers in order of the column tell how many customers have less.
-        ranked = assign_ids(scored, [column], "_place")
-        n = ranked.count() if n is None else n
-        lower = ranked.groupBy(column).agg((F.min("_place") - 1).alias("_lower"))
-        scored = ranked.drop("_place").join(lower, column).withColumn(
-            score, (1 + F.floor(5 * F.col("_lower") / F.lit(max(n, 1)))).cast("int")
-        ).drop("_lower")
-    return scored.select(
-        "CustomerID", "LastOrderDate", "OrderDays", money("_spend", 2).alias("Spend"), "Recency", "Frequency", "Monetary"
+    ), "customer_values")
+    return totals.select(
+        "CustomerID", "LastOrderDate", "OrderDays", money("_spend", 2).alias("Spend"),
+        fifth(totals, "LastOrderDate").alias("Recency"), fifth(totals, "OrderDays").alias("Frequency"),
+        fifth(totals, "_spend").alias("Monetary"),
     )
 
 

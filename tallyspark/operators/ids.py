@@ -57,6 +57,21 @@ def assign_ids(df: DataFrame, order: list[Column | str], id_col: str) -> DataFra
     return numbered.drop("_rowpos", "_part", "_idx", "_offset")
 
 
+def count_before(counts: DataFrame, column: str, n: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``n`` over the rows with a smaller ``column``; nulls come first.
+
+    ``counts`` has one row per value of ``column``, so that no range of values
+    is heavier than others however often one of them occurs.
+    """
+    placed = stage(counts.repartitionByRange(column).withColumn("_part", F.spark_partition_id()), "counts")
+    # One row per partition, as above.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.sum(n).alias("_n")).select("_part", F.sum("_n").over(earlier).alias("_offset"))
+    inside = F.sum(n).over(Window.partitionBy("_part").orderBy(column).rowsBetween(Window.unboundedPreceding, -1))
+    total = F.coalesce("_offset", F.lit(0)) + F.coalesce(inside, F.lit(0))
+    return placed.join(F.broadcast(offsets), "_part").select(*counts.columns, total.alias(name))
+
+
 def key_lookup(df: DataFrame, key: Column | str, id_col: str, key_name: str = "key") -> DataFrame:
     """Natural key to id; a key on several rows maps to its highest id."""
     key = F.col(key) if isinstance(key, str) else key

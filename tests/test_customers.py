@@ -18,6 +18,17 @@ def test_retention_and_scores(spark, sf001):
         assert_same_rows([tuple(r) for r in job(spark, sf001).collect()], expected)
 
 
+def test_scores_with_a_dominant_value(spark):
+    # Made-up values: most rows share one, some have none.
+    values = [7] * 600 + list(range(100)) + [None] * 20
+    rows = spark.createDataFrame([(v,) for v in values], "v int")
+    ranked = [-1 if v is None else v for v in values]
+    expected = {(v, 1 + 5 * sum(w < (-1 if v is None else v) for w in ranked) // len(values)) for v in set(values)}
+    assert {tuple(r) for r in rows.select("v", customers.fifth(rows, "v")).collect()} == expected
+    none = rows.filter("false")
+    assert none.select(customers.fifth(none, "v")).count() == 0
+
+
 def test_name_variants(spark):
     # Made-up names: one in three spellings, one with its accent decomposed.
     names = ["Ana Lor"] * 2 + ["ANA Lor"] * 2 + ["ana lor", "Zo\u00eb Fin", "Zoe\u0308 Fin", "Zoe Fin"]
