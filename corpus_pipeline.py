@@ -15,33 +15,39 @@ from tallyspark.llm.packing import pack_documents
 from tallyspark.llm.repeated_passages import remove_earlier_passages
 from tallyspark.llm.token_ids import tokenizer_file
 from tallyspark.llm.toxicity import fit_toxicity, toxicity_score
+from tallyspark.session import configure
 from tallyspark.sources.staging import stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without those that are more likely toxic than not."""
+    configure(spark)
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.filter(toxicity_score(F.col("text"), model) < 0.5)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    configure(spark)
     kept = near_duplicate_groups(docs).filter("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages that an earlier document has."""
+    configure(spark)
     return remove_earlier_passages(docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages of benchmark items."""
+    configure(spark)
     return remove_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of each document in training sequences."""
+    configure(spark)
     return pack_documents(docs, tokenizer_file())
 
 

@@ -18,7 +18,7 @@ from tallyspark.llm.token_ids import tokenizer_file
 from tallyspark.llm.toxicity import fit_toxicity, toxic_passages
 from tallyspark.llm.url_trust import UrlRule, judge_urls
 from tallyspark.llm.whitening import whiten_embeddings
-from tallyspark.session import staging_dir
+from tallyspark.session import configure, staging_dir
 
 URL_RULES = [
     UrlRule("com", "/", "allow"),
@@ -30,7 +30,7 @@ URL_RULES = [
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
