@@ -14,6 +14,7 @@ from tallyspark.operators import export as export_ops
 from tallyspark.operators import customers, export_audit, item_prices, normalize, quarantine, reports
 from tallyspark.plans import load, merge, repair, share, update
 from tallyspark.session import checkpoint_root
+from tallyspark.sources import clustered
 from tallyspark.sources.export import read_export_lines
 from tallyspark.sources.staging import staging_scope
 from tallyspark.sources.store import read_store, table_path
@@ -226,6 +227,13 @@ def share_store(spark: SparkSession, data_dir: str, secret: str | None = None) -
     return share.share_store(spark, read_store(spark, data_dir), output_dir(spark, "share_store", data_dir), secret)
 
 
+def order_detail_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tables of the folder by month and customer; lines, customers and products per month from there."""
+    root = output_dir(spark, "order_detail_by_month", data_dir)
+    clustered.cluster_store(spark, read_store(spark, data_dir), root)
+    return clustered.lines_per_month(clustered.read_clustered(spark, root))
+
+
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nine standard reports of the stored tables in ``data_dir``; one row count per report."""
     return load.refresh_reports(spark, data_dir, output_dir(spark, "refresh_reports", data_dir))

@@ -1,7 +1,8 @@
 """Session settings and the shared staging folder.
 
 ``configure`` applies the settings the jobs are designed for: adaptive query
-execution with partition coalescing and skew-join splitting, and UTC dates.
+execution with partition coalescing and skew-join splitting, UTC dates, and
+small batches for Python workers.
 ``staging_dir`` gives a fresh folder under the cluster's shared
 ``spark.checkpoint.dir`` for tables written to cut lineage.
 """
@@ -17,6 +18,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Texts can be long: by default 64 MB of them wait in each of several buffers per task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
