@@ -23,8 +23,9 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.llm.words import _BASE, mix, span_hashes, text_slices
 
@@ -35,6 +36,7 @@ WIDTH = STARTS - 1 + LENGTH  # bytes around an anchor that those strings cover
 GROUP_BYTES = 2 << 20
 PIECE_BYTES = 2 << 20  # of a text at a time, below the 2^24 places that fit beside a hash
 LINK = "shard long, bucket long, docs binary, data binary"
+NO_ID = (1 << 63) - 1  # stands for a null id
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -152,18 +154,19 @@ def _joined(table: pa.Table, column: str, dtype: type) -> tuple[np.ndarray, np.n
     return np.concatenate([*parts, np.zeros(0, dtype)]), rows
 
 
-def earlier_passages(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
-    """``(doc_id, text_hash, n_bytes, n_removed, n_spans, kept)`` of each document.
+def _cut_texts(docs: DataFrame, carried: Column, whole_characters: bool = False) -> DataFrame:
+    """What ``earlier_passages`` returns, with ``carried`` of each row.
 
-    ``docs`` has an integer ``doc_id`` and a string ``text``.  Removed is each
-    byte inside a string of 50 bytes that also starts in a document with a
-    smaller id, judged on the input; ``kept`` are the other bytes, with
-    ``whole_characters`` without those of characters that lose a byte, so that
-    they are a valid string.  Null texts are empty.  Rows that share an id never
-    match each other; ``text_hash`` tells them apart.  An empty table gives no
-    rows.  Long texts are searched in pieces, but each is held whole by one task.
+    Rows travel with their texts, so that nothing is joined afterwards.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_hash"))
+    docs = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
+        F.coalesce("text", F.lit("")).alias("text"), carried.alias("carried"),
+    )
+    schema = T.StructType([
+        T.StructField("doc_id", T.LongType()), docs.schema["carried"],
+        *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType()),
+    ])
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
@@ -278,8 +281,8 @@ def earlier_passages(docs: DataFrame, whole_characters: bool = False) -> DataFra
         ends = np.append(0, np.cumsum(per_text(~gone))).astype(np.int32)
         kept_bytes = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(texts.data[~gone])])
         return pa.table(
-            [group.column("doc_id"), group.column("text_hash"), pa.array(np.diff(texts.bounds)), pa.array(per_text(gone)), pa.array(per_text(spans)), kept_bytes],
-            ["doc_id", "text_hash", "n_bytes", "n_removed", "n_spans", "kept"],
+            [group.column("doc_id"), group.column("carried"), pa.array(np.diff(texts.bounds)), pa.array(per_text(gone)), pa.array(per_text(spans)), kept_bytes],
+            ["doc_id", "carried", "n_bytes", "n_removed", "n_spans", "kept"],
         )
 
     by_shard = lambda table: table.groupBy("shard")
@@ -287,22 +290,31 @@ def earlier_passages(docs: DataFrame, whole_characters: bool = False) -> DataFra
     known = sent.groupBy("bucket").applyInArrow(shared, LINK)
     around = by_shard(dealt).cogroup(by_shard(known)).applyInArrow(contexts, LINK)
     found = around.groupBy("bucket").applyInArrow(marks, LINK)
-    return by_shard(dealt).cogroup(by_shard(known.unionByName(found))).applyInArrow(
-        cut, "doc_id long, text_hash long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    done = by_shard(dealt).cogroup(by_shard(known.unionByName(found))).applyInArrow(cut, schema)
+    return done.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+
+
+def earlier_passages(docs: DataFrame) -> DataFrame:
+    """``(doc_id, n_bytes, n_removed, n_spans, kept)`` of each document.
+
+    ``docs`` has an integer ``doc_id`` and a string ``text``.  Removed is each
+    byte inside a string of 50 bytes that also starts in a document with a
+    smaller id, judged on the input; ``kept`` are the other bytes.  Null texts
+    are empty.  Rows that share an id never match each other; rows without one
+    come after all others.  An empty table gives no rows.  Long texts are
+    searched in pieces, but each is held whole by one task.
+    """
+    return _cut_texts(docs, F.isnull("text")).drop("carried")
 
 
 def remove_earlier_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with those passages taken out of ``text``; other columns stay.
+    """``docs`` with those passages taken out of ``text``; other columns and repeated rows stay.
 
     A character of which only a part would stay goes as a whole.  Texts that
-    lose nothing, null ones too, stay as they are, and so do repeated rows.
+    lose nothing, null ones too, stay as they are.
     """
-    found = earlier_passages(docs, whole_characters=True).filter("n_removed > 0").select(
-        "doc_id", "text_hash", F.col("kept").cast("string").alias("kept")
-    ).dropDuplicates(["doc_id", "text_hash"])
-    same = F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.xxhash64("d.text") == F.col("f.text_hash"))
-    joined = docs.alias("d").join(found.alias("f"), same, "left")
-    return joined.select(*[
-        F.coalesce("f.kept", "d.text").alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns
-    ])
+    others = [c for c in docs.columns if c != "text"]
+    row = F.struct(F.isnull("text").alias("no_text"), *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)))
+    done = _cut_texts(docs, row, whole_characters=True)
+    text = F.when(~F.col("carried.no_text"), F.col("kept").cast("string"))
+    return done.select(*(text.alias(c) if c == "text" else F.col(f"carried.c{others.index(c)}").alias(c) for c in docs.columns))

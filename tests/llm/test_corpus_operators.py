@@ -168,8 +168,14 @@ def test_rows_that_share_an_id(spark):
     assert sorted(map(repr, [tuple(r) for r in cleaned])) == sorted(
         map(repr, [(1, "start  end"), (1, "start  end"), (1, "other "), (2, "clean"), (None, ""), (2, None)])
     )
-    later = spark.createDataFrame([(0, item[0] * 3), *rows], "doc_id long, text string")
-    assert repeated_passages.remove_earlier_passages(later).count() == len(rows) + 1
+    passage = " ".join(f"x{k}" for k in range(30))
+    later = spark.createDataFrame(
+        [(0, passage), *[(1, f"start {passage}!")] * 2, (1, "other"), (None, passage), (2, None)], "doc_id long, text string"
+    )
+    cleaned = repeated_passages.remove_earlier_passages(later).collect()
+    assert sorted(map(repr, [tuple(r) for r in cleaned])) == sorted(
+        map(repr, [(0, passage), (1, "start !"), (1, "start !"), (1, "other"), (None, ""), (2, None)])
+    )
 
 
 def test_fm_index_finds_all_occurrences():
