@@ -5,6 +5,7 @@
     python -m tallyspark update  EXPORT STORE_DIR [--text]
     python -m tallyspark repair  STORE_DIR
     python -m tallyspark share   STORE_DIR OUT_DIR
+    python -m tallyspark cluster STORE_DIR OUT_DIR
     python -m tallyspark tables  STORE_DIR
     python -m tallyspark refresh STORE_DIR OUT_DIR
     python -m tallyspark report  NAME STORE_DIR [--name CUSTOMER] [--out PATH] [--show N]
@@ -30,6 +31,7 @@ from tallyspark.plans.repair import repair_store
 from tallyspark.plans.share import share_store
 from tallyspark.plans.update import update_reports
 from tallyspark.session import configure
+from tallyspark.sources.clustered import cluster_store, read_clustered
 from tallyspark.sources.export import read_export_lines, read_export_text
 from tallyspark.sources.staging import staging_scope
 from tallyspark.sources.store import read_store, store_folder, table_path
@@ -91,6 +93,9 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("share", help="copy the stored tables without customers' names and addresses")
     p.add_argument("store_dir")
     p.add_argument("out_dir")
+    p = sub.add_parser("cluster", help="copy the stored tables by month and customer, for faster reports")
+    p.add_argument("store_dir")
+    p.add_argument("out_dir")
     p = sub.add_parser("repair", help="merge copies in the stored tables and set orphan order lines aside")
     p.add_argument("store_dir")
     p = sub.add_parser("tables", help="print where the tables in use are, for other tools")
@@ -117,6 +122,8 @@ def main(argv: list[str] | None = None) -> int:
         update_reports(spark, reader(spark, args.export), args.store_dir, args.store_dir).show()
     elif args.command == "share":
         share_store(spark, read_store(spark, args.store_dir), args.out_dir).show()
+    elif args.command == "cluster":
+        print("buckets", cluster_store(spark, read_store(spark, args.store_dir), args.out_dir), sep="\t")
     elif args.command == "repair":
         repair_store(spark, read_store(spark, args.store_dir), args.store_dir).show()
     elif args.command == "tables":
@@ -129,7 +136,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "refresh":
         refresh_reports(spark, args.store_dir, args.out_dir).show()
     elif args.command == "report":
-        tables: SalesTables = read_store(spark, args.store_dir)
+        tables: SalesTables = read_clustered(spark, args.store_dir)
         if args.name in CUSTOMER_REPORTS:
             if not args.customer:
                 parser.error(f"{args.name} needs --name")

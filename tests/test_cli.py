@@ -18,6 +18,16 @@ def test_report_to_parquet(spark, sf0001, scratch_dir):
     assert spark.read.parquet(out).count() > 0
 
 
+def test_clustered_copy(spark, sf0001, scratch_dir, capsys):
+    assert main(["cluster", sf0001, scratch_dir]) == 0
+    assert capsys.readouterr().out == "buckets\t1\n"
+    shown = []
+    for store in (sf0001, scratch_dir):
+        assert main(["report", "region_totals", store]) == 0
+        shown.append(capsys.readouterr().out)
+    assert shown[0] == shown[1]
+
+
 def test_sql_and_load(spark, sf0001, scratch_dir, capsys):
     assert main(["sql", sf0001, "SELECT COUNT(*) AS n FROM product"]) == 0
     export = os.path.join(data_root(), "sf0.001", "export_lines.parquet")
