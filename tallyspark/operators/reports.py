@@ -257,16 +257,12 @@ def _order_days(t: SalesTables) -> DataFrame:
     return t.order_detail.groupBy("customerid", "orderdate").agg(F.count(F.lit(1)).alias("n"))
 
 
-def max_days_without_order(t: SalesTables) -> DataFrame:
-    """Each customer's longest gap between consecutive order lines.
+def longest_gaps(days: DataFrame) -> DataFrame:
+    """``(customerid, orderdate, prev, gap, copies)``: each customer's longest gap and how often it occurs.
 
-    Lines are first collapsed to distinct order days per customer, which bounds
-    every window partition by the calendar span rather than by the customer's
-    line count.  With two or more distinct days the longest gap is positive and
-    falls on the first line of one day: one row, the earliest such day.  With a
-    single day and n lines, the n-1 later lines each have gap 0.
+    ``days`` has one row per customer and order day with its ``n`` lines.
+    Customers with a single line have no gap and no row.
     """
-    days = _order_days(t)
     by_customer = Window.partitionBy("customerid")
     gaps = (
         days.withColumn("prev", F.lag("orderdate").over(by_customer.orderBy("orderdate")))
@@ -280,12 +276,26 @@ def max_days_without_order(t: SalesTables) -> DataFrame:
     ).filter(F.col("r") == 1)
     several_days = F.col("days") >= 2
     copies = F.when(several_days, F.lit(1)).otherwise(F.col("n") - 1)
-    result = best.filter(copies >= 1).select(
+    return best.filter(copies >= 1).select(
         "customerid", "orderdate",
         F.when(several_days, F.col("prev")).otherwise(F.col("orderdate")).alias("prev"),
         F.when(several_days, F.col("gap")).otherwise(F.lit(0)).cast("bigint").alias("gap"),
-        F.explode(F.sequence(F.lit(1).cast("bigint"), copies.cast("bigint"))).alias("_copy"),
-    ).drop("_copy")
+        copies.cast("bigint").alias("copies"),
+    )
+
+
+def max_days_without_order(t: SalesTables) -> DataFrame:
+    """Each customer's longest gap between consecutive order lines.
+
+    Lines are first collapsed to distinct order days per customer, which bounds
+    every window partition by the calendar span rather than by the customer's
+    line count.  With two or more distinct days the longest gap is positive and
+    falls on the first line of one day: one row, the earliest such day.  With a
+    single day and n lines, the n-1 later lines each have gap 0.
+    """
+    result = longest_gaps(_order_days(t)).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies")))
+    ).drop("_copy", "copies")
     people = t.customer.select("customerid", "firstname", "lastname", "countryid").join(
         t.side(COUNTRY, "countryid", "country"), "countryid"
     )

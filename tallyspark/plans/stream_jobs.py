@@ -37,4 +37,4 @@ def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order lines of ``data_dir`` into each customer's longest time without an order."""
     out = output_dir(spark, "stream_order_gaps", data_dir)
-    return run_order_gaps(spark, _files(data_dir, "order_detail"), read_store(spark, data_dir), out, f"{out}/_stream")
+    return run_order_gaps(spark, _files(data_dir, "order_detail"), read_store(spark, data_dir), out, f"{out}/_day_stream")

@@ -1,67 +1,34 @@
 """Each customer's longest time without an order, kept current while order lines arrive.
 
-Spark's state store holds, for every customer, the days with an order; a late
-line may split any gap, so none is forgotten.  A customer has at most one entry
-for each day, however many lines.  Each micro-batch writes the new gaps of the
-customers it changed; the newest one of a customer counts.
+A late line may split any gap, so no day with an order is forgotten.  Each
+micro-batch adds a table of its lines per customer and day, and then the new
+gaps of the customers it has lines of; the newest one of a customer counts.
+The stream's checkpoint records which files each batch read, and a batch that
+is repeated after a stop replaces its own tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import date, timedelta
-from typing import Any
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyspark.model import COUNTRY, ORDER_DETAIL, SCHEMAS, SalesTables
+from tallyspark.operators.reports import longest_gaps
 
-GAP = "customerid long, orderdate date, previous date, gap long, copies long"
-FIRST_DAY = date(1970, 1, 1)
-
-
-def _order_days(lines: DataFrame) -> DataFrame:
-    """``(customerid, day, n)``: the lines of each part of the input by customer and day.
-
-    Reduces a customer with very many lines before they are brought together.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            days = pa.table([batch.column(0), batch.column(1).cast(pa.int32())], ["customerid", "day"])
-            counted = days.group_by(["customerid", "day"]).aggregate([([], "count_all")])
-            yield from counted.rename_columns(["customerid", "day", "n"]).to_batches()
-
-    return lines.select("customerid", "orderdate").mapInArrow(run, "customerid long, day int, n long")
-
-
-def longest_gap(days: np.ndarray, lines: int) -> tuple[int, int, int, int] | None:
-    """Day, previous day and length of the longest gap, the earliest of equal ones, and how often it occurs.
-
-    ``days`` are distinct and in order.  ``lines`` on a single day have no days between them.
-    """
-    if len(days) > 1:
-        gaps = np.diff(days)
-        k = int(gaps.argmax())
-        return int(days[k + 1]), int(days[k]), int(gaps[k]), 1
-    return (int(days[0]), int(days[0]), 0, lines - 1) if lines > 1 else None
+DAYS = "customerid long, orderdate date, n long, batch long"
+GAPS = "customerid long, orderdate date, prev date, gap long, copies long, batch long"
 
 
-def _update(key: tuple[int], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    days, lines = state.get if state.exists else ([], 0)
-    for part in parts:
-        days, lines = np.union1d(days, part["day"]), lines + int(part["n"].sum())
-    state.update(([int(d) for d in days], lines))
-    if found := longest_gap(np.asarray(days), lines):
-        day, previous, gap, copies = found
-        on: Any = lambda d: FIRST_DAY + timedelta(days=d)
-        yield pd.DataFrame({"customerid": [key[0]], "orderdate": [on(day)], "previous": [on(previous)], "gap": [gap], "copies": [copies]})
+def changed_gaps(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The longest gaps, over all days so far, of the customers in a batch."""
+    # A stopped batch may have left later days, which are read again.
+    days = spark.read.schema(DAYS).parquet(f"{root}/days").filter(F.col("batch") <= batch_id)
+    if batch_id > 0:
+        changed = days.filter(F.col("batch") == batch_id).select("customerid").distinct()
+        days = days.join(changed, "customerid", "left_semi")
+        days = days.groupBy("customerid", "orderdate").agg(F.sum("n").alias("n"))
+    return longest_gaps(days.select("customerid", "orderdate", "n"))
 
 
 def run_order_gaps(
@@ -77,16 +44,14 @@ def run_order_gaps(
     reader = spark.readStream.schema(SCHEMAS[ORDER_DETAIL])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    gaps = _order_days(reader.parquet(order_lines_path)).groupBy("customerid").applyInPandasWithState(
-        _update, GAP, "days array<int>, lines long", "update", GroupStateTimeout.NoTimeout
-    )
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        # A batch that is repeated after a stop replaces what it wrote.
-        changed.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+    def write(lines: DataFrame, batch_id: int) -> None:
+        days = lines.groupBy("customerid", "orderdate").agg(F.count("*").alias("n"))
+        days.write.mode("overwrite").parquet(f"{root}/days/batch={batch_id}")
+        changed_gaps(spark, root, batch_id).write.mode("overwrite").parquet(f"{root}/gaps/batch={batch_id}")
         current_order_gaps(spark, tables, out_dir).write.mode("overwrite").parquet(f"{root}/order_gaps.parquet")
 
-    writer = gaps.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    writer = reader.parquet(order_lines_path).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer.trigger(availableNow=True).start().awaitTermination()
     return current_order_gaps(spark, tables, out_dir)
 
@@ -94,18 +59,18 @@ def run_order_gaps(
 def current_order_gaps(spark: SparkSession, tables: SalesTables, out_dir: str) -> DataFrame:
     """The longest gap of every known customer, from the last change of each."""
     try:
-        changes = spark.read.parquet(f"{out_dir.rstrip('/')}/changes")
+        changes = spark.read.schema(GAPS).parquet(f"{out_dir.rstrip('/')}/gaps")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        changes = spark.createDataFrame([], f"{GAP}, batch int")
-    columns = ["orderdate", "previous", "gap", "copies"]
+        changes = spark.createDataFrame([], GAPS)
+    columns = ["orderdate", "prev", "gap", "copies"]
     # Each value by the newest batch keeps the aggregation free of nested rows.
     last = changes.groupBy("customerid").agg(*[F.max_by(c, "batch").alias(c) for c in columns])
     people = tables.customer.join(tables.side(COUNTRY, "countryid", "country"), "countryid")
-    rows = last.join(people, "customerid").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    rows = last.join(people, "customerid").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
     names = {
         "customerid": "CustomerID", "firstname": "FirstName", "lastname": "LastName", "country": "Country",
-        "orderdate": "OrderDate", "previous": "PreviousOrderDate", "gap": "MaxDaysWithoutOrder",
+        "orderdate": "OrderDate", "prev": "PreviousOrderDate", "gap": "MaxDaysWithoutOrder",
     }
     return rows.select(*(F.col(c).alias(name) for c, name in names.items()))

@@ -6,6 +6,7 @@ import pytest
 
 from tallyspark.operators import approx, quality, reports
 from tallyspark.sources.store import read_store
+from tallyspark.streaming import order_gaps
 
 
 def plan(df) -> str:
@@ -59,3 +60,10 @@ def test_name_lookup_reaches_the_scan(spark, sf0001):
     df = reports.customer_total(read_store(spark, sf0001), "Velmira Oskaru-Dent")
     text = formatted(df)
     assert "EqualTo(firstname,Velmira)" in text and "EqualTo(lastname,Oskaru-Dent)" in text
+
+
+def test_order_gaps_need_no_python(spark, sf0001, scratch_dir):
+    days = reports._order_days(read_store(spark, sf0001))
+    for batch in (0, 1):
+        days.write.parquet(f"{scratch_dir}/days/batch={batch}")
+        assert "Python" not in plan(order_gaps.changed_gaps(spark, scratch_dir, batch))
