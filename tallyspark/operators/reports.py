@@ -506,16 +506,17 @@ def customer_totals_by_id(t: SalesTables) -> DataFrame:
 
 def customer_spend_by_category(t: SalesTables) -> DataFrame:
     """Units and spend per customer id and category name."""
-    lines = priced_lines(t, "productcategoryid")
-    per = lines.groupBy("customerid", "productcategoryid").agg(
-        F.sum("quantityordered").alias("units"), F.sum("amount").alias("amount")
+    # One id stands for all categories of a name, so that sales are added up only once.
+    same_name = Window.partitionBy("productcategory")
+    kinds = t.category.select("productcategoryid", "productcategory", F.min("productcategoryid").over(same_name).alias("kind"))
+    side = F.broadcast if t.is_small(CATEGORY) else lambda df: df
+    lines = priced_lines(t, "productcategoryid").join(side(kinds.select("productcategoryid", "kind")), "productcategoryid")
+    per = lines.groupBy("customerid", "kind").agg(
+        F.sum("quantityordered").cast("bigint").alias("Units"), money(F.sum("amount"), 2).alias("Total")
     )
-    out = per.join(
-        t.side(CATEGORY, "productcategoryid", "productcategory"), "productcategoryid"
-    ).groupBy("customerid", "productcategory").agg(
-        F.sum("units").cast("bigint").alias("Units"), money(F.sum("amount"), 2).alias("Total")
+    return per.join(side(kinds.select("kind", "productcategory").distinct()), "kind").select(
+        "customerid", F.col("productcategory").alias("ProductCategory"), "Units", "Total"
     )
-    return out.select("customerid", F.col("productcategory").alias("ProductCategory"), "Units", "Total")
 
 
 def product_first_last_sale(t: SalesTables) -> DataFrame:

@@ -67,3 +67,8 @@ def test_order_gaps_need_no_python(spark, sf0001, scratch_dir):
     for batch in (0, 1):
         days.write.parquet(f"{scratch_dir}/days/batch={batch}")
         assert "Python" not in plan(order_gaps.changed_gaps(spark, scratch_dir, batch))
+
+
+def test_spend_by_category_is_added_up_once(spark, sf0001):
+    text = plan(reports.customer_spend_by_category(read_store(spark, sf0001)))
+    assert text.count("hashpartitioning(customerid") == 1
