@@ -74,8 +74,7 @@ def country_region_conflicts(country: DataFrame, region: DataFrame) -> DataFrame
 def product_price_conflicts(rec: DataFrame, category: DataFrame) -> DataFrame:
     """Product names whose counting items carry two or more prices, with the kept one."""
     items = priced_items(rec, category)
-    order = F.struct("file_name", "line_no", "pos")
-    per_price = items.groupBy("ProductName", "ProductUnitPrice").agg(F.max(order).alias("last"))
+    per_price = items.groupBy("ProductName", "ProductUnitPrice").agg(F.max("last").alias("last"))
     return per_price.groupBy("ProductName").agg(
         F.count(F.lit(1)).alias("Prices"),
         F.min("ProductUnitPrice").cast("double").alias("MinPrice"),
@@ -86,9 +85,8 @@ def product_price_conflicts(rec: DataFrame, category: DataFrame) -> DataFrame:
 
 def category_description_conflicts(rec: DataFrame) -> DataFrame:
     """Categories described in two or more ways, with the description the load keeps."""
-    order = F.struct("file_name", "line_no", "pos")
     per_text = category_pairs(rec).groupBy("ProductCategory", "ProductCategoryDescription").agg(
-        F.max(order).alias("last")
+        F.max("last").alias("last")
     )
     return per_text.groupBy("ProductCategory").agg(
         F.count(F.lit(1)).alias("Descriptions"),

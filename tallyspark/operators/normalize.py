@@ -82,27 +82,38 @@ def build_customer(rec: DataFrame, country: DataFrame) -> DataFrame:
     )
 
 
+def _last_places(items: DataFrame, *columns: str) -> DataFrame:
+    """The different values of ``columns`` in each file, with ``last``, their last place in file order.
+
+    Within a file a place is a whole number, which Spark keeps up to date in one
+    row per value; places made of several columns would have it sort all items.
+    """
+    # The line's upper bits are apart, so that line and position always fit.
+    line = F.col("line_no")
+    found = items.groupBy(*columns, "file_name", F.shiftright(line, 32).alias("_high")).agg(
+        F.max(F.shiftleft(line.bitwiseAND(F.lit((1 << 32) - 1)), 31).bitwiseOR(F.col("pos").cast("bigint"))).alias("_low")
+    )
+    return found.select(*columns, F.struct("file_name", "_high", "_low").alias("last"))
+
+
 def category_pairs(rec: DataFrame) -> DataFrame:
-    """(category, description) pairs of lines with 8+ fields, non-empty category."""
+    """The different (category, description) pairs of lines with 8+ fields and a non-empty category, each with its last place per file."""
     pairs = rec.filter(F.col("nf") >= 8).select(
         *FILE_ORDER,
         F.posexplode(zip_items("categories", "descriptions", names=["c", "d"])).alias("pos", "it"),
     )
-    return pairs.select(
+    pairs = pairs.select(
         *FILE_ORDER, "pos",
         F.col("it.c").alias("ProductCategory"),
         F.col("it.d").alias("ProductCategoryDescription"),
     ).filter(F.col("ProductCategory") != "")
-
-
-def _file_position() -> F.Column:
-    return F.struct(*[F.col(c) for c in FILE_ORDER], F.col("pos"))
+    return _last_places(pairs, "ProductCategory", "ProductCategoryDescription")
 
 
 def build_product_category(rec: DataFrame) -> DataFrame:
     """Non-empty categories with the description of their last pair in file order, numbered by name."""
     latest = category_pairs(rec).groupBy("ProductCategory").agg(
-        F.max_by("ProductCategoryDescription", _file_position()).alias("ProductCategoryDescription")
+        F.max_by("ProductCategoryDescription", "last").alias("ProductCategoryDescription")
     )
     return assign_ids(latest, ["ProductCategory"], "ProductCategoryID").select(
         "ProductCategoryID", "ProductCategory", "ProductCategoryDescription"
@@ -110,25 +121,27 @@ def build_product_category(rec: DataFrame) -> DataFrame:
 
 
 def priced_items(rec: DataFrame, category: DataFrame) -> DataFrame:
-    """Items of lines with 9+ fields that have a known category and a valid price."""
+    """The different items of lines with 9+ fields that have a known category and a valid price, each with its last place per file."""
     items = rec.filter(F.col("nf") >= 9).select(
         *FILE_ORDER,
         F.posexplode(zip_items("products", "categories", "prices", names=["n", "c", "p"])).alias("pos", "it"),
     )
+    items = _last_places(
+        items.select(*FILE_ORDER, "pos", F.col("it.n").alias("ProductName"), F.col("it.c").alias("c"), F.col("it.p").alias("p")),
+        "ProductName", "c", "p",
+    )
     categories = broadcast_if_small(
         category.select(F.col("ProductCategory").alias("c"), "ProductCategoryID")
     )
-    return items.select(
-        *FILE_ORDER, "pos",
-        F.col("it.n").alias("ProductName"), F.col("it.c").alias("c"),
-        parse_price(F.col("it.p")).alias("ProductUnitPrice"),
-    ).filter(F.col("ProductUnitPrice").isNotNull()).join(categories, "c")
+    return items.withColumn("ProductUnitPrice", parse_price(F.col("p"))).drop("p").filter(
+        F.col("ProductUnitPrice").isNotNull()
+    ).join(categories, "c")
 
 
 def build_product(rec: DataFrame, category: DataFrame) -> DataFrame:
     """Product names with a known category and a valid price; the last such item wins; numbered by name."""
     latest = priced_items(rec, category).groupBy("ProductName").agg(
-        F.max_by(F.struct("ProductUnitPrice", "ProductCategoryID"), _file_position()).alias("v")
+        F.max_by(F.struct("ProductUnitPrice", "ProductCategoryID"), "last").alias("v")
     )
     latest = latest.select("ProductName", "v.ProductUnitPrice", "v.ProductCategoryID")
     return assign_ids(latest, ["ProductName"], "ProductID").select(

@@ -128,3 +128,15 @@ def test_tables_do_not_depend_on_partitioning(spark):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert results[0] == results[1]
+
+
+def test_last_description_wins_whatever_the_line_number(spark):
+    # Made-up lines; the later one has a number beyond 32 bits.
+    text = "A B\tx\tx\tx\tx\tMug\tToys\t{}"
+    rows = [("f.tsv", 7, text.format("early")), ("f.tsv", (1 << 32) + 1, text.format("first;late").replace("Toys", "Toys;Toys"))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    assert rows_of_conflicts(lines) == [("Toys", 3, "late")]
+
+
+def rows_of_conflicts(lines):
+    return rows(export_audit.category_description_conflicts(export_ops.records(lines)))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tallyspark.operators import approx, quality, reports
+from tallyspark.operators import approx, normalize, quality, reports
+from tallyspark.plans import export_jobs
 from tallyspark.sources.store import read_store
 from tallyspark.streaming import order_gaps
 
@@ -72,3 +73,14 @@ def test_order_gaps_need_no_python(spark, sf0001, scratch_dir):
 def test_spend_by_category_is_added_up_once(spark, sf0001):
     text = plan(reports.customer_spend_by_category(read_store(spark, sf0001)))
     assert text.count("hashpartitioning(customerid") == 1
+
+
+@pytest.mark.parametrize("step", [
+    lambda rec, category: normalize.category_pairs(rec),
+    normalize.priced_items,
+], ids=["category_pairs", "priced_items"])
+def test_last_items_are_found_without_sorting_all(spark, sf0001, step):
+    rec = export_jobs._rec(spark, sf0001)
+    category = spark.createDataFrame([(1, "Toys")], "ProductCategoryID long, ProductCategory string")
+    text = plan(step(rec, category))
+    assert "HashAggregate" in text and "Sort" not in text
