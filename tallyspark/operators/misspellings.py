@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -46,6 +46,23 @@ def _typing_keys(name: Column) -> Column:
     )
 
 
+def near_others(spellings: DataFrame, place: list[str]) -> DataFrame:
+    """The spellings that share themselves, or themselves less one character, with another one of their place.
+
+    Alike names always do, most others don't.  Only hashes are compared here; one
+    that two texts have in common merely keeps a spelling that isn't alike.
+    """
+    name = F.col("spelling")
+    less = F.transform(
+        F.sequence(F.lit(0), F.length(name)),
+        lambda i: F.xxhash64(*place, F.when(i == 0, name).otherwise(F.concat(F.left(name, i - 1), F.substring(name, i + 1, F.length(name))))),
+    )
+    hashes = spellings.select("id", F.explode(F.array_distinct(less)).alias("hash"))
+    same = Window.partitionBy("hash")
+    near = hashes.withColumn("n", F.count("*").over(same)).filter("n > 1").select("id").distinct()
+    return spellings.join(near, "id", "left_semi")
+
+
 def customer_misspellings(t: SalesTables) -> DataFrame:
     """Names within one city that are linked by single typing errors, with the group's most frequent name.
 
@@ -60,17 +77,19 @@ def customer_misspellings(t: SalesTables) -> DataFrame:
     names = stage(names.withColumn("spelling", _folded("name")), "names")
     place = ["countryid", "city"]
     spellings = stage(
-        names.select(*place, "spelling").distinct().withColumn("id", F.monotonically_increasing_id()), "spellings"
+        names.groupBy(*place, "spelling").agg(F.count("*").alias("names")).withColumn("id", F.monotonically_increasing_id()), "spellings"
     )
-    keys = spellings.select(*place, "id", F.explode(_typing_keys(F.col("spelling"))).alias("key"))
+    near = stage(near_others(spellings, place), "near")
+    keys = near.select(*place, "id", F.explode(_typing_keys(F.col("spelling"))).alias("key"))
     alike = keys.groupBy(*place, "key.kind", "key.at", "key.text").agg(
         F.collect_set("id").alias("ids"), F.max("key.alike").alias("alike")
     ).filter((F.size("ids") > 1) & F.col("alike"))
     links = alike.select(F.explode("ids").alias("a"), F.array_min("ids").alias("b"))
     groups = connected_components(links).withColumnRenamed("node", "id")
-    grouped = names.join(spellings.join(groups, "id", "left"), [*place, "spelling"]).withColumn(
-        "group", F.coalesce("component", "id")
-    )
+    # Most spellings have one name and no links; they need no grouping.
+    linked = spellings.join(groups, "id", "left").filter("component IS NOT NULL OR names > 1")
+    linked = linked.select(*place, "spelling", F.coalesce("component", "id").alias("group"))
+    grouped = stage(names.join(linked, [*place, "spelling"]), "grouped")
     totals = grouped.groupBy("group").agg(
         F.count("*").alias("names"), F.min(F.struct(-F.col("customers"), "name")).alias("main")
     ).filter("names > 1")

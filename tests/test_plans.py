@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyspark.operators import approx, normalize, quality, reports
+from tallyspark.operators import approx, misspellings, normalize, quality, reports
 from tallyspark.plans import export_jobs
 from tallyspark.sources.store import read_store
 from tallyspark.streaming import order_gaps
@@ -84,3 +84,11 @@ def test_last_items_are_found_without_sorting_all(spark, sf0001, step):
     category = spark.createDataFrame([(1, "Toys")], "ProductCategoryID long, ProductCategory string")
     text = plan(step(rec, category))
     assert "HashAggregate" in text and "Sort" not in text
+
+
+def test_only_names_near_another_are_compared(spark):
+    # Made-up names: two of one city are a letter apart.
+    rows = [(1, 7, "Bari", "anna roe"), (2, 7, "Bari", "ana roe"), (3, 7, "Bari", "otto lund"), (4, 7, "Rome", "otto lund")]
+    spellings = spark.createDataFrame(rows, "id long, countryid long, city string, spelling string")
+    near = misspellings.near_others(spellings, ["countryid", "city"])
+    assert sorted(row.id for row in near.collect()) == [1, 2]
