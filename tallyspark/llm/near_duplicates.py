@@ -41,6 +41,8 @@ SKETCH = 64
 LONG_SKETCH = 512
 BLOCK = 512
 COLUMNS = 1 << 13
+# Sketches whose values are spread over rows at a time.
+SPREAD = 1 << 10
 # Sketches of documents at the threshold share fewer values than this in about
 # one case of a million: five standard deviations below the mean.
 DEVIATIONS = 5.0
@@ -83,7 +85,8 @@ def _values(sketches: DataFrame) -> DataFrame:
     """``(value, doc_id, size)`` for each value of each sketch of ``size`` values."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A batch grows much as it is spread out, and Spark holds several outside its heap.
+        for batch in (b.slice(at, SPREAD) for b in batches for at in range(0, len(b), SPREAD)):
             sizes = pc.binary_length(batch.column(1)).to_numpy() // 8
             yield pa.RecordBatch.from_arrays(
                 [
@@ -260,7 +263,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
     listed = stage(listed.select("doc_id").union(listed.select("hub")).distinct(), "listed")
     docs = stage(docs.select("doc_id", "text").join(listed, "doc_id", "left_semi"), "texts")
     longer = stage(shingle_sketches(docs, size, LONG_SKETCH), "longer")
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    # An empty range needs no Python workers; a table made from a Python list starts its own.
+    links = docs.sparkSession.range(0).select(F.col("id").alias("a"), F.col("id").alias("b"))
     groups = connected_components(links)
     for all_pairs in (False, True):
         found = stage(_possible_links(clusters, groups, longer, percent, all_pairs), "found")

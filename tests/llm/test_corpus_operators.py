@@ -64,6 +64,17 @@ def test_near_duplicate_groups(rows, docs):
     }
 
 
+def test_near_duplicates_keep_few_python_workers_and_small_batches(docs, monkeypatch):
+    found = sorted(near_duplicates.near_duplicate_groups(docs, 85).collect())
+
+    def refused(*args, **kwargs):
+        raise AssertionError("tables made from Python lists start workers of their own")
+
+    monkeypatch.setattr(type(docs.sparkSession), "createDataFrame", refused)
+    monkeypatch.setattr(near_duplicates, "SPREAD", 7)
+    assert sorted(near_duplicates.near_duplicate_groups(docs, 85).collect()) == found
+
+
 def test_original_is_found_among_copies_that_only_resemble_it(spark):
     pick = random.Random(3)
     base = [f"w{k}" for k in range(150)]
