@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from tallyspark.model import FOREIGN_KEYS, PRIMARY_KEYS, SalesTables
 
 
+# Primary keys that one task checks: as they rarely repeat, it holds nearly all of them.
+KEYS_PER_TASK = 200_000
+
+
 class IntegrityError(RuntimeError):
     """Raised when a gate finds constraint violations."""
 
@@ -19,11 +23,13 @@ def _key_and_null_violations(df: DataFrame, name: str, key: str) -> DataFrame:
 
     Rows are grouped by key once; a group of a null key or of several rows
     counts all its rows against the key, and rows with any null column count
-    against not-null.
+    against not-null.  Keys are dealt to tasks before they are grouped, since
+    a task that groups what it reads would hold every key of a large file.
     """
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns])
-    per_key = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(any_null).alias("nulls")
+    dealt = df.select(key, any_null.alias("any_null")).repartition(df.count() // KEYS_PER_TASK + 1, key)
+    per_key = dealt.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("any_null").alias("nulls")
     )
     totals = per_key.agg(
         F.coalesce(
@@ -52,7 +58,7 @@ def check_integrity(t: SalesTables) -> DataFrame:
     ]
     for child, column, parent in FOREIGN_KEYS:
         values = frames[child].groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-        parents = frames[parent].select(F.col(PRIMARY_KEYS[parent]).alias(column)).distinct()
+        parents = frames[parent].select(F.col(PRIMARY_KEYS[parent]).alias(column))
         orphans = values.join(parents, column, "left_anti")
         parts.append(
             orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("Violations")).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyspark.operators import approx, misspellings, normalize, quality, reports
+from tallyspark.operators import approx, integrity, misspellings, normalize, quality, reports
 from tallyspark.plans import export_jobs
 from tallyspark.sources.store import read_store
 from tallyspark.streaming import order_gaps
@@ -92,3 +92,9 @@ def test_only_names_near_another_are_compared(spark):
     spellings = spark.createDataFrame(rows, "id long, countryid long, city string, spelling string")
     near = misspellings.near_others(spellings, ["countryid", "city"])
     assert sorted(row.id for row in near.collect()) == [1, 2]
+
+
+def test_keys_are_dealt_to_tasks_before_they_are_grouped(spark, sf0001):
+    lines = read_store(spark, sf0001).order_detail
+    text = plan(integrity._key_and_null_violations(lines, "order_detail", "orderid"))
+    assert text.rindex("Exchange") > text.rindex("HashAggregate")
