@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -22,6 +22,8 @@ from tallyspark.llm.words import Texts, span_hashes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 KNOWN_PIECES = 1_000_000
+# Pieces given to the tokenizer at a time: its results take far more room than their ids.
+LEARNED_AT_ONCE = 1 << 12
 _LETTER, _NUMBER, _SPACE, _SIGN, _OTHER_SCRIPT = range(5)
 
 
@@ -78,26 +80,33 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        # Hashes of known pieces in order, and their slots: a tenth of a dict's memory.
+        self.known = np.zeros(0, np.uint64)
+        self.slots = np.zeros(0, np.int64)
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(1 << 18, np.int64)
 
     def _has_added(self, data: bytes) -> bool:
         return any(x in data for x in self.added)
 
-    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
-        """Encode new pieces; slot k holds ``ids[ends[k]:ends[k + 1]]``."""
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))
-        k, at = len(self.slots), int(self.ends[len(self.slots)])
-        while len(self.ends) <= k + len(found):
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Encode new pieces, in order of their hashes; slot k holds ``ids[ends[k]:ends[k + 1]]``."""
+        k = len(self.slots)
+        while len(self.ends) <= k + len(pieces):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        while len(self.ids) < at + len(flat):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[at : at + len(flat)] = flat
-        self.ends[k + 1 : k + 1 + len(found)] = at + np.cumsum(sizes)
-        self.slots.update(zip(hashes, range(k, k + len(found)), strict=True))
+        for first in range(0, len(pieces), LEARNED_AT_ONCE):
+            some = pieces[first : first + LEARNED_AT_ONCE]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+            at = int(self.ends[k + first])
+            while len(self.ids) < at + len(flat):
+                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+            self.ids[at : at + len(flat)] = flat
+            self.ends[k + first + 1 : k + first + 1 + len(found)] = at + np.cumsum(sizes)
+        place = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, place, hashes)
+        self.slots = np.insert(self.slots, place, np.arange(k, k + len(pieces)))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row; text i owns ``ids[bounds[i]:bounds[i + 1]]``."""
@@ -115,12 +124,11 @@ class Encoder:
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.slots) + len(distinct) > KNOWN_PIECES:
             self._forget()
-        keys = distinct.tolist()
-        slots = np.fromiter(map(self.slots.get, keys, repeat(-1)), np.int64, len(keys))
-        if len(new := np.flatnonzero(slots < 0)):
+        new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+        if len(new):
             pieces = [raw[a:b].decode() for a, b in zip(spans[first[new]].tolist(), spans[first[new] + 1].tolist(), strict=True)]
-            slots[new] = np.arange(len(self.slots), len(self.slots) + len(new))
-            self._learn([keys[i] for i in new.tolist()], pieces)
+            self._learn(distinct[new], pieces)
+        slots = self.slots[np.searchsorted(self.known, distinct)]
         begin, sizes = self.ends[slots], self.ends[slots + 1] - self.ends[slots]
         sizes = sizes[which]
         ends = np.cumsum(sizes)

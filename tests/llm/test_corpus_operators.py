@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tallyspark.llm import benchmark_overlap, near_duplicates, packing, repeated_passages, repetition, token_files
 from tallyspark.llm.fm_index import FMIndex
-from tallyspark.llm.token_ids import encoder, tokenizer_file
+from tallyspark.llm.token_ids import Encoder, encoder, tokenizer_file
 from tallyspark.llm.words import text_slices
 
 DOCS = "lang string, doc_id long, text string, a string, component string"
@@ -165,6 +166,35 @@ def test_long_texts_are_searched_in_pieces():
         assert len(set(found.values())) == len({text for text, _ in found.values()})
 
 
+def peak_bytes(work):
+    """The most memory that ``work`` takes at once, and what it leaves taken."""
+    tracemalloc.start()
+    try:
+        kept = work()
+        left, most = tracemalloc.get_traced_memory()
+        del kept
+        return most, left
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_of_the_anchor_search():
+    # A made-up text of 1.5 MB.
+    text = pa.array([np.random.default_rng(3).integers(97, 123, 3 << 19, np.uint8).tobytes().decode()])
+    most, _ = peak_bytes(lambda: repeated_passages.Contexts(text, 4))
+    assert most < 50e6
+
+
+def test_memory_of_known_pieces():
+    # Made-up words, nearly all different.
+    letters = np.random.default_rng(4).integers(97, 123, 1 << 20, np.uint8)
+    letters[::8] = 32
+    own = Encoder(tokenizer_file())
+    (part,) = text_slices(pa.array([letters.tobytes().decode()]))
+    _, left = peak_bytes(lambda: own.encode(part) and None)
+    assert len(own.slots) > 100_000 and left < 10e6
+
+
 def test_rows_that_share_an_id(spark):
     # Made-up texts: one id on three rows, two of them equal, and items for several blocks.
     item = [" ".join(f"{c}{k}" for k in range(12)) for c in "xyz"]
