@@ -1,7 +1,6 @@
 """Text expressions for the tab-separated export.
 
-All of them are built-in Spark expressions, so they run inside whole-stage
-code generation with no Python on the executors.
+All of them are built-in Spark expressions, with no Python on the executors.
 """
 
 from __future__ import annotations
@@ -47,19 +46,15 @@ def field(fields: Column, index: int) -> Column:
     return strip(F.get(fields, index))
 
 
-# A list separator with the whitespace around it.
-LIST_SEPARATOR_PADDED = _WS_CLASS + "*" + LIST_SEPARATOR + _WS_CLASS + "*"
-
-
 def split_list(value: Column) -> Column:
     """Split a ``;``-separated list and strip every element.
 
-    Stripping the field and then splitting on a separator together with its
-    surrounding whitespace gives the same elements as stripping each element,
-    without a per-element lambda.  A missing field (null) gives null; an empty
-    field gives one empty element.
+    The plain separator and a lambda are several times faster than a pattern
+    of the separator with the whitespace around it, which is tried at each
+    character.  A missing field (null) gives null; an empty field gives one
+    empty element.
     """
-    return F.split(strip(value), LIST_SEPARATOR_PADDED, -1)
+    return F.transform(F.split(value, LIST_SEPARATOR, -1), strip)
 
 
 def name_tokens(name: Column) -> Column:

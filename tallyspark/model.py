@@ -114,6 +114,11 @@ class SalesTables:
     # Optional per (customer, order day) aggregate that reports read instead
     # of the order lines; see reports.daily_cube.
     daily: DataFrame | None = None
+    # Optional results of the same kind that several reports share: sales per
+    # customer, Year and quarter q, sales per customer, and each longest gap.
+    quarterly: DataFrame | None = None
+    totals: DataFrame | None = None
+    gaps: DataFrame | None = None
     # The tables as read from stored files, whose names identify their row counts.
     stored: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     _small: dict[str, bool] = field(default_factory=dict, repr=False)

@@ -33,6 +33,14 @@ def priced_lines(t: SalesTables, *product_columns: str) -> DataFrame:
     )
 
 
+def valued_lines(t: SalesTables) -> DataFrame:
+    """All order lines with their exact ``amount``, null for those without a product."""
+    product = t.side(PRODUCT, "productid", "productunitprice")
+    return t.order_detail.join(product, "productid", "left").withColumn(
+        "amount", amount("productunitprice", "quantityordered")
+    )
+
+
 def daily_cube(t: SalesTables) -> DataFrame:
     """Per customer and order day: the aggregate several reports can share.
 
@@ -42,11 +50,7 @@ def daily_cube(t: SalesTables) -> DataFrame:
     counts are additive, so every coarser grain (customer, quarter, month)
     follows exactly; a refresh computes it once and reads it many times.
     """
-    product = t.side(PRODUCT, "productid", "productunitprice")
-    lines = t.order_detail.join(product, "productid", "left").withColumn(
-        "amount", amount("productunitprice", "quantityordered")
-    )
-    return lines.groupBy("customerid", "orderdate").agg(
+    return valued_lines(t).groupBy("customerid", "orderdate").agg(
         F.sum("amount").alias("amount"),
         F.sum(F.round("amount", 0)).alias("rounded"),
         F.count("amount").alias("priced"),
@@ -58,8 +62,10 @@ def sales_by_customer(t: SalesTables, *keys: Column | str, lines: bool = False)
     """Exact sales per customer id and extra keys: ``customerid, *keys, amount``.
 
     Keys are columns or expressions of the order line (``orderdate`` and the
-    like).  Reads the shared daily aggregate when the tables carry one.
+    like).  Reads the shared aggregates when the tables carry them.
     """
+    if t.totals is not None and not keys and not lines:
+        return t.totals
     if t.daily is not None:
         aggs = [F.sum("amount").alias("amount")]
         if lines:
@@ -199,7 +205,7 @@ def _quarterly(t: SalesTables) -> DataFrame:
     # Grouped by the quarter number; the 'Q1'..'Q4' label is made per group.
     year = F.year("orderdate").cast("bigint").alias("Year")
     quarter = F.quarter("orderdate").alias("q")
-    sums = sales_by_customer(t, year, quarter)
+    sums = sales_by_customer(t, year, quarter) if t.quarterly is None else t.quarterly
     return sums.select(
         F.concat(F.lit("Q"), F.col("q").cast("string")).alias("Quarter"), "Year",
         F.col("customerid").alias("CustomerID"), F.round("amount", 0).alias("rounded"),
@@ -263,17 +269,18 @@ def longest_gaps(days: DataFrame) -> DataFrame:
     ``days`` has one row per customer and order day with its ``n`` lines.
     Customers with a single line have no gap and no row.
     """
-    by_customer = Window.partitionBy("customerid")
-    gaps = (
-        days.withColumn("prev", F.lag("orderdate").over(by_customer.orderBy("orderdate")))
-        .withColumn("days", F.count(F.lit(1)).over(by_customer))
-        .withColumn("gap", F.datediff("orderdate", "prev").cast("bigint"))
-    )
-    # First row per customer: the longest gap at its earliest day; a customer's
-    # first day has no gap and sorts last.
-    best = gaps.withColumn(
-        "r", F.row_number().over(by_customer.orderBy(F.desc_nulls_last("gap"), "orderdate"))
-    ).filter(F.col("r") == 1)
+    by_day = Window.partitionBy("customerid").orderBy("orderdate")
+    gaps = days.withColumn("prev", F.lag("orderdate").over(by_day)).withColumn(
+        "gap", F.datediff("orderdate", "prev").cast("bigint")
+    )
+    # The longest gap at its earliest day; a customer's first day has no gap and
+    # comes last, a missing day before all others.  Rows are in order already, so
+    # taking the greatest needs no second sort.
+    earliest = -F.coalesce(F.unix_date("orderdate").cast("bigint"), F.lit(-(1 << 40)))
+    best = gaps.groupBy("customerid").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.max_by(F.struct("orderdate", "prev", "gap", "n"), F.struct("gap", earliest)).alias("best"),
+    ).select("customerid", "days", "best.*")
     several_days = F.col("days") >= 2
     copies = F.when(several_days, F.lit(1)).otherwise(F.col("n") - 1)
     return best.filter(copies >= 1).select(
@@ -293,7 +300,7 @@ def max_days_without_order(t: SalesTables) -> DataFrame:
     falls on the first line of one day: one row, the earliest such day.  With a
     single day and n lines, the n-1 later lines each have gap 0.
     """
-    result = longest_gaps(_order_days(t)).withColumn(
+    result = (longest_gaps(_order_days(t)) if t.gaps is None else t.gaps).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies")))
     ).drop("_copy", "copies")
     people = t.customer.select("customerid", "firstname", "lastname", "countryid").join(

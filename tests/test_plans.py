@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import re
 import pytest
 
 from tallyspark.operators import approx, integrity, misspellings, normalize, quality, reports
@@ -98,3 +100,15 @@ def test_keys_are_dealt_to_tasks_before_they_are_grouped(spark, sf0001):
     lines = read_store(spark, sf0001).order_detail
     text = plan(integrity._key_and_null_violations(lines, "order_detail", "orderid"))
     assert text.rindex("Exchange") > text.rindex("HashAggregate")
+
+
+def test_longest_gaps_sort_days_once(spark):
+    day = datetime.date
+    # Made-up days: a tie, a single day with three lines, a missing day.
+    rows = [(1, day(2024, 1, 9), 1), (1, day(2024, 1, 1), 2), (1, day(2024, 1, 17), 1), (2, day(2024, 3, 1), 3), (3, None, 1), (3, day(2024, 5, 1), 1), (4, day(2024, 6, 1), 1)]
+    found = reports.longest_gaps(spark.createDataFrame(rows, "customerid long, orderdate date, n long"))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, day(2024, 1, 9), day(2024, 1, 1), 8, 1), (2, day(2024, 3, 1), day(2024, 3, 1), 0, 2), (3, None, None, None, 1),
+    ]
+    text = plan(found).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"(?m)^[^a-zA-Z]*(?:\(\d+\) )?Sort \[", text)) == 1, text
