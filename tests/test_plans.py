@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import re
+
 import pytest
 
 from tallyspark.operators import approx, integrity, misspellings, normalize, quality, reports
